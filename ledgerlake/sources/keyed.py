@@ -1,0 +1,61 @@
+"""A keyed table that is merged into rather than rebuilt.
+
+Rows are spread over a fixed number of hash buckets of the key, stored as Parquet partitions
+`_bucket=<b>`. A merge rewrites only the buckets its changes touch: the touched buckets are read
+(partition pruning), the changed keys are replaced, the result is checkpointed to cut its
+lineage from the files it will replace, and the buckets are overwritten with Spark's dynamic
+partition overwrite. Untouched buckets are never read or written. Merging the same changes again
+gives the same table, so a rerun after a failed merge completes it without duplicates.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerlake.sources.layers import LayerStore
+
+BUCKET = "_bucket"
+
+
+@dataclass
+class KeyedTable:
+    store: LayerStore
+    layer: str
+    table: str
+    key: str
+    buckets: int = 16
+
+    @property
+    def path(self) -> str:
+        return self.store.path(self.layer, self.table)
+
+    def exists(self) -> bool:
+        return self.store.exists(self.layer, self.table)
+
+    def _bucketed(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)))
+
+    def read(self) -> DataFrame:
+        return self.store.scan(self.layer, self.table).drop(BUCKET)
+
+    def merge(self, changes: DataFrame) -> None:
+        """Insert or replace the rows of every key in `changes` (one row per key)."""
+        changes = self._bucketed(changes)
+        if not self.exists():
+            changes.write.mode("overwrite").partitionBy(BUCKET).parquet(self.path)
+            return
+        touched = changes.select(BUCKET).distinct()  # at most `buckets` values
+        current = self.store.scan(self.layer, self.table)
+        kept = current.join(F.broadcast(touched), BUCKET, "left_semi").join(
+            changes.select(self.key), self.key, "left_anti"
+        )
+        merged = kept.unionByName(changes.select(*current.columns)).checkpoint(eager=True)
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
