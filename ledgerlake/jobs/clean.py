@@ -65,3 +65,22 @@ def latest_row_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
         .select(key, "__r.*")
         .select(*df.columns)
     )
+
+
+# Reference SQL (DuckDB) for the raw-row jobs.
+NORMALISE_COLUMN_NAMES_SQL = """
+SELECT ACCOUNT_ID AS account_id, CUSTOMER_ID AS customer_id, CUSTOMER_NAME AS customer_name,
+  ACCOUNT_TYPE AS account_type, OPEN_DATE AS open_date, STATUS AS status,
+  CREDIT_LIMIT AS credit_limit, BALANCE AS balance, CURRENCY AS currency,
+  BRANCH_CODE AS branch_code, EXTRACTED_AT AS extracted_at
+FROM account_snapshots
+"""
+
+DEDUP_LATEST_BY_KEY_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY extracted_at DESC,
+    account_id DESC NULLS LAST, transaction_date DESC NULLS LAST, amount DESC NULLS LAST,
+    transaction_type DESC NULLS LAST, merchant_category DESC NULLS LAST,
+    status DESC NULLS LAST, reference_code DESC NULLS LAST) AS rn
+  FROM transactions) WHERE rn = 1
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.hashing import content_hash, row_hash_columns
+from ledgerlake.jobs.common import ACCOUNT_VERSIONS_SQL as _VERSIONS
 from ledgerlake.jobs.common import raw, snapshot_history
 from ledgerlake.operators import versions as V
 from ledgerlake.operators.history import history_output
@@ -116,3 +117,74 @@ def version_churn_by_key(spark: SparkSession, source_dir: str) -> DataFrame:
 def account_status_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Status changes between consecutive account versions, by old and new status."""
     return V.status_transitions(snapshot_history(spark, source_dir), "ACCOUNT_ID")
+
+
+# Reference SQL (DuckDB) for the history jobs; `history` is the versioned account history.
+_COLS = (
+    "ACCOUNT_ID, CUSTOMER_ID, CUSTOMER_NAME, ACCOUNT_TYPE, OPEN_DATE, STATUS, CREDIT_LIMIT, "
+    "BALANCE, CURRENCY, BRANCH_CODE"
+)
+
+HISTORY_LOAD_METRICS_SQL = _VERSIONS + """
+SELECT 'customer_accounts' AS table_name, s.EXTRACTED_AT AS extracted_at,
+  CAST(s.n AS BIGINT) AS source_rows, CAST(coalesce(v.n, 0) AS BIGINT) AS inserted_rows
+FROM (SELECT EXTRACTED_AT, count(*) AS n FROM account_snapshots GROUP BY 1) s
+LEFT JOIN (SELECT _ingested_at, count(*) AS n FROM history GROUP BY 1) v
+  ON s.EXTRACTED_AT = v._ingested_at
+"""
+
+CHANGED_ROWS_SQL = _VERSIONS + f"""
+SELECT {_COLS}, _ingested_at AS EXTRACTED_AT,
+  CASE WHEN count(*) OVER (PARTITION BY ACCOUNT_ID) = 1 THEN 'new' ELSE 'changed' END AS change_kind
+FROM (SELECT *, _ingested_at = (SELECT max(EXTRACTED_AT) FROM account_snapshots) AS is_last FROM history)
+QUALIFY is_last
+"""
+
+DELETED_SOURCE_KEYS_SQL = _VERSIONS + """
+, seen AS (SELECT ACCOUNT_ID, max(EXTRACTED_AT) AS last_seen_at FROM account_snapshots GROUP BY 1),
+stamps AS (SELECT DISTINCT EXTRACTED_AT FROM account_snapshots)
+SELECT s.ACCOUNT_ID, s.last_seen_at,
+  CAST((SELECT count(*) FROM stamps WHERE EXTRACTED_AT > s.last_seen_at) AS BIGINT) AS missing_extracts,
+  h.BALANCE AS current_balance
+FROM seen s LEFT JOIN history h ON s.ACCOUNT_ID = h.ACCOUNT_ID AND h._is_current
+WHERE s.last_seen_at < (SELECT max(EXTRACTED_AT) FROM account_snapshots)
+"""
+
+HISTORY_AS_OF_SQL = _VERSIONS + f"""
+SELECT {_COLS}, _ingested_at AS valid_since FROM history
+WHERE _ingested_at <= TIMESTAMP '2024-12-29 12:00:00'
+QUALIFY row_number() OVER (PARTITION BY ACCOUNT_ID ORDER BY _ingested_at DESC) = 1
+"""
+
+SCD2_VALIDITY_RANGES_SQL = _VERSIONS + """
+SELECT ACCOUNT_ID, CAST(row_number() OVER w AS INTEGER) AS version_no, _ingested_at AS valid_from,
+  lead(_ingested_at) OVER w AS valid_to, lead(_ingested_at) OVER w IS NULL AS is_current,
+  BALANCE, STATUS
+FROM history WINDOW w AS (PARTITION BY ACCOUNT_ID ORDER BY _ingested_at)
+"""
+
+VERSION_CHURN_BY_KEY_SQL = _VERSIONS + """
+, v AS (
+  SELECT ACCOUNT_ID, CAST(count(*) AS BIGINT) AS versions, min(_ingested_at) AS first_ingested_at,
+    max(_ingested_at) AS last_ingested_at,
+    count(*) > count(DISTINCT struct_pack(CUSTOMER_ID, CUSTOMER_NAME, ACCOUNT_TYPE, OPEN_DATE,
+      STATUS, CREDIT_LIMIT, BALANCE, CURRENCY, BRANCH_CODE)) AS reverted
+  FROM history GROUP BY 1
+), p AS (
+  SELECT ACCOUNT_ID, CAST(count(DISTINCT EXTRACTED_AT) AS BIGINT) AS extracts_present
+  FROM account_snapshots GROUP BY 1
+)
+SELECT ACCOUNT_ID, versions, first_ingested_at, last_ingested_at, extracts_present, reverted
+FROM v JOIN p USING (ACCOUNT_ID)
+"""
+
+ACCOUNT_STATUS_TRANSITIONS_SQL = _VERSIONS + """
+, pairs AS (
+  SELECT ACCOUNT_ID, lag(STATUS) OVER w AS from_status, STATUS AS to_status,
+    row_number() OVER w AS v
+  FROM history WINDOW w AS (PARTITION BY ACCOUNT_ID ORDER BY _ingested_at)
+)
+SELECT from_status, to_status, CAST(count(*) AS BIGINT) AS transitions,
+  CAST(count(DISTINCT ACCOUNT_ID) AS BIGINT) AS accounts
+FROM pairs WHERE v > 1 AND from_status IS DISTINCT FROM to_status GROUP BY 1, 2
+"""

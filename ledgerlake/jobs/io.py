@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.jobs.common import raw
+from ledgerlake.jobs.common import CLEAN_TABLES_SQL as _CLEAN
+from ledgerlake.jobs.common import raw, sql_date
 from ledgerlake.plans.refresh import DEFAULT_RUN_AT, Platform
 from ledgerlake.sources.extracts import declared_schema_read as _declared_read
 from ledgerlake.sources.extracts import parameterised_read, read_named_source, validate_sources
@@ -61,3 +62,24 @@ def declared_schema_read(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validate every raw table against its declared schema, then read the risk flags."""
     validate_sources(spark, source_dir, list(RAW_TABLES))
     return _declared_read(spark, source_dir, "risk_flags")
+
+
+# Reference SQL (DuckDB) for the read and write jobs.
+SOURCE_EXTRACT_BY_NAME_SQL = "SELECT * FROM risk_flags"
+DECLARED_SCHEMA_READ_SQL = "SELECT * FROM risk_flags"
+
+PARAMETERISED_TRANSACTION_READ_SQL = f"""
+SELECT * FROM transactions WHERE account_id = 'ACC000000000000'
+  AND {sql_date('transaction_date')} BETWEEN DATE '2024-12-01' AND DATE '2024-12-31'
+"""
+
+LAYER_TABLE_SCAN_SQL = _CLEAN + """
+SELECT transaction_id, account_id, amount, status FROM clean_transactions WHERE status = 'pending'
+"""
+
+LAYER_TABLE_WRITE_SQL = """
+SELECT CAST(1 AS INTEGER) AS write_no, 'replace' AS mode, CAST(count(*) AS BIGINT) AS rows_written,
+  CAST(count(*) AS BIGINT) AS table_rows_after FROM risk_flags
+UNION ALL
+SELECT 2, 'append', CAST(count(*) AS BIGINT), CAST(2 * count(*) AS BIGINT) FROM risk_flags
+"""

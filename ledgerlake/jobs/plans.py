@@ -8,7 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.jobs.common import ACCOUNT_VERSIONS_SQL as _VERSIONS
 from ledgerlake.jobs.common import clean_sources, raw
+from ledgerlake.jobs.serving import GOLD_ANALYTICS_MONTHLY_SQL, risk_features_sql
 from ledgerlake.operators import fingerprint as FP
 from ledgerlake.operators.upsert import merge_extracts
 from ledgerlake.plans import incremental
@@ -122,3 +124,68 @@ def current_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     store = LayerStore.fresh(spark, "upsert")
     table = merge_extracts(store, raw(spark, source_dir, "account_snapshots"), ACCOUNT_SNAPSHOTS)
     return table.read_output()
+
+
+# Reference SQL (DuckDB) for the plan jobs.
+_TX_VERSION_COUNT = """
+(SELECT count(*) FROM (
+  SELECT transaction_id, extracted_at, lag(c) OVER (PARTITION BY transaction_id ORDER BY extracted_at) AS p, c
+  FROM (SELECT transaction_id, extracted_at, max(struct_pack(account_id, transaction_date, amount,
+      transaction_type, merchant_category, status, reference_code)) AS c
+    FROM transactions GROUP BY 1, 2))
+ WHERE p IS NULL OR p IS DISTINCT FROM c)
+"""
+
+DAILY_FULL_REFRESH_SQL = f"""
+SELECT 'bronze' AS layer, 'customer_accounts' AS table_name, CAST(count(*) AS BIGINT) AS source_rows,
+  CAST(count(DISTINCT account_id) AS BIGINT) AS rows_written, CAST(NULL AS BOOLEAN) AS passed
+FROM customer_accounts
+UNION ALL SELECT 'bronze', 'risk_flags', count(*), count(DISTINCT flag_id), NULL FROM risk_flags
+UNION ALL SELECT 'bronze', 'monthly_summaries', count(*), count(DISTINCT summary_id), NULL
+FROM monthly_summaries
+UNION ALL SELECT 'bronze', 'transactions', count(*), {_TX_VERSION_COUNT}, NULL FROM transactions
+UNION ALL SELECT 'silver', 'customer_accounts', count(DISTINCT account_id), count(DISTINCT account_id), NULL
+FROM customer_accounts
+UNION ALL SELECT 'silver', 'transactions', count(DISTINCT transaction_id), count(DISTINCT transaction_id), NULL
+FROM transactions
+UNION ALL SELECT 'silver', 'risk_flags', count(DISTINCT flag_id), count(DISTINCT flag_id), NULL FROM risk_flags
+UNION ALL SELECT 'silver', 'monthly_summaries', count(DISTINCT summary_id), count(DISTINCT summary_id), NULL
+FROM monthly_summaries
+UNION ALL SELECT 'gold', 'risk_features', NULL, (SELECT count(*) FROM ({risk_features_sql()})), NULL
+UNION ALL SELECT 'gold', 'analytics_monthly', NULL, (SELECT count(*) FROM ({GOLD_ANALYTICS_MONTHLY_SQL})), NULL
+UNION ALL SELECT 'check', 'required_fields_not_null', NULL, NULL,
+  (SELECT count(*) > 0 FROM ({risk_features_sql()}))
+UNION ALL SELECT 'check', 'monthly_rows_valid', NULL, NULL,
+  (SELECT count(*) > 0 AND bool_and(regexp_full_match(month_year, '\\d{{4}}-\\d{{2}}'))
+   FROM ({GOLD_ANALYTICS_MONTHLY_SQL}))
+"""
+
+INCREMENTAL_GOLD_REFRESH_SQL = risk_features_sql()
+
+RISK_FEATURES_MONTHLY_BACKFILL_SQL = "\nUNION ALL\n".join(
+    f"SELECT * FROM ({risk_features_sql(d.isoformat())})" for d in BACKFILL_DATES
+)
+
+RISK_FEATURES_CHANGE_FEED_SQL = f"""
+SELECT coalesce(n.customer_id, o.customer_id) AS customer_id,
+  CASE WHEN o.customer_id IS NULL THEN 'new' WHEN n.customer_id IS NULL THEN 'removed'
+    ELSE 'changed' END AS change_kind,
+  n.days_since_last_transaction, n.transaction_count_90d, n.total_spend_90d
+FROM ({risk_features_sql('2024-11-30')}) o
+FULL OUTER JOIN ({risk_features_sql('2024-12-31')}) n ON o.customer_id = n.customer_id
+WHERE o.customer_id IS NULL OR n.customer_id IS NULL
+  OR struct_pack(o.total_balance, o.num_accounts, o.days_since_last_transaction,
+      o.transaction_count_90d, o.total_spend_90d, o.num_risk_flags, o.has_unresolved_flag,
+      o.max_flag_severity, o.avg_monthly_debits, o.credit_utilisation_ratio)
+    IS DISTINCT FROM struct_pack(n.total_balance, n.num_accounts, n.days_since_last_transaction,
+      n.transaction_count_90d, n.total_spend_90d, n.num_risk_flags, n.has_unresolved_flag,
+      n.max_flag_severity, n.avg_monthly_debits, n.credit_utilisation_ratio)
+"""
+
+CURRENT_STATE_UPSERT_SQL = _VERSIONS + """
+SELECT ACCOUNT_ID AS account_id, CUSTOMER_ID AS customer_id, CUSTOMER_NAME AS customer_name,
+  ACCOUNT_TYPE AS account_type, OPEN_DATE AS open_date, STATUS AS status,
+  CREDIT_LIMIT AS credit_limit, BALANCE AS balance, CURRENCY AS currency,
+  BRANCH_CODE AS branch_code, _ingested_at AS updated_at
+FROM history WHERE _is_current
+"""

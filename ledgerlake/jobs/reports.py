@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlake.jobs.common import clean_source, clean_sources, raw
+from ledgerlake.jobs.common import CLEAN_TABLES_SQL as _CLEAN
+from ledgerlake.jobs.common import clean_source, clean_sources, raw, sql_date, sql_month
 from ledgerlake.operators import approx, quality, reports
 from ledgerlake.plans.refresh import DEFAULT_AS_OF
 from ledgerlake.sources.layers import LayerStore
@@ -150,3 +151,188 @@ def approx_amount_quantiles_by_category(spark: SparkSession, source_dir: str) ->
 def approx_heavy_hitter_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts carrying an outsized share of the transaction feed."""
     return approx.heavy_hitter_accounts(raw(spark, source_dir, "transactions"))
+
+
+# Reference SQL (DuckDB) for the report jobs, over the raw tables registered as views.
+
+def _money(expr: str) -> str:
+    return f"CAST(sum(CAST({expr} AS DECIMAL(20,2))) AS DOUBLE)"
+
+
+EXACT_DUPLICATE_ROWS_SQL = """
+SELECT transaction_id, account_id, transaction_date, amount, transaction_type, merchant_category,
+  status, reference_code, extracted_at, CAST(count(*) AS BIGINT) AS copies
+FROM transactions GROUP BY ALL HAVING count(*) > 1
+"""
+
+DUPLICATE_KEY_CONFLICTS_SQL = """
+SELECT ACCOUNT_ID, EXTRACTED_AT, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(DISTINCT struct_pack(CUSTOMER_ID, CUSTOMER_NAME, ACCOUNT_TYPE, OPEN_DATE, STATUS,
+    CREDIT_LIMIT, BALANCE, CURRENCY, BRANCH_CODE)) AS BIGINT) AS distinct_contents,
+  min(BALANCE) AS min_balance, max(BALANCE) AS max_balance
+FROM account_snapshots GROUP BY ACCOUNT_ID, EXTRACTED_AT
+HAVING count(DISTINCT struct_pack(CUSTOMER_ID, CUSTOMER_NAME, ACCOUNT_TYPE, OPEN_DATE, STATUS,
+    CREDIT_LIMIT, BALANCE, CURRENCY, BRANCH_CODE)) >= 2
+"""
+
+CUSTOMER_NAME_CONFLICTS_SQL = r"""
+SELECT customer_id, CAST(count(*) AS BIGINT) AS accounts,
+  CAST(count(DISTINCT customer_name) AS BIGINT) AS raw_names,
+  CAST(count(DISTINCT lower(trim(regexp_replace(customer_name, '\s+', ' ', 'g')))) AS BIGINT)
+    AS folded_names,
+  count(DISTINCT lower(trim(regexp_replace(customer_name, '\s+', ' ', 'g')))) > 1 AS conflict
+FROM customer_accounts WHERE customer_id IS NOT NULL
+GROUP BY customer_id HAVING count(DISTINCT customer_name) >= 2
+"""
+
+ORPHAN_REFERENCES_SQL = _CLEAN + f"""
+SELECT 'transactions' AS table_name, CAST(count(*) AS BIGINT) AS orphan_rows,
+  CAST(count(DISTINCT account_id) AS BIGINT) AS orphan_keys, {_money('abs(amount)')} AS orphan_amount
+FROM clean_transactions WHERE account_id NOT IN (SELECT account_id FROM clean_accounts)
+UNION ALL
+SELECT 'monthly_summaries', CAST(count(*) AS BIGINT), CAST(count(DISTINCT account_id) AS BIGINT),
+  {_money('total_debits')}
+FROM clean_summaries WHERE account_id NOT IN (SELECT account_id FROM clean_accounts)
+UNION ALL
+SELECT 'risk_flags', CAST(count(*) AS BIGINT), CAST(count(DISTINCT customer_id) AS BIGINT),
+  CAST(NULL AS DOUBLE)
+FROM clean_flags WHERE customer_id NOT IN (SELECT customer_id FROM clean_accounts)
+"""
+
+SUMMARY_TRANSACTION_RECONCILIATION_SQL = _CLEAN + f"""
+, s AS (
+  SELECT account_id, month_year, count(*) AS summary_rows,
+    sum(CAST(total_credits AS DECIMAL(20,2))) AS sc, sum(CAST(total_debits AS DECIMAL(20,2))) AS sd
+  FROM clean_summaries GROUP BY 1, 2
+), t AS (
+  SELECT account_id, {sql_month('transaction_date')} AS month_year, count(*) AS tx_count,
+    coalesce(sum(CAST(CASE WHEN amount > 0 THEN amount END AS DECIMAL(20,2))), 0) AS tc,
+    coalesce(sum(CAST(CASE WHEN amount < 0 THEN -amount END AS DECIMAL(20,2))), 0) AS td
+  FROM clean_transactions GROUP BY 1, 2
+)
+SELECT account_id, month_year, CAST(coalesce(summary_rows, 0) AS BIGINT) AS summary_rows,
+  CAST(coalesce(sc, 0) AS DOUBLE) AS summary_credits, CAST(coalesce(sd, 0) AS DOUBLE) AS summary_debits,
+  CAST(coalesce(tx_count, 0) AS BIGINT) AS tx_count,
+  CAST(coalesce(tc, 0) AS DOUBLE) AS tx_credits, CAST(coalesce(td, 0) AS DOUBLE) AS tx_debits,
+  CAST(coalesce(sc, 0) - coalesce(tc, 0) AS DOUBLE) AS credit_gap,
+  CAST(coalesce(sd, 0) - coalesce(td, 0) AS DOUBLE) AS debit_gap
+FROM s FULL OUTER JOIN t USING (account_id, month_year)
+"""
+
+ACCOUNT_DAILY_NET_FLOW_SQL = _CLEAN + f"""
+SELECT account_id, transaction_date, CAST(count(*) AS BIGINT) AS tx_count,
+  coalesce({_money('CASE WHEN amount > 0 THEN amount END')}, 0.0) AS credits,
+  coalesce({_money('CASE WHEN amount < 0 THEN -amount END')}, 0.0) AS debits,
+  coalesce({_money('amount')}, 0.0) AS net
+FROM clean_transactions WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+"""
+
+RUNNING_ACCOUNT_FLOW_SQL = _CLEAN + """
+SELECT transaction_id, account_id, transaction_date, amount,
+  CAST(row_number() OVER w AS BIGINT) AS seq,
+  CAST(sum(CAST(amount AS DECIMAL(20,2))) OVER w AS DOUBLE) AS running_net
+FROM clean_transactions WHERE transaction_date IS NOT NULL
+WINDOW w AS (PARTITION BY account_id ORDER BY transaction_date, transaction_id
+  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+MONTHLY_CURRENCY_VOLUME_SQL = _CLEAN + f"""
+SELECT {sql_month('t.transaction_date')} AS month_year, a.currency,
+  CAST(count(*) AS BIGINT) AS tx_count, coalesce({_money('abs(t.amount)')}, 0.0) AS total_volume,
+  coalesce({_money('t.amount')}, 0.0) AS net_amount
+FROM clean_transactions t LEFT JOIN clean_accounts a ON t.account_id = a.account_id
+GROUP BY 1, 2
+"""
+
+LATE_ARRIVALS_REPORT_SQL = f"""
+WITH r AS (
+  SELECT CAST(extracted_at AS DATE) AS extraction_date,
+    CAST(extracted_at AS DATE) - {sql_date('transaction_date')} AS late
+  FROM transactions
+)
+SELECT extraction_date, CAST(count(*) AS BIGINT) AS rows,
+  CAST(count(*) FILTER (WHERE late IS NULL) AS BIGINT) AS undated_rows,
+  CAST(count(*) FILTER (WHERE late > 7) AS BIGINT) AS late_rows,
+  CAST(max(late) AS INTEGER) AS max_lateness_days, avg(late) AS mean_lateness_days
+FROM r GROUP BY extraction_date
+"""
+
+FUTURE_DATED_TRANSACTIONS_SQL = _CLEAN + """
+SELECT transaction_id, account_id, transaction_date, amount, status,
+  CAST(transaction_date - DATE '2024-12-31' AS INTEGER) AS days_ahead
+FROM clean_transactions WHERE transaction_date > DATE '2024-12-31'
+"""
+
+DORMANT_ACTIVE_ACCOUNTS_SQL = _CLEAN + """
+, act AS (
+  SELECT account_id, max(transaction_date) AS last_date,
+    count(*) FILTER (WHERE transaction_date >= DATE '2024-12-31' - 90) AS recent
+  FROM clean_transactions GROUP BY account_id
+)
+SELECT a.account_id, a.customer_id, a.balance, act.last_date AS last_transaction_date,
+  CAST(coalesce(DATE '2024-12-31' - act.last_date, 99999) AS BIGINT) AS days_since_last_transaction
+FROM clean_accounts a LEFT JOIN act ON a.account_id = act.account_id
+WHERE a.status = 'active' AND coalesce(act.recent, 0) = 0
+"""
+
+FLAG_RESOLUTION_TIME_BY_TYPE_SQL = _CLEAN + """
+, f AS (
+  SELECT *, resolved AND flag_date IS NOT NULL AND resolved_date IS NOT NULL AS timed
+  FROM clean_flags
+)
+SELECT flag_type, CAST(count(*) AS BIGINT) AS flags,
+  CAST(count(*) FILTER (WHERE resolved) AS BIGINT) AS resolved_flags,
+  CAST(count(*) FILTER (WHERE timed) AS BIGINT) AS timed_flags,
+  avg(resolved_date - flag_date) FILTER (WHERE timed) AS mean_days,
+  CAST(min(resolved_date - flag_date) FILTER (WHERE timed) AS INTEGER) AS min_days,
+  CAST(max(resolved_date - flag_date) FILTER (WHERE timed) AS INTEGER) AS max_days
+FROM f GROUP BY flag_type
+"""
+
+OPEN_FLAG_AGING_SQL = _CLEAN + """
+SELECT severity,
+  CASE WHEN flag_date IS NULL THEN 'undated'
+    WHEN DATE '2024-12-31' - flag_date <= 30 THEN '0-30'
+    WHEN DATE '2024-12-31' - flag_date <= 90 THEN '31-90'
+    WHEN DATE '2024-12-31' - flag_date <= 180 THEN '91-180' ELSE '181+' END AS age_bucket,
+  CAST(count(*) AS BIGINT) AS open_flags, CAST(count(DISTINCT customer_id) AS BIGINT) AS customers
+FROM clean_flags WHERE NOT resolved GROUP BY 1, 2
+"""
+
+BRANCH_PORTFOLIO_SUMMARY_SQL = _CLEAN + f"""
+SELECT branch_code, CAST(count(*) AS BIGINT) AS accounts,
+  CAST(count(DISTINCT customer_id) AS BIGINT) AS customers,
+  CAST(count(*) FILTER (WHERE status = 'active') AS BIGINT) AS active_accounts,
+  {_money('balance')} AS total_balance, {_money('credit_limit')} AS total_credit_limit,
+  CASE WHEN {_money('credit_limit')} = 0 THEN 0.0
+    ELSE {_money('balance')} / {_money('credit_limit')} END AS utilisation
+FROM clean_accounts GROUP BY branch_code
+"""
+
+ACCOUNT_TYPE_MONTHLY_ROLLUP_SQL = _CLEAN + f"""
+, typed AS (
+  SELECT coalesce(a.account_type, 'unmatched') AS account_type,
+    {sql_month('t.transaction_date')} AS month_year, t.amount
+  FROM clean_transactions t LEFT JOIN clean_accounts a ON t.account_id = a.account_id
+)
+SELECT CASE grouping(account_type, month_year) WHEN 0 THEN 'type_month' WHEN 1 THEN 'type'
+    ELSE 'total' END AS level,
+  account_type, month_year, CAST(count(*) AS BIGINT) AS tx_count,
+  coalesce({_money('abs(amount)')}, 0.0) AS volume
+FROM typed GROUP BY ROLLUP (account_type, month_year)
+"""
+
+CUSTOMER_MONTHLY_SPEND_SQL = _CLEAN + f"""
+SELECT a.customer_id, {sql_month('t.transaction_date')} AS month_year,
+  CAST(count(*) AS BIGINT) AS tx_count,
+  coalesce({_money('CASE WHEN t.amount < 0 THEN -t.amount END')}, 0.0) AS spend,
+  coalesce({_money('CASE WHEN t.amount > 0 THEN t.amount END')}, 0.0) AS income
+FROM clean_transactions t JOIN clean_accounts a ON t.account_id = a.account_id
+GROUP BY 1, 2
+"""
+
+APPROX_HEAVY_HITTER_ACCOUNTS_SQL = """
+SELECT account_id, CAST(count(*) AS BIGINT) AS est_rows
+FROM transactions WHERE account_id IS NOT NULL GROUP BY account_id
+HAVING count(*) >= 0.001 * (SELECT count(*) FROM transactions WHERE account_id IS NOT NULL)
+"""

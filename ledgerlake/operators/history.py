@@ -64,13 +64,16 @@ def reduce_extract(stamped: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key and extract: exact copies collapse, differing rows keep the greatest.
 
     Greatest compares the content columns in table order, nulls lowest, NaN above all numbers,
-    text by code point.
+    text by code point. The key is constant within a group, so it is the grouping column itself
+    (keeping Spark aware that the output stays partitioned by key) and the rest is compared.
     """
-    content = spec.content_columns
+    key = spec.key
+    others = [c for c in spec.content_columns if c != key]
     return (
-        stamped.groupBy(F.col(spec.key).alias("__key"), F.col(_AT))
-        .agg(greatest_row(content).alias("__row"))
-        .select(_AT, "__row.*")
+        stamped.groupBy(F.col(key), F.col(_AT))
+        .agg(greatest_row(others).alias("__row"))
+        .select(_AT, key, "__row.*")
+        .select(_AT, *spec.content_columns)
     )
 
 
@@ -93,7 +96,11 @@ def new_versions(
     failed half-way, add nothing twice.
     """
     key = spec.key
-    reduced = reduce_extract(stamped, spec).withColumn(HASH, content_hash(spec.content_columns))
+    # Hash-partition by key once: reducing repeated rows, the window over each key's extracts
+    # and the current-row aggregate downstream all reuse this partitioning.
+    reduced = reduce_extract(stamped.repartition(F.col(key)), spec).withColumn(
+        HASH, content_hash(spec.content_columns)
+    )
     if stored is not None:
         index = current_index(stored, key)
         reduced = reduced.join(

@@ -18,14 +18,15 @@ from ledgerlake.functions.dates import month_label, parse_iso_date
 from ledgerlake.functions.money import as_money, money_sum, money_total, safe_ratio
 from ledgerlake.operators.risk import NO_TRANSACTION_DAYS, WINDOW_DAYS
 
-_AMOUNT = F.col("amount")
 
 
-def _credits(c=_AMOUNT):
+def _credits(c=None):
+    c = F.col("amount") if c is None else c
     return money_sum(F.when(c > 0, c))
 
 
-def _debits(c=_AMOUNT):
+def _debits(c=None):
+    c = F.col("amount") if c is None else c
     return money_sum(F.when(c < 0, -c))
 
 
@@ -52,7 +53,7 @@ def orphan_references(
         )
 
     return (
-        measure(transactions, "account_id", account_ids, F.abs(_AMOUNT), "transactions")
+        measure(transactions, "account_id", account_ids, F.abs(F.col("amount")), "transactions")
         .unionByName(
             measure(summaries, "account_id", account_ids, F.col("total_debits"), "monthly_summaries")
         )
@@ -71,8 +72,8 @@ def summary_transaction_reconciliation(summaries: DataFrame, transactions: DataF
         "account_id", month_label("transaction_date").alias("month_year")
     ).agg(
         F.count(F.lit(1)).alias("tx_count"),
-        money_total(F.when(_AMOUNT > 0, _AMOUNT)).alias("__tc"),
-        money_total(F.when(_AMOUNT < 0, -_AMOUNT)).alias("__td"),
+        money_total(F.when(F.col("amount") > 0, F.col("amount"))).alias("__tc"),
+        money_total(F.when(F.col("amount") < 0, -F.col("amount"))).alias("__td"),
     )
     zero = F.lit(0).cast("decimal(30,2)")
     joined = s.join(t, ["account_id", "month_year"], "full_outer").select(
@@ -108,7 +109,7 @@ def account_daily_net_flow(transactions: DataFrame) -> DataFrame:
             F.count(F.lit(1)).cast("bigint").alias("tx_count"),
             _credits().alias("credits"),
             _debits().alias("debits"),
-            money_sum(_AMOUNT).alias("net"),
+            money_sum(F.col("amount")).alias("net"),
         )
         .select("account_id", "transaction_date", "tx_count", _zero("credits"), _zero("debits"), _zero("net"))
     )
@@ -126,7 +127,7 @@ def running_account_flow(transactions: DataFrame) -> DataFrame:
     dated = transactions.where(F.col("transaction_date").isNotNull()).select(
         "transaction_id", "account_id", "transaction_date", "amount"
     )
-    money = F.coalesce(as_money(_AMOUNT), F.lit(0).cast("decimal(20,2)"))
+    money = F.coalesce(as_money(F.col("amount")), F.lit(0).cast("decimal(20,2)"))
     days = dated.groupBy("account_id", "transaction_date").agg(
         F.count(F.lit(1)).alias("__n"), F.sum(money).alias("__s")
     )
@@ -160,10 +161,10 @@ def _per_account_month(transactions: DataFrame) -> DataFrame:
         "account_id", month_label("transaction_date").alias("month_year")
     ).agg(
         F.count(F.lit(1)).alias("__n"),
-        money_total(F.abs(_AMOUNT)).alias("__vol"),
-        money_total(_AMOUNT).alias("__net"),
-        money_total(F.when(_AMOUNT < 0, -_AMOUNT)).alias("__spend"),
-        money_total(F.when(_AMOUNT > 0, _AMOUNT)).alias("__income"),
+        money_total(F.abs(F.col("amount"))).alias("__vol"),
+        money_total(F.col("amount")).alias("__net"),
+        money_total(F.when(F.col("amount") < 0, -F.col("amount"))).alias("__spend"),
+        money_total(F.when(F.col("amount") > 0, F.col("amount"))).alias("__income"),
     )
 
 

@@ -37,9 +37,7 @@ class LayerStore:
         jvm = self.spark.sparkContext._jvm
         hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path) and fs.exists(
-            jvm.org.apache.hadoop.fs.Path(self.path(layer, table) + "/_SUCCESS")
-        )
+        return fs.exists(hadoop_path)
 
     def scan(
         self,
