@@ -1,8 +1,13 @@
 """Ingest extracts as they arrive.
 
 A file stream of extracts feeds `foreachBatch`, which runs the same versioned ingest as the batch
-job. The history ingest skips rows of extracts already applied to a key, so replaying a batch
-after a failure, or restarting, adds nothing twice; the stream checkpoint keeps which files were
+job. An extract's rows may arrive spread over several micro-batches, and the rows of one key in
+one extract must be reduced together, so each micro-batch first stages its raw rows (one
+partition per batch id, so a replayed batch overwrites its own rows) and only extracts known to
+be complete are versioned: the feed arrives in extract order, so an extract is complete once a
+later one has arrived. When the run reaches the end of the available input the remaining staged
+extracts are versioned too. The history ingest skips rows of extracts already applied to a key,
+so replays and restarts add nothing twice; the stream checkpoint keeps which files were
 processed, so a restart with no new files runs no batch.
 """
 
@@ -27,6 +32,39 @@ def extract_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_ba
     return reader.parquet(path)
 
 
+class ExtractStager:
+    """Raw rows of arriving extracts, held until their extract is complete."""
+
+    def __init__(self, platform: Platform, name: str, spec: TableSpec):
+        self.store = platform.store
+        self.name = name
+        self.spec = spec
+
+    def stage(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.replace_partitions(
+            batch.withColumn("_batch_id", F.lit(batch_id)), "staging", self.name, ["_batch_id"]
+        )
+
+    def pending(self, applied_until) -> DataFrame:
+        staged = self.store.scan("staging", self.name).drop("_batch_id")
+        if applied_until is None:
+            return staged
+        return staged.where(F.col(self.spec.extract_col) > F.lit(applied_until))
+
+    def complete(self, applied_until) -> DataFrame:
+        """Pending rows of every extract older than the newest staged one."""
+        pending = self.pending(applied_until)
+        newest = pending.agg(F.max(self.spec.extract_col)).scalar()
+        return pending.where(F.col(self.spec.extract_col) < newest)
+
+
+def _applied_until(platform: Platform, source: str, spec: TableSpec):
+    stored = platform.history(source, spec).stored()
+    if stored is None:
+        return None
+    return stored.agg(F.max("_ingested_at")).first()[0]
+
+
 def _all_silver_present(platform: Platform) -> bool:
     return all(platform.store.exists("silver", s) for s in SOURCES)
 
@@ -40,15 +78,20 @@ def _refresh_serving(platform: Platform, processed_at: datetime, as_of) -> None:
 def ingest_snapshots_stream(
     platform: Platform, stream: DataFrame, checkpoint: str, processed_at: datetime, as_of
 ):
-    """Version each batch of account extracts; refresh clean and serving tables when it added
-    versions. Runs until the available files are processed."""
+    """Version each complete account extract as it arrives; refresh clean and serving tables
+    when versions were added. Runs until the available files are processed."""
+    stager = ExtractStager(platform, "account_snapshots", ACCOUNT_SNAPSHOTS)
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        result = platform.ingest("customer_accounts", batch, spec=ACCOUNT_SNAPSHOTS)
+    def version(rows: DataFrame) -> None:
+        result = platform.ingest("customer_accounts", rows, spec=ACCOUNT_SNAPSHOTS)
         if result.inserted_rows > 0:
             platform.clean("customer_accounts", processed_at, spec=ACCOUNT_SNAPSHOTS)
             _refresh_serving(platform, processed_at, as_of)
 
+    def apply(batch: DataFrame, epoch_id: int) -> None:
+        stager.stage(batch, epoch_id)
+        version(stager.complete(_applied_until(platform, "customer_accounts", ACCOUNT_SNAPSHOTS)))
+
     query = (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
@@ -56,6 +99,8 @@ def ingest_snapshots_stream(
         .start()
     )
     query.awaitTermination()
+    if platform.store.exists("staging", "account_snapshots"):
+        version(stager.pending(_applied_until(platform, "customer_accounts", ACCOUNT_SNAPSHOTS)))
     return query
 
 
@@ -87,10 +132,14 @@ def update_clean_transactions(
 def ingest_transactions_stream(
     platform: Platform, stream: DataFrame, checkpoint: str, processed_at: datetime
 ):
-    """Version each batch of the feed and keep the clean current state up to date."""
+    """Version each complete extract of the feed and keep the clean current state up to date."""
+    stager = ExtractStager(platform, "transactions", TRANSACTIONS)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        update_clean_transactions(platform, batch, processed_at)
+        stager.stage(batch, epoch_id)
+        update_clean_transactions(
+            platform, stager.complete(_applied_until(platform, "transactions", TRANSACTIONS)), processed_at
+        )
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -99,4 +148,8 @@ def ingest_transactions_stream(
         .start()
     )
     query.awaitTermination()
+    if platform.store.exists("staging", "transactions"):
+        update_clean_transactions(
+            platform, stager.pending(_applied_until(platform, "transactions", TRANSACTIONS)), processed_at
+        )
     return query
