@@ -12,7 +12,6 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -103,12 +102,20 @@ def flag_risk_classifier(
         ]
     )
     model = pipeline.fit(data.where(~F.col("in_holdout")))
-    scored = model.transform(data)
-    return scored.select(
+    scaler, logistic = model.stages[1], model.stages[2]
+    # Score with the fitted numbers as plain column arithmetic: a few coefficients reach the
+    # driver, and scoring stays inside generated code with no model object in the tasks.
+    means, stds = scaler.mean.toArray(), scaler.std.toArray()
+    weights = logistic.coefficients.toArray()
+    margin = F.lit(float(logistic.intercept))
+    for c, m, sd, w in zip(CLASSIFIER_FEATURES, means, stds, weights):
+        if sd > 0:
+            margin = margin + F.lit(float(w)) * (F.col(c) - F.lit(float(m))) / F.lit(float(sd))
+    return data.select(
         "customer_id",
         "label",
         "in_holdout",
-        vector_to_array("probability")[1].alias("score"),
+        (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("score"),
     )
 
 
