@@ -1,0 +1,55 @@
+"""SimHash fingerprints of word lists as column expressions.
+
+Every word has a 60-bit hash. A fingerprint bit is 1 if more than half of the words have it set.
+Four bit counts share a long, 15 bits each, so 15 sums count all bits.
+"""
+
+from __future__ import annotations
+
+from itertools import combinations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+LANES, LANE_BITS = 4, 15
+BITS = LANES * LANE_BITS
+MOST_WORDS = (1 << LANE_BITS) - 1
+LOWEST_OF_EACH_LANE = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
+
+
+def bit_counts(word: Column) -> list[Column]:
+    """Aggregates that count, over all words of a group, how often each hash bit is set.
+
+    The counters hold up to MOST_WORDS words.
+    """
+    bits = F.xxhash64(word)
+    return [
+        F.sum(F.shiftrightunsigned(bits, k).bitwiseAND(F.lit(LOWEST_OF_EACH_LANE))).alias(f"bits_{k}")
+        for k in range(LANE_BITS)
+    ]
+
+
+def fingerprint(words: Column) -> Column:
+    """The fingerprint of a group with `words` words, from its `bit_counts` columns."""
+    total = F.lit(0).cast("long")
+    for k in range(LANE_BITS):
+        for lane in range(LANES):
+            count = F.shiftrightunsigned(F.col(f"bits_{k}"), LANE_BITS * lane).bitwiseAND(F.lit((1 << LANE_BITS) - 1))
+            total = total.bitwiseOR(F.when(count * 2 > words, F.lit(1 << (LANE_BITS * lane + k))).otherwise(F.lit(0)))
+    return total
+
+
+def block_keys(print_: Column, blocks: int, shared: int) -> Column:
+    """Keys of a fingerprint: the bits of `shared` out of `blocks` blocks, in every choice.
+
+    Two fingerprints that differ in up to `blocks - shared` bits have at least one key in common:
+    each differing bit spoils one block, and `shared` blocks are left.
+    """
+    edges = [BITS * k // blocks for k in range(blocks + 1)]
+    masks = [(1 << high) - (1 << low) for low, high in zip(edges, edges[1:])]
+    return F.array(
+        *[
+            F.xxhash64(F.lit(number), print_.bitwiseAND(F.lit(sum(masks[k] for k in chosen))))
+            for number, chosen in enumerate(combinations(range(blocks), shared))
+        ]
+    )
