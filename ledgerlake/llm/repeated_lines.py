@@ -3,12 +3,12 @@
 A line is compared by its words: runs of letters and digits in lower case. Lines with equal words
 are one class. Each class gets a SimHash fingerprint; classes that share two of its four blocks
 become candidates, which finds all fingerprints within two bits and many within five. Candidates
-within five bits are linked if their edit similarity (1 - Levenshtein distance / longer length) is
-0.8 or more. Of every connected
+within five bits are linked if their edit similarity is 0.8 or more: 1 - the fewest words to insert,
+delete or replace / the words of the longer line. Of every connected
 group one occurrence stays: the one in the smallest document, first line.
 
 Lines with fewer than five words always stay: short phrases recur without being copies. Lines
-over 400 characters are compared piece by piece, which can only overstate their distance. Lines
+over 400 words are compared piece by piece, which can only overstate their distance. Lines
 of over 32,767 words are dropped only as exact repeats. A null text stays null, an empty
 one empty. Ids must be unique and not null; other columns are ignored.
 """
@@ -28,7 +28,7 @@ BLOCKS, SHARED = 4, 2
 MOST_BITS_APART = 5
 PIECE = 400
 # Search for links ends with a round that adds no more than this share of them.
-LEAST_GAIN = 0.02
+LEAST_GAIN = 0.05
 # Places of lines: the document id and the line number in one sortable number.
 PLACE = "decimal(38,0)"
 
@@ -45,8 +45,17 @@ def _words(content: Column) -> Column:
     return F.array_remove(F.split(F.lower(content), r"[^\p{L}\p{N}]+"), "")
 
 
+def word_signs(words: Column) -> Column:
+    """A string with one character per word, so that edits of characters are edits of words.
+
+    The characters are 20,000 ideographs, chosen by a hash of the word.
+    """
+    codes = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(20_000)) + 0x4E00))
+    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+
 def edit_similarity(a: Column, b: Column) -> Column:
-    """1 - distance / longer length, with the distance summed over pieces of PIECE characters.
+    """Edit similarity of two strings, with the distance summed over pieces of PIECE characters.
 
     A piece that differs in more than a fifth counts as wholly different.
     """
@@ -102,19 +111,22 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     )
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = scratch.keep(buckets.join(small(scratch.keep(shared, "shared")), "bucket", "left_semi"), "members")
-    places = members.select("id").distinct().join(classes.select(F.col("first").alias("id"), "print"), "id")
-    places = small(scratch.keep(places, "places"))
+    prints = members.select("id").distinct().join(classes.select(F.col("first").alias("id"), "print"), "id")
+    prints = scratch.keep(prints, "prints")
+    places = small(prints.select("id"))
     contents = _lines(texts).select(
-        _place(F.col("id"), F.col("line")).alias("id"), F.array_join(_words(F.col("content")), " ").alias("content")
+        _place(F.col("id"), F.col("line")).alias("id"), word_signs(_words(F.col("content"))).alias("content")
     )
-    contents = scratch.keep(contents.join(places, "id"), "contents")
+    contents = scratch.keep(contents.join(places, "id", "left_semi"), "contents")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        sides = pairs.join(contents.toDF("a", "left", "left_print"), "a").join(contents.toDF("b", "right", "right_print"), "b")
-        # Fingerprints and lengths rule out most false candidates.
-        apart = F.bit_count(F.col("left_print").bitwiseXOR(F.col("right_print")))
+        # Fingerprints rule out most candidates before any text is moved, lengths some more.
+        close = pairs.join(prints.toDF("a", "left"), "a").join(prints.toDF("b", "right"), "b")
+        apart = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
+        close = close.where(apart <= MOST_BITS_APART).select("a", "b")
+        sides = close.join(contents.toDF("a", "left"), "a").join(contents.toDF("b", "right"), "b")
         longer, shorter = (f(F.length("left"), F.length("right")) for f in (F.greatest, F.least))
-        sides = sides.where((apart <= MOST_BITS_APART) & (shorter >= longer * SIMILARITY))
+        sides = sides.where(shorter >= longer * SIMILARITY)
         return sides.where(edit_similarity(F.col("left"), F.col("right")) >= SIMILARITY).select("a", "b")
 
     groups = group_by_stars(members, confirm, scratch, LEAST_GAIN)

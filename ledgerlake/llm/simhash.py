@@ -31,11 +31,13 @@ def bit_counts(word: Column) -> list[Column]:
 
 def fingerprint(words: Column) -> Column:
     """The fingerprint of a group with `words` words, from its `bit_counts` columns."""
+    # Added to each lane, this carries into the lane's top bit exactly if the count is over half.
+    lift = F.lit((1 << (LANE_BITS - 1)) - 1) - F.shiftright(words.cast("long"), 1)
     total = F.lit(0).cast("long")
     for k in range(LANE_BITS):
-        for lane in range(LANES):
-            count = F.shiftrightunsigned(F.col(f"bits_{k}"), LANE_BITS * lane).bitwiseAND(F.lit((1 << LANE_BITS) - 1))
-            total = total.bitwiseOR(F.when(count * 2 > words, F.lit(1 << (LANE_BITS * lane + k))).otherwise(F.lit(0)))
+        lifted = F.col(f"bits_{k}") + lift * F.lit(LOWEST_OF_EACH_LANE)
+        majority = F.shiftrightunsigned(lifted, LANE_BITS - 1).bitwiseAND(F.lit(LOWEST_OF_EACH_LANE))
+        total = total.bitwiseOR(F.shiftleft(majority, k))
     return total
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerlake.session import new_run_folder
 
 # A broadcast table may hold so many rows of a few numbers each; larger ones are shuffled.
-BROADCAST_ROWS = 2_000_000
+BROADCAST_ROWS = 300_000
 
 
 class Scratch:
