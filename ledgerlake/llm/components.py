@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import Scratch
@@ -38,6 +38,12 @@ def _step(links: DataFrame) -> DataFrame:
     return starred.select(F.inline(pairs)).where("u <> v").distinct()
 
 
+def _only_stars(links: DataFrame) -> bool:
+    """Whether every id is either a centre or linked once, to a centre."""
+    ids = links.select("u").unionAll(links.select("v").distinct())
+    return ids.groupBy("u").agg(F.count(F.lit(1)).alias("n")).where("n > 1").isEmpty()
+
+
 def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataFrame:
     """(id, component) for every id of links (a, b): the smallest id it is connected with.
 
@@ -47,56 +53,49 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataF
         links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(),
         f"{name}-links",
     )
-    mark = F.struct(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)")))
-    before, step = current.agg(mark).first()[0], 0
-    while before[0]:
-        current = scratch.keep(_step(_step(current)), f"{name}-stars-{step}")
-        after, step = current.agg(mark).first()[0], step + 1
-        if after == before:
-            break
-        before = after
+    step = 0
+    while not _only_stars(current):
+        current, step = scratch.keep(_step(_step(current)), f"{name}-stars-{step}"), step + 1
     members = current.select(F.col("u").alias("id"), F.col("v").alias("component"))
     return members.unionByName(members.select(F.col("component").alias("id"), "component").distinct())
 
 
-def _next_pairs(members: DataFrame, groups: DataFrame | None, tried: list[DataFrame]) -> DataFrame:
-    """Untried pairs of a centre of each bucket and its members outside the centre's group."""
+def _pairs(members: DataFrame, groups: DataFrame | None, order: Column) -> DataFrame:
+    """Pairs of each bucket's centre, the first by `order`, and its members in other groups."""
     if groups is None:
         members = members.withColumn("component", F.col("id"))
     else:
         members = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    order = F.xxhash64("id", "bucket", F.lit(len(tried))) if tried else F.col("id")
     centre = F.min(F.struct(order.alias("order"), "id", "component")).alias("centre")
-    pairs = (
+    return (
         members.join(members.groupBy("bucket").agg(centre), "bucket")
         .where(F.col("component") != F.col("centre.component"))
         .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
-        .distinct()
     )
-    return reduce(lambda left, done: left.join(done, ["a", "b"], "left_anti"), tried, pairs)
 
 
 def group_by_stars(
-    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], scratch: Scratch, least_gain: float = 0
+    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], scratch: Scratch, rounds: int | None = None
 ) -> DataFrame | None:
     """(id, component) of the ids that `confirm` links, given stored `members` (bucket, id).
 
-    Every bucket links its members to one centre only, so the number of candidate pairs grows with
-    the members, not with their square. One centre may be unlike two members that are like each
-    other, so buckets whose members still lie in different groups get another centre in the next
-    round. The rounds end with one that adds no link, or no more than the share `least_gain` of all
-    links so far. `confirm` gets pairs (a, b) and returns the true ones.
+    Every bucket links its members to two centres only, the smallest id and one drawn by a hash, so
+    the number of candidate pairs grows with the members, not with their square. Both centres may be
+    unlike two members that are like each other, so buckets whose members still lie in different
+    groups get another centre in the next round. The rounds end with one that finds no new link, or
+    after `rounds`. `confirm` gets pairs (a, b) and returns the true ones.
     """
-    groups, tried, links, total = None, [], [], 0
-    while True:
+    groups, tried, links = None, [], []
+    while rounds is None or len(tried) < rounds:
         turn = len(tried)
-        tried.append(scratch.keep(_next_pairs(members, groups, tried), f"pairs-{turn}"))
+        pairs = _pairs(members, groups, F.xxhash64("id", "bucket", F.lit(turn)))
+        if not turn:
+            pairs = pairs.unionByName(_pairs(members, groups, F.col("id")))
+        pairs = reduce(lambda left, done: left.join(done, ["a", "b"], "left_anti"), tried, pairs.distinct())
+        tried.append(scratch.keep(pairs, f"pairs-{turn}"))
         found = scratch.keep(confirm(tried[-1]), f"found-{turn}")
-        gain = found.count()
-        if not gain:
-            return groups
+        if found.isEmpty():
+            break
         links.append(found)
-        total += gain
         groups = connected_components(reduce(DataFrame.unionByName, links), scratch, f"groups-{turn}")
-        if gain <= least_gain * total:
-            return groups
+    return groups

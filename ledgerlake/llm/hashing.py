@@ -38,8 +38,10 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
-    """Consecutive rows of a batch with about SLICE_BYTES of text each, or one longer text.
+def text_slices(
+    batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Consecutive rows of a batch with up to `size` bytes of text each, or one longer text.
 
     The texts come as binary; null texts are empty.
     """
@@ -47,7 +49,7 @@ def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[pa.RecordB
     ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     at = 0
     while at < len(texts):
-        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_BYTES, "right")) - 1)
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + size, "right")) - 1)
         yield batch.slice(at, stop - at), texts.slice(at, stop - at)
         at = stop
 

@@ -27,7 +27,7 @@ from ledgerlake.llm.hashing import LOWER, text_slices
 UNDETERMINED = "und"
 BUCKETS = 4096
 # Labelled texts taken per language for fitting, on average.
-FIT_ROWS_PER_LANGUAGE = 1000
+FIT_ROWS_PER_LANGUAGE = 500
 MAX_LANGUAGES = 256
 # A text is ambiguous below this probability of the winning codeword.
 SURE = 0.6

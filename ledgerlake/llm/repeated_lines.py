@@ -2,10 +2,11 @@
 
 A line is compared by its words: runs of letters and digits in lower case. Lines with equal words
 are one class. Each class gets a SimHash fingerprint; classes that share two of its four blocks
-become candidates, which finds all fingerprints within two bits and many within five. Candidates
-within five bits are linked if their edit similarity is 0.8 or more: 1 - the fewest words to insert,
-delete or replace / the words of the longer line. Of every connected
-group one occurrence stays: the one in the smallest document, first line.
+meet in a bucket, which finds all fingerprints within two bits and many within five. The members of
+a bucket are compared with two centres each. Pairs within five bits are linked if their edit
+similarity is 0.8 or more: 1 - the fewest words to insert, delete or replace / the words of the
+longer line. Of every connected group one occurrence stays: the one in the document with the
+smallest id, first line.
 
 Lines with fewer than five words always stay: short phrases recur without being copies. Lines
 over 400 words are compared piece by piece, which can only overstate their distance. Lines
@@ -27,8 +28,6 @@ SIMILARITY = 0.8
 BLOCKS, SHARED = 4, 2
 MOST_BITS_APART = 5
 PIECE = 400
-# Search for links ends with a round that adds no more than this share of them.
-LEAST_GAIN = 0.05
 # Places of lines: the document id and the line number in one sortable number.
 PLACE = "decimal(38,0)"
 
@@ -129,7 +128,7 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFra
         sides = sides.where(shorter >= longer * SIMILARITY)
         return sides.where(edit_similarity(F.col("left"), F.col("right")) >= SIMILARITY).select("a", "b")
 
-    groups = group_by_stars(members, confirm, scratch, LEAST_GAIN)
+    groups = group_by_stars(members, confirm, scratch, rounds=1)
     repeated = classes.select("key", "key_2", "n", "first", F.col("first").alias("kept"))
     if groups is not None:
         repeated = repeated.drop("kept").join(groups.toDF("first", "kept"), "first", "left")

@@ -1,10 +1,10 @@
 """Byte-pair encoding and decoding of whole texts through a table of distinct words.
 
 The vocabulary drops white space and never merges across it, so a text's ids are those of its
-words in turn. Each batch of texts is split into words, every distinct word is encoded once, and
+words in turn. Each stretch of texts (about 4 MB) is split into words, every distinct word is encoded once, and
 the ids are joined back by the words' positions. Decoding joins ids with the table of pieces.
 
-The table belongs to a batch and not to the corpus: a corpus has more distinct words than fit a
+The table belongs to a stretch and not to the corpus: a corpus has more distinct words than fit a
 broadcast, and joining every position with a stored table would shuffle many times the text.
 
 Null and empty texts have no ids and decode to an empty text. Columns other than the id and the
@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.hashing import text_slices
 
 VOCABULARY = "word_bpe_49k.json"
+# Text that shares a table of distinct words.
+TABLE_BYTES = 4 << 20
 
 
 def read_vocabulary(folder: str | None = None) -> str:
@@ -72,7 +74,7 @@ def _encode(vocabulary: str):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTableTokenizer(vocabulary)
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", TABLE_BYTES):
                 ids, offsets = tokenizer.encode(texts)
                 lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([rows.column("id"), lists], names=["id", "ids"])
@@ -109,7 +111,7 @@ def _digest(vocabulary: str):
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTableTokenizer(vocabulary)
         for batch in batches:
-            for rows, texts in text_slices(batch, "text"):
+            for rows, texts in text_slices(batch, "text", TABLE_BYTES):
                 ids, offsets = tokenizer.encode(texts)
                 ids = ids.astype("<u4")
                 decoded = tokenizer.decode(ids, offsets).cast(pa.large_binary())
