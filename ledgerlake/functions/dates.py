@@ -7,11 +7,13 @@ else (other layouts such as `DD/MM/YYYY`, impossible dates, empty text, null) gi
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO calendar date, optionally followed by 'T' or ' ' and a time of day.
-ISO_DATE_TEXT = r"^(\d{4}-\d{2}-\d{2})([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?$"
+ISO_DATE_TEXT = r"^(\d{4}-\d{2}-\d{2})([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)?\z"
 
 # Label used for the month of a missing date.
 MISSING_MONTH = "NaT"
@@ -24,6 +26,11 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(text.rlike(ISO_DATE_TEXT), F.try_to_date(calendar, "yyyy-MM-dd"))
 
 
+def zone_free(at: datetime) -> Column:
+    """A timestamp literal without zone, as written, whatever zone the driver or session is in."""
+    return F.lit(at.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def month_label(d: Column | str) -> Column:
     """`YYYY-MM` of a date column, `NaT` when the date is null."""
     d = F.col(d) if isinstance(d, str) else d

@@ -1,9 +1,9 @@
-"""Column-name normalisation to lower snake case.
+"""Lower snake case for column names.
 
-Steps, in order: trim outer white space; replace each run of characters other than ASCII
-letters and digits by `_`; insert `_` between a lower-case letter or digit and a following
-capital; lower-case; strip leading and trailing `_`. Acronyms are not split (`HTTPStatus`
-becomes `httpstatus`). Renaming is metadata only: it runs on the driver over column names.
+A name's words are its runs of ASCII letters and digits, and a capital after a lower-case letter or
+a digit begins a new word. They are joined by `_` in lower case, so `AccountId` becomes
+`account_id`, while the capitals of `HTTPStatus` stay in one word. Only names are read, on the
+driver.
 """
 
 from __future__ import annotations
@@ -12,15 +12,11 @@ import re
 
 from pyspark.sql import DataFrame
 
-_NON_ALNUM = re.compile(r"[^0-9a-zA-Z]+")
-_CAMEL_BOUNDARY = re.compile(r"([a-z0-9])([A-Z])")
+WORD = re.compile("[A-Z]+[a-z0-9]*|[a-z0-9]+")
 
 
-def normalise_column_name(value: str) -> str:
-    """Lower snake case of one column name."""
-    value = _NON_ALNUM.sub("_", value.strip())
-    value = _CAMEL_BOUNDARY.sub(r"\1_\2", value)
-    return value.lower().strip("_")
+def normalise_column_name(name: str) -> str:
+    return "_".join(word.lower() for word in WORD.findall(name))
 
 
 def normalise_columns(df: DataFrame) -> DataFrame:

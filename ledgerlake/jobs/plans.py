@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,19 @@ def _sources(spark, source_dir):
     return {name: raw(spark, source_dir, name) for name in SOURCES}
 
 
+def _available_sources(spark, source_dir):
+    """The sources by name, None for those without data at their path."""
+    found = {}
+    for name in SOURCES:
+        try:
+            found[name] = raw(spark, source_dir, name)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            found[name] = None
+    return found
+
+
 def daily_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """The whole scheduled job from empty layers; one row per step."""
     platform = Platform(LayerStore.fresh(spark, "refresh"))
@@ -38,11 +52,15 @@ def daily_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def change_gated_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fingerprint the sources, compare with the saved state, and refresh when they changed."""
+    """Fingerprint the sources, compare with the saved state, and refresh when they changed.
+
+    With a source missing there is nothing to compare: no rows are returned and nothing runs.
+    """
     store = LayerStore.fresh(spark, "gated")
     gate = ChangeGate(Platform(store))
-    decision = gate.evaluate(_sources(spark, source_dir))
-    gate.run_if_changed(_sources(spark, source_dir), decision, DEFAULT_RUN_AT, DEFAULT_AS_OF)
+    sources = _available_sources(spark, source_dir)
+    decision = gate.evaluate(sources)
+    gate.run_if_changed(sources, decision, DEFAULT_RUN_AT, DEFAULT_AS_OF)
     return decision
 
 

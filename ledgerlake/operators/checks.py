@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 CHECK_COLUMNS = "check_name string, passed boolean, rows bigint, failing_rows bigint, checked_at string"
 
 # Month label shape: four digits, dash, two digits (shape only; '2024-13' passes).
-MONTH_SHAPE = r"^\d{4}-\d{2}$"
+MONTH_SHAPE = r"^\d{4}-\d{2}\z"
 
 
 def _now_iso() -> str:

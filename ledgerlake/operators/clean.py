@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake import PIPELINE_VERSION
-from ledgerlake.functions.dates import parse_iso_date
+from ledgerlake.functions.dates import parse_iso_date, zone_free
 from ledgerlake.functions.names import normalise_column_name, normalise_columns
 from ledgerlake.specs import TableSpec
 
@@ -82,5 +82,5 @@ def clean_table(
         *source_cols,
         *[c for c in CLEAN_TRAILER if c in cleaned.columns],
         F.lit(PIPELINE_VERSION).alias("_pipeline_version"),
-        F.lit(processed_at).cast("timestamp_ntz").alias("_processed_at"),
+        zone_free(processed_at).alias("_processed_at"),
     )

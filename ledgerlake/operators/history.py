@@ -26,6 +26,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import zone_free
 from ledgerlake.functions.hashing import content_hash
 from ledgerlake.functions.ordering import greatest_row
 from ledgerlake.sources.extracts import SchemaMismatch
@@ -57,7 +58,7 @@ def stamp_extract(df: DataFrame, spec: TableSpec, run_at: datetime | None) -> Da
         return df.withColumn(_AT, F.col(spec.extract_col)).drop(spec.extract_col)
     if run_at is None:
         raise ValueError(f"{spec.name} has no extract column; pass run_at")
-    return df.withColumn(_AT, F.lit(run_at).cast("timestamp_ntz"))
+    return df.withColumn(_AT, zone_free(run_at))
 
 
 def reduce_extract(stamped: DataFrame, spec: TableSpec) -> DataFrame:

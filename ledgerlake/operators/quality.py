@@ -12,7 +12,7 @@ from ledgerlake.functions.hashing import content_hash
 from ledgerlake.specs import TableSpec
 
 # A month label: four digits, dash, month 01 to 12.
-VALID_MONTH = r"^\d{4}-(0[1-9]|1[0-2])$"
+VALID_MONTH = r"^\d{4}-(0[1-9]|1[0-2])\z"
 
 PROFILE_COLUMNS = (
     "table_name string, column_name string, row_count bigint, null_count bigint, "

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import zone_free
 from ledgerlake.functions.hashing import content_hash
 from ledgerlake.functions.names import normalise_column_name
 from ledgerlake.operators.history import _AT, reduce_extract, stamp_extract
@@ -74,5 +75,5 @@ def merge_extracts(store: LayerStore, feed: DataFrame, spec: TableSpec) -> Curre
     # One row per extract: the list of extract stamps is small.
     stamps = [r[0] for r in feed.select(spec.extract_col).distinct().orderBy(spec.extract_col).collect()]
     for stamp in stamps:
-        table.merge(feed.where(F.col(spec.extract_col) == F.lit(stamp)))
+        table.merge(feed.where(F.col(spec.extract_col) == zone_free(stamp)))
     return table

@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.dates import zone_free
 from ledgerlake.operators.history import (
     HASH,
     INGESTED_AT,
@@ -82,7 +83,7 @@ def deleted_source_keys(
 def history_as_of(history: DataFrame, spec: TableSpec, at: datetime) -> DataFrame:
     """Each key's latest version with `_ingested_at` at or before `at`."""
     cols = spec.content_columns
-    visible = history.where(F.col(INGESTED_AT) <= F.lit(at).cast("timestamp_ntz"))
+    visible = history.where(F.col(INGESTED_AT) <= zone_free(at))
     others = [c for c in cols if c != spec.key]
     return (
         visible.groupBy(spec.key)

@@ -1,7 +1,7 @@
 """Incremental serving updates, multi-date scoring and change feeds of the risk features.
 
 After a new transaction extract only the customers and months it touches are recomputed: the
-new history versions name the changed transactions; their old and new rows name the affected
+history, compared with the clean table, names the changed transactions; their old and new rows name the affected
 accounts (hence customers) and booking months. Risk features are rebuilt from the facts of the
 affected customers only, monthly transaction columns from the affected months only, and the
 results replace those rows of the stored serving tables.
@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.dates import month_label
-from ledgerlake.operators.clean import clean_table
-from ledgerlake.operators.history import current_versions, new_versions, stamp_extract
 from ledgerlake.operators.monthly import (
     UNKNOWN_CATEGORY,
     monthly_flagged_customers,
@@ -35,7 +33,6 @@ from ledgerlake.operators.risk import (
 )
 from ledgerlake.functions.money import as_money
 from ledgerlake.plans.refresh import MONTHLY_TABLE, RISK_TABLE, Platform, Step
-from ledgerlake.specs import TRANSACTIONS
 
 
 def apply_transaction_extract(
@@ -43,30 +40,14 @@ def apply_transaction_extract(
 ) -> list[Step]:
     """Version a new transaction extract and update silver and both serving tables in place."""
     spark = platform.spark
-    history = platform.history("transactions")
-    stored = history.stored()
-    versions = new_versions(stamp_extract(extract, TRANSACTIONS, None), TRANSACTIONS, stored)
-    versions = versions.checkpoint(eager=True)
-    inserted = platform.store.write(versions, "bronze", "transactions", mode="append")
-
-    # Silver: replace the rows of the changed transactions by their cleaned latest versions.
-    latest = current_versions(versions, TRANSACTIONS.key).withColumn("_is_current", F.lit(True))
-    fresh = clean_table(latest, TRANSACTIONS, processed_at)
-    old_silver = platform.silver("transactions")
-    changed_keys = fresh.select("transaction_id")
-    old_rows = old_silver.join(changed_keys, "transaction_id", "left_semi").checkpoint(eager=True)
-    new_silver = (
-        old_silver.join(changed_keys, "transaction_id", "left_anti")
-        .unionByName(fresh)
-        .checkpoint(eager=True)
-    )
-    platform.store.write(new_silver, "silver", "transactions", mode="replace")
+    inserted = platform.ingest("transactions", extract).inserted_rows
+    # The clean table is written last: a run that stops before finds the same rows to update.
+    old_rows, fresh, transactions = platform.stale_clean_rows("transactions", processed_at)
 
     touched = old_rows.select("account_id", "transaction_date").unionByName(
         fresh.select("account_id", "transaction_date")
     )
     accounts = platform.silver("customer_accounts")
-    transactions = platform.silver("transactions")
     flags = platform.silver("risk_flags")
     summaries = platform.silver("monthly_summaries")
 
@@ -128,6 +109,7 @@ def apply_transaction_extract(
     )
     monthly = kept.unionByName(rebuilt).orderBy("month_year").checkpoint(eager=True)
     monthly_rows = platform.store.write(monthly, "gold", MONTHLY_TABLE, mode="replace")
+    platform.store.write(transactions, "silver", "transactions", mode="replace")
     return [
         Step("bronze", "transactions", None, inserted),
         Step("gold", RISK_TABLE, None, risk_rows),

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.functions.names import normalise_column_name
 from ledgerlake.operators import checks
 from ledgerlake.operators.clean import clean_table
 from ledgerlake.operators.history import IngestResult, VersionedHistory
@@ -94,8 +95,24 @@ class Platform:
         return Step("silver", source, written, written)
 
     def silver(self, source: str) -> DataFrame:
+        """The clean table of a source; one that is not built yet has no rows."""
+        if not self.store.exists("silver", source):
+            return clean_table(self.history(source).current().limit(0), CLEAN_SPECS[source], DEFAULT_RUN_AT)
         return self.store.scan("silver", source)
 
+    def stale_clean_rows(self, source: str, processed_at: datetime) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """What the clean table lacks: (its outdated rows, their replacements, the updated table).
+
+        History and clean table are compared, so an update that failed half-way is made up for.
+        """
+        spec, clean = CLEAN_SPECS[source], self.silver(source)
+        cleaned = clean_table(self.history(source).current(), spec, processed_at)
+        version = [normalise_column_name(spec.key), "row_hash", "ingested_at"]
+        fresh = cleaned.join(clean.select(version), version, "left_anti").checkpoint(eager=True)
+        outdated = clean.join(fresh.select(version[0]), version[0], "left_semi").checkpoint(eager=True)
+        kept = clean.join(fresh.select(version[0]), version[0], "left_anti")
+        return outdated, fresh, kept.unionByName(fresh).checkpoint(eager=True)
+
     # -- gold -----------------------------------------------------------------------------
     def clean_inputs(self):
         return (

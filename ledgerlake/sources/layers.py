@@ -33,11 +33,16 @@ class LayerStore:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
     def exists(self, layer: str, table: str) -> bool:
-        """True when the table has been written (even empty)."""
+        """True once a write of the table has succeeded (even an empty one).
+
+        A finished write leaves a `_SUCCESS` file, or partition folders if it replaced partitions;
+        what a failed first write left behind counts as no table.
+        """
         jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(hadoop_path)
+        folder = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        marks = ("_SUCCESS", "*=*")
+        return any(fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, mark)) for mark in marks)
 
     def scan(
         self,
@@ -54,10 +59,10 @@ class LayerStore:
         """
         if self.exists(layer, table):
             df = self.spark.read.parquet(self.path(layer, table))
+            if where:
+                df = df.where(where)
         else:
             df = self.spark.createDataFrame([], self._empty_schema(columns, schema))
-        if where:
-            df = df.where(where)
         if columns:
             df = df.select(*columns)
         return df

@@ -1,14 +1,13 @@
 """Ingest extracts as they arrive.
 
-A file stream of extracts feeds `foreachBatch`, which runs the same versioned ingest as the batch
-job. An extract's rows may arrive spread over several micro-batches, and the rows of one key in
-one extract must be reduced together, so each micro-batch first stages its raw rows (one
-partition per batch id, so a replayed batch overwrites its own rows) and only extracts known to
-be complete are versioned: the feed arrives in extract order, so an extract is complete once a
-later one has arrived. When the run reaches the end of the available input the remaining staged
-extracts are versioned too. The history ingest skips rows of extracts already applied to a key,
-so replays and restarts add nothing twice; the stream checkpoint keeps which files were
-processed, so a restart with no new files runs no batch.
+Every micro-batch first stages its raw rows, one partition per batch id, so a replayed batch replaces
+its own rows. If all of them are later than everything staged before, their versions are appended
+to the history. Otherwise rows came late, or an extract was split over batches; then the history is
+worked out again from all staged rows. Either way it equals the history of one batch run over the
+whole feed, however the rows were split.
+
+The clean table follows from comparing it with the history, so a run that was stopped anywhere is
+completed by the next one. A stream keeps one checkpoint folder for life: batch ids go on from it.
 """
 
 from __future__ import annotations
@@ -18,10 +17,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.clean import clean_table
-from ledgerlake.operators.history import current_versions, new_versions, stamp_extract
+from ledgerlake.operators.history import new_versions, stamp_extract
 from ledgerlake.plans.refresh import Platform
-from ledgerlake.specs import ACCOUNT_SNAPSHOTS, SOURCES, TRANSACTIONS, TableSpec
+from ledgerlake.specs import ACCOUNT_SNAPSHOTS, TRANSACTIONS, TableSpec
 
 
 def extract_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
@@ -32,66 +30,24 @@ def extract_stream(spark: SparkSession, path: str, spec: TableSpec, files_per_ba
     return reader.parquet(path)
 
 
-class ExtractStager:
-    """Raw rows of arriving extracts, held until their extract is complete."""
-
-    def __init__(self, platform: Platform, name: str, spec: TableSpec):
-        self.store = platform.store
-        self.name = name
-        self.spec = spec
-
-    def stage(self, batch: DataFrame, batch_id: int) -> None:
-        self.store.replace_partitions(
-            batch.withColumn("_batch_id", F.lit(batch_id)), "staging", self.name, ["_batch_id"]
-        )
-
-    def pending(self, applied_until) -> DataFrame:
-        staged = self.store.scan("staging", self.name).drop("_batch_id")
-        if applied_until is None:
-            return staged
-        return staged.where(F.col(self.spec.extract_col) > F.lit(applied_until))
-
-    def complete(self, applied_until) -> DataFrame:
-        """Pending rows of every extract older than the newest staged one."""
-        pending = self.pending(applied_until)
-        newest = pending.agg(F.max(self.spec.extract_col)).scalar()
-        return pending.where(F.col(self.spec.extract_col) < newest)
-
-
-def _applied_until(platform: Platform, source: str, spec: TableSpec):
-    stored = platform.history(source, spec).stored()
-    if stored is None:
-        return None
-    return stored.agg(F.max("_ingested_at")).first()[0]
-
-
-def _all_silver_present(platform: Platform) -> bool:
-    return all(platform.store.exists("silver", s) for s in SOURCES)
-
-
-def _refresh_serving(platform: Platform, processed_at: datetime, as_of) -> None:
-    if _all_silver_present(platform):
-        platform.build_risk_features(as_of)
-        platform.build_analytics_monthly()
-
-
-def ingest_snapshots_stream(
-    platform: Platform, stream: DataFrame, checkpoint: str, processed_at: datetime, as_of
-):
-    """Version each complete account extract as it arrives; refresh clean and serving tables
-    when versions were added. Runs until the available files are processed."""
-    stager = ExtractStager(platform, "account_snapshots", ACCOUNT_SNAPSHOTS)
-
-    def version(rows: DataFrame) -> None:
-        result = platform.ingest("customer_accounts", rows, spec=ACCOUNT_SNAPSHOTS)
-        if result.inserted_rows > 0:
-            platform.clean("customer_accounts", processed_at, spec=ACCOUNT_SNAPSHOTS)
-            _refresh_serving(platform, processed_at, as_of)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        stager.stage(batch, epoch_id)
-        version(stager.complete(_applied_until(platform, "customer_accounts", ACCOUNT_SNAPSHOTS)))
-
+def _version(platform: Platform, source: str, spec: TableSpec, batch: DataFrame, batch_id: int) -> bool:
+    """Stage a batch and bring the source's history up to date; False for a batch without rows."""
+    earliest = batch.agg(F.min(spec.extract_col)).first()[0]
+    if earliest is None:
+        return False
+    store, staging = platform.store, f"{source}_arrivals"
+    store.replace_partitions(batch.withColumn("_batch_id", F.lit(batch_id)), "staging", staging, ["_batch_id"])
+    staged = store.scan("staging", staging)
+    latest = staged.where(F.col("_batch_id") < batch_id).agg(F.max(spec.extract_col)).first()[0]
+    if latest is None or earliest > latest:
+        platform.ingest(source, batch, spec=spec)
+    else:
+        versions = new_versions(stamp_extract(staged.drop("_batch_id"), spec, None), spec)
+        store.write(versions, "bronze", source, mode="replace")
+    return True
+
+
+def _run(stream: DataFrame, checkpoint: str, apply):
     query = (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
@@ -99,57 +55,33 @@ def ingest_snapshots_stream(
         .start()
     )
     query.awaitTermination()
-    if platform.store.exists("staging", "account_snapshots"):
-        version(stager.pending(_applied_until(platform, "customer_accounts", ACCOUNT_SNAPSHOTS)))
     return query
 
 
-def update_clean_transactions(
-    platform: Platform, extract: DataFrame, processed_at: datetime
-) -> tuple[int, DataFrame, DataFrame]:
-    """Version a transaction batch and replace the clean rows of the transactions it changed.
-
-    Returns (versions inserted, old clean rows of changed keys, new clean rows).
-    """
-    history = platform.history("transactions")
-    versions = new_versions(
-        stamp_extract(extract, TRANSACTIONS, None), TRANSACTIONS, history.stored()
-    ).checkpoint(eager=True)
-    inserted = platform.store.write(versions, "bronze", "transactions", mode="append")
-    latest = current_versions(versions, TRANSACTIONS.key).withColumn("_is_current", F.lit(True))
-    fresh = clean_table(latest, TRANSACTIONS, processed_at).checkpoint(eager=True)
-    if not platform.store.exists("silver", "transactions"):
-        platform.store.write(fresh, "silver", "transactions", mode="replace")
-        return inserted, fresh.limit(0), fresh
-    old = platform.silver("transactions")
-    keys = fresh.select("transaction_id")
-    old_rows = old.join(keys, "transaction_id", "left_semi").checkpoint(eager=True)
-    merged = old.join(keys, "transaction_id", "left_anti").unionByName(fresh).checkpoint(eager=True)
-    platform.store.write(merged, "silver", "transactions", mode="replace")
-    return inserted, old_rows, fresh
+def ingest_snapshots_stream(
+    platform: Platform, stream: DataFrame, checkpoint: str, processed_at: datetime, as_of
+):
+    """Version account extracts as they arrive and refresh the clean and serving tables after each
+    batch. Runs until the available files are processed."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if _version(platform, "customer_accounts", ACCOUNT_SNAPSHOTS, batch, batch_id):
+            platform.clean("customer_accounts", processed_at, spec=ACCOUNT_SNAPSHOTS)
+            platform.build_risk_features(as_of)
+            platform.build_analytics_monthly()
+
+    return _run(stream, checkpoint, apply)
 
 
 def ingest_transactions_stream(
     platform: Platform, stream: DataFrame, checkpoint: str, processed_at: datetime
 ):
-    """Version each complete extract of the feed and keep the clean current state up to date."""
-    stager = ExtractStager(platform, "transactions", TRANSACTIONS)
+    """Version the transaction feed as it arrives and keep its clean current state up to date."""
 
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        stager.stage(batch, epoch_id)
-        update_clean_transactions(
-            platform, stager.complete(_applied_until(platform, "transactions", TRANSACTIONS)), processed_at
-        )
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if _version(platform, "transactions", TRANSACTIONS, batch, batch_id):
+            _, fresh, updated = platform.stale_clean_rows("transactions", processed_at)
+            if not fresh.isEmpty():
+                platform.store.write(updated, "silver", "transactions", mode="replace")
 
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if platform.store.exists("staging", "transactions"):
-        update_clean_transactions(
-            platform, stager.pending(_applied_until(platform, "transactions", TRANSACTIONS)), processed_at
-        )
-    return query
+    return _run(stream, checkpoint, apply)

@@ -7,27 +7,22 @@ from ledgerlake.sources.layers import LayerStore
 from ledgerlake.specs import CUSTOMER_ACCOUNTS, RISK_FLAGS
 
 
-def test_current_row_survives_with_defaults(spark):
-    store = LayerStore.fresh(spark, "test-clean")
-    platform = Platform(store)
-    older = spark.createDataFrame(
-        [("A1", "C1", "Ann", "current", "2024-01-01", "active", 1000.0, 100.0, "GBP", "BR001")],
-        CUSTOMER_ACCOUNTS.ddl,
-    )
-    newer = spark.createDataFrame(
-        [("A1", "C1", None, "current", "2024-01-01", None, None, None, "GBP", "BR001")],
-        CUSTOMER_ACCOUNTS.ddl,
-    )
-    platform.ingest("customer_accounts", older, datetime(2024, 1, 1))
-    platform.ingest("customer_accounts", newer, datetime(2024, 1, 2))
-    platform.clean("customer_accounts", datetime(2024, 1, 3))
-    rows = platform.silver("customer_accounts").collect()
-    assert len(rows) == 1
-    row = rows[0]
-    assert row["customer_name"] == "unknown" and row["status"] == "unknown"
-    assert row["credit_limit"] == 0.0 and row["balance"] == 0.0
-    assert row["_pipeline_version"] == "1.0.0"
-    assert row["ingested_at"] == datetime(2024, 1, 2)
+def test_clean_accounts_follow_the_latest_extract_of_each_key(spark):
+    rows = [
+        (datetime(2024, 5, 1), [("K1", "C9", " Zoë ", "loan", "2019-02-29", "closed", 0.0, -5.5, "EUR", "BR007")]),
+        (datetime(2024, 5, 2), [("K2", None, "Ben", None, " 2020-02-29 ", "Active", 10.0, None, None, "BR001")]),
+        (datetime(2024, 5, 3), [("K1", "C9", None, "loan", "2020-03-01T08:00", "closed", None, 7.0, "EUR", None)]),
+    ]
+    platform = Platform(LayerStore.fresh(spark, "test-clean"))
+    for at, extract in rows:
+        platform.ingest("customer_accounts", spark.createDataFrame(extract, CUSTOMER_ACCOUNTS.ddl), at)
+    platform.clean("customer_accounts", datetime(2024, 5, 4))
+    clean = {r["account_id"]: r for r in platform.silver("customer_accounts").collect()}
+    assert set(clean) == {"K1", "K2"}
+    assert (clean["K1"]["customer_name"], clean["K1"]["credit_limit"], clean["K1"]["balance"]) == ("unknown", 0.0, 7.0)
+    assert str(clean["K1"]["open_date"]) == "2020-03-01" and str(clean["K2"]["open_date"]) == "2020-02-29"
+    assert (clean["K2"]["customer_id"], clean["K2"]["balance"], clean["K2"]["status"]) == ("unknown", 0.0, "Active")
+    assert {r["_processed_at"] for r in clean.values()} == {datetime(2024, 5, 4)}
 
 
 def test_flags_resolved_and_text_kept(spark):

@@ -1,26 +1,24 @@
-from datetime import date
+import time
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import month_label, parse_iso_date
+from ledgerlake.functions.dates import month_label, parse_iso_date, zone_free
 from ledgerlake.functions.hashing import content_hash, row_hash_columns
 from ledgerlake.functions.names import normalise_column_name, normalise_columns
 from ledgerlake.functions.ordering import greatest_row
 
 
-def test_hash_ignores_column_order_underscore_and_excluded_columns(spark):
-    a = spark.createDataFrame([("A1", 100.0, "2024-01-01")], "account_id string, balance double, _ingested_at string")
-    b = spark.createDataFrame([(100.0, "A1", "2024-02-02")], "balance double, account_id string, _ingested_at string")
-    c = spark.createDataFrame([("A1", 200.0, "x")], "account_id string, balance double, _ingested_at string")
+def test_hash_depends_on_content_alone(spark):
+    row = spark.range(1).selectExpr("'x' AS b", "2 AS a", "current_date() AS _seen", "1 AS note")
+    moved = row.select("note", "_seen", "a", "b").withColumn("_seen", F.lit(None)).withColumn("note", F.lit(2))
 
-    def h(df, exclude=None):
+    def digest(df, exclude):
         return df.select(content_hash(row_hash_columns(df.columns, exclude))).first()[0]
 
-    assert h(a) == h(b)
-    assert h(a) != h(c)
-    assert h(a, ["balance"]) == h(c, ["balance"])
-    assert len(h(a)) == 32 and h(a) == h(a).lower()
+    assert digest(row, ["note"]) == digest(moved, ["note"])
+    assert digest(row, None) != digest(moved, None)
 
 
 def test_hash_tells_null_from_value_and_positions(spark):
@@ -80,3 +78,14 @@ def test_greatest_row_orders_nulls_lowest_and_nan_highest(spark):
     got = {r["k"]: tuple(r["m"]) for r in df.groupBy("k").agg(greatest_row(["s", "d"]).alias("m")).collect()}
     assert got["j"] == (None, 3.0)
     assert got["k"][0] == "a" and got["k"][1] != got["k"][1]  # NaN
+
+
+def test_zone_free_literals_do_not_depend_on_the_drivers_zone(spark, monkeypatch):
+    at = datetime(2025, 1, 1, 6, 0, 0, 5)
+    try:
+        monkeypatch.setenv("TZ", "America/New_York")
+        time.tzset()
+        assert spark.range(1).select(zone_free(at).cast("string")).first()[0] == "2025-01-01 06:00:00.000005"
+    finally:
+        monkeypatch.undo()
+        time.tzset()

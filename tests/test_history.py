@@ -16,20 +16,17 @@ def _accounts(spark, rows):
     return spark.createDataFrame(full, ACCOUNTS)
 
 
-def test_load_reload_update(spark):
-    store = LayerStore.fresh(spark, "test-history")
-    history = VersionedHistory(store, CUSTOMER_ACCOUNTS)
-    first = _accounts(spark, [("A1", "C1", 1000.0, 100.0), ("A2", "C2", 2000.0, 500.0)])
-    assert history.ingest(first, datetime(2024, 1, 1)).inserted_rows == 2
-    assert history.ingest(first, datetime(2024, 1, 2)).inserted_rows == 0
-    changed = _accounts(spark, [("A1", "C1", 1000.0, 175.0), ("A2", "C2", 2000.0, 500.0)])
-    assert history.ingest(changed, datetime(2024, 1, 3)).inserted_rows == 1
-    rows = history.read().orderBy("account_id", "_ingested_at").collect()
-    assert len(rows) == 3
-    assert sum(r["_is_current"] for r in rows) == 2
-    assert [r["_is_current"] for r in rows if r["account_id"] == "A1"] == [False, True]
-    # Re-applying an older extract adds nothing.
-    assert history.ingest(first, datetime(2024, 1, 3)).inserted_rows == 0
+def test_history_keeps_vanished_keys_and_ignores_replayed_extracts(spark):
+    history = VersionedHistory(LayerStore.fresh(spark, "test-history"), CUSTOMER_ACCOUNTS)
+    monday, tuesday, friday = datetime(2024, 6, 3), datetime(2024, 6, 4), datetime(2024, 6, 7)
+    both = [("K7", "C1", 50.0, 0.0), ("K8", "C1", 60.0, None)]
+    added = [
+        history.ingest(_accounts(spark, rows), at).inserted_rows
+        for rows, at in [(both, monday), (both[1:], tuesday), ([("K8", "C2", 60.0, None)], friday), (both, tuesday)]
+    ]
+    assert added == [2, 0, 1, 0]
+    versions = {(r["account_id"], r["_ingested_at"]): r["_is_current"] for r in history.read().collect()}
+    assert versions == {("K7", monday): True, ("K8", monday): False, ("K8", friday): True}
 
 
 def test_rejects_extract_with_other_columns(spark):

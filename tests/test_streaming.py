@@ -3,6 +3,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from ledgerlake.jobs import plans
 from ledgerlake.jobs.common import snapshot_history
 from ledgerlake.operators.history import history_output
 from ledgerlake.plans.refresh import DEFAULT_AS_OF, DEFAULT_RUN_AT, Platform
@@ -38,3 +39,39 @@ def test_snapshot_stream_equals_batch_history_and_restart_adds_nothing(spark, da
     ingest.ingest_snapshots_stream(platform, again, checkpoint, DEFAULT_RUN_AT, DEFAULT_AS_OF)
     assert stored() == first
     assert platform.store.exists("silver", "customer_accounts")
+
+
+def test_history_is_the_same_however_the_feed_is_split(spark, data_dir):
+    feed = spark.read.parquet(f"{data_dir}/account_snapshots.parquet")
+    arrivals = tempfile.mkdtemp(prefix="ledgerlake-split-")
+    platform = Platform(LayerStore.fresh(spark, "test-split"))
+    # Every part holds rows of all extracts; the first file is empty. Each part is a run of its own.
+    parts = [feed.limit(0), *(feed.where(F.pmod(F.hash("ACCOUNT_ID", "BALANCE"), F.lit(3)) == k) for k in range(3))]
+    for k, part in enumerate(parts):
+        part.coalesce(1).write.parquet(os.path.join(arrivals, f"part={k}"))
+        stream = ingest.extract_stream(spark, arrivals + "/*", ACCOUNT_SNAPSHOTS)
+        ingest.ingest_snapshots_stream(
+            platform, stream, platform.store.root + "/_checkpoints/s", DEFAULT_RUN_AT, DEFAULT_AS_OF
+        )
+    stored = history_output(platform.history("customer_accounts", ACCOUNT_SNAPSHOTS).read(), ACCOUNT_SNAPSHOTS)
+    expected = history_output(snapshot_history(spark, data_dir), ACCOUNT_SNAPSHOTS)
+    assert normalise_rows(tuple(r) for r in stored.collect()) == normalise_rows(tuple(r) for r in expected.collect())
+    assert platform.gold("risk_features").count() > 0
+
+
+def test_clean_transactions_are_completed_after_a_stopped_run(spark, data_dir):
+    feed = spark.read.parquet(f"{data_dir}/transactions.parquet")
+    platform = Platform(LayerStore.fresh(spark, "test-stopped"))
+    # The history has everything, as after a run that stopped before it updated the clean table.
+    platform.ingest("transactions", feed.where("extracted_at < '2024-06-01'"))
+    platform.clean("transactions", DEFAULT_RUN_AT)
+    platform.ingest("transactions", feed)
+    _, fresh, updated = platform.stale_clean_rows("transactions", DEFAULT_RUN_AT)
+    assert fresh.count() > 0
+    platform.clean("transactions", DEFAULT_RUN_AT)
+    assert updated.exceptAll(platform.silver("transactions")).isEmpty()
+    assert updated.count() == platform.silver("transactions").count()
+
+
+def test_missing_source_skips_the_gated_refresh(spark, tmp_path):
+    assert plans.change_gated_refresh(spark, str(tmp_path)).count() == 0
