@@ -18,7 +18,6 @@ that partitioning.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -261,15 +260,3 @@ class VersionedHistory:
 def history_output(history: DataFrame, spec: TableSpec) -> DataFrame:
     """History in output column order: source columns, then the four history columns."""
     return history.select(*spec.content_columns, *METADATA)
-
-
-def order_versions(history: DataFrame, key: str) -> DataFrame:
-    """Add `version_no` (1 for the first version) and the previous version's columns."""
-    return history.withColumn(
-        "version_no",
-        F.row_number().over(Window.partitionBy(key).orderBy(INGESTED_AT)).cast("int"),
-    )
-
-
-def columns_of(spec: TableSpec) -> Sequence[str]:
-    return spec.content_columns

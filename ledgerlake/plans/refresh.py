@@ -15,7 +15,6 @@ from dataclasses import dataclass
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.functions.names import normalise_column_name
@@ -25,7 +24,7 @@ from ledgerlake.operators.history import IngestResult, VersionedHistory
 from ledgerlake.operators.monthly import analytics_monthly
 from ledgerlake.operators.risk import risk_features
 from ledgerlake.sources.layers import LayerStore
-from ledgerlake.specs import ACCOUNT_SNAPSHOTS, CLEAN_SPECS, SOURCES, TableSpec
+from ledgerlake.specs import CLEAN_SPECS, SOURCES, TableSpec
 
 DEFAULT_RUN_AT = datetime(2025, 1, 1, 6, 0, 0)
 DEFAULT_AS_OF = date(2024, 12, 31)
@@ -182,16 +181,3 @@ def _missing_table_check(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame(
         [(name, False, 0, 0, datetime.utcnow().isoformat())], checks.CHECK_COLUMNS
     )
-
-
-def snapshot_platform_spec() -> TableSpec:
-    """History spec of the multi-extract account feed (source-style column names)."""
-    return ACCOUNT_SNAPSHOTS
-
-
-def full_refresh_frame(platform: Platform, sources, run_at, as_of) -> DataFrame:
-    return steps_frame(platform.spark, platform.full_refresh(sources, run_at, as_of))
-
-
-def sum_rows(df: DataFrame) -> int:
-    return int(df.agg(F.count(F.lit(1))).first()[0])
