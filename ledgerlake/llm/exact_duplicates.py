@@ -22,8 +22,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import Scratch, small
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Without this every state partition reserves megabytes of disk ahead of need.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 BATCH_BYTES = 64 << 30
 
 
@@ -63,13 +68,15 @@ def index_arrivals(
         # A batch that is run again replaces its own states.
         batch.write.mode("overwrite").parquet(f"{folder}/index/batch={number}")
 
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {name: spark.conf.get(name, None) for name in STATE_SETTINGS}
+    for name, value in STATE_SETTINGS.items():
+        spark.conf.set(name, value)
     try:
         writer = states.writeStream.outputMode("update").foreachBatch(append).trigger(availableNow=True)
         writer.option("checkpointLocation", f"{folder}/progress").start().awaitTermination()
     finally:
-        spark.conf.set(PROVIDER, before)
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     # A digest's id only falls and its count only grows, so its states merge in any order.
     index = spark.read.schema(states.schema).parquet(f"{folder}/index")
     return index.groupBy("digest").agg(F.min("first").alias("first"), F.max("group_size").alias("group_size"))
