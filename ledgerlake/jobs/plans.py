@@ -13,7 +13,7 @@ from ledgerlake.jobs.common import ACCOUNT_VERSIONS_SQL as _VERSIONS
 from ledgerlake.jobs.common import clean_sources, raw
 from ledgerlake.jobs.serving import GOLD_ANALYTICS_MONTHLY_SQL, risk_features_sql
 from ledgerlake.operators import fingerprint as FP
-from ledgerlake.operators.upsert import merge_extracts
+from ledgerlake.operators.upsert import CurrentStateTable
 from ledgerlake.plans import incremental
 from ledgerlake.plans.gate import ChangeGate
 from ledgerlake.plans.refresh import (
@@ -138,10 +138,10 @@ def risk_features_monthly_backfill(spark: SparkSession, source_dir: str) -> Data
 
 
 def current_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge every account extract, in order, into a stored current-state table."""
-    store = LayerStore.fresh(spark, "upsert")
-    table = merge_extracts(store, raw(spark, source_dir, "account_snapshots"), ACCOUNT_SNAPSHOTS)
-    return table.read_output()
+    """Merge all account extracts into a stored current-state table."""
+    table = CurrentStateTable(LayerStore.fresh(spark, "upsert"), ACCOUNT_SNAPSHOTS)
+    table.merge(raw(spark, source_dir, "account_snapshots"))
+    return table.read()
 
 
 # Reference SQL (DuckDB) for the plan jobs.

@@ -40,37 +40,21 @@ def stream_transaction_ingest(spark: SparkSession, source_dir: str) -> DataFrame
     return platform.silver("transactions")
 
 
-def _run_dedup(spark: SparkSession, source_dir: str, store: LayerStore) -> str:
-    """Run the de-duplication stream into a Parquet sink; returns the sink folder."""
+def _run(spark: SparkSession, source_dir: str, table: windows.DeduplicatedFeed | windows.DailyWindows) -> DataFrame:
+    """Stream the transaction feed into `table`; returns its rows."""
     feed = ingest.extract_stream(spark, stream_path(source_dir, "transactions"), TRANSACTIONS)
-    sink = store.path("streams", "deduplicated")
-    query = (
-        windows.dedup_stream(feed)
-        .writeStream.format("parquet")
-        .option("path", sink)
-        .option("checkpointLocation", store.root + "/_checkpoints/dedup")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return sink
+    ingest.run_batches(feed, table.tables.store.root + "/_checkpoints/feed", table.apply)
+    return table.read()
 
 
 def stream_dedup_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each transaction emitted once from the feed stream within the horizon."""
-    store = LayerStore.fresh(spark, "dedup-stream")
-    return spark.read.schema(TRANSACTIONS.schema).parquet(_run_dedup(spark, source_dir, store))
+    return _run(spark, source_dir, windows.DeduplicatedFeed(LayerStore.fresh(spark, "dedup-stream")))
 
 
 def _daily(spark: SparkSession, source_dir: str) -> DataFrame:
-    store = LayerStore.fresh(spark, "window-stream")
-    sink = _run_dedup(spark, source_dir, store)
-    deduplicated = spark.readStream.schema(TRANSACTIONS.schema).parquet(sink)
-    windows.write_partials_stream(
-        store, windows.counted_rows(deduplicated), store.root + "/_checkpoints/windows"
-    )
-    return windows.daily_windows(store.scan("streams", "daily_partials"))
+    feed = windows.DeduplicatedFeed(LayerStore.fresh(spark, "window-stream"))
+    return _run(spark, source_dir, windows.DailyWindows(feed))
 
 
 def stream_daily_spend_windows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ driver.
 
 from __future__ import annotations
 
+import math
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline
@@ -41,9 +42,13 @@ def flag_risk_features(
     summaries: DataFrame,
     cutoff: date,
 ) -> DataFrame:
-    """Per customer: risk features and flag history known at `cutoff`."""
+    """Per customer: risk features and flag history known at `cutoff`.
+
+    A flag resolved later, or on an unknown date, was open at the cutoff.
+    """
     known_tx = transactions.where(F.col("transaction_date") <= F.lit(cutoff))
-    known_flags = flags.where(F.col("flag_date") <= F.lit(cutoff))
+    resolved = F.col("resolved") & F.coalesce(F.col("resolved_date") <= F.lit(cutoff), F.lit(False))
+    known_flags = flags.where(F.col("flag_date") <= F.lit(cutoff)).withColumn("resolved", resolved)
     base = risk_features(accounts, known_tx, known_flags, summaries, cutoff)
     score = severity_score(F.col("severity"))
     history = known_flags.groupBy("customer_id").agg(
@@ -92,6 +97,8 @@ def flag_risk_classifier(
     )
     for c in CLASSIFIER_FEATURES:
         data = data.withColumn(c, F.col(c).cast("double"))
+    # Scaling, fitting and scoring all read these rows.
+    data = data.checkpoint(eager=True)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=list(CLASSIFIER_FEATURES), outputCol="__raw"),
@@ -119,55 +126,73 @@ def flag_risk_classifier(
     )
 
 
+# Weight of the account type's habits, in transactions, against an account's own.
+PRIOR_TRANSACTIONS = 20
+# A busy account's transactions are spread over so many tasks when they meet its statistics.
+SALTS = 16
+NEEDS_REVIEW_FROM = 3.5
+
+
+def _location_and_spread(sizes: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Median and normal-equivalent spread (from the quartiles) of `size` per group, and its count."""
+    quartiles = sizes.groupBy(*keys).agg(
+        F.percentile_approx("size", [0.25, 0.5, 0.75], 1000).alias("q"), F.count(F.lit(1)).alias(f"{prefix}n")
+    )
+    return quartiles.select(
+        *keys,
+        f"{prefix}n",
+        F.col("q")[1].alias(f"{prefix}median"),
+        ((F.col("q")[2] - F.col("q")[0]) / 1.349).alias(f"{prefix}spread"),
+    )
+
+
 def transaction_anomaly_scores(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Robust z-score of each transaction's size against its own account's history.
+    """How unusual each transaction's size is for its account, apart for money in and money out.
 
-    score = |amount - median| / (1.4826 * MAD), with the median and the median absolute
-    deviation (MAD) of the account's amounts taken from mergeable quantile summaries (so a very
-    busy account is no harder than a quiet one). Accounts with fewer than 5 transactions, or a
-    MAD of 0, fall back to the account type's statistics. Also flags amounts more than three
-    times the account's largest earlier amount of the same sign.
+    The score is the distance of log(1 + |amount|) from the account's median in robust standard
+    deviations. Median and spread are blended with those of the account's type, which count as much as
+    PRIOR_TRANSACTIONS transactions; an account with few transactions thus follows its type.
     """
     amount = F.coalesce(F.nanvl(F.col("amount"), F.lit(0.0)), F.lit(0.0))
     tx = transactions.select("transaction_id", "account_id", "transaction_date", amount.alias("amount"))
-    med = tx.groupBy("account_id").agg(
-        F.percentile_approx("amount", 0.5, 10_000).alias("__med"), F.count(F.lit(1)).alias("__n")
-    )
-    dev = (
-        tx.join(med, "account_id")
-        .groupBy("account_id")
-        .agg(F.percentile_approx(F.abs(F.col("amount") - F.col("__med")), 0.5, 10_000).alias("__mad"))
-    )
-    types = accounts.select("account_id", "account_type")
-    stats = med.join(dev, "account_id").join(types, "account_id", "left").withColumn(
-        "account_type", F.coalesce("account_type", F.lit("unmatched"))
+    tx = tx.withColumn("outgoing", F.col("amount") < 0).withColumn("size", F.log1p(F.abs("amount")))
+    tx = tx.checkpoint(eager=True)
+    own = _location_and_spread(tx, ["account_id", "outgoing"], "own_").join(
+        accounts.select("account_id", "account_type"), "account_id", "left"
     )
-    type_stats = stats.groupBy("account_type").agg(
-        F.percentile_approx("__med", 0.5, 10_000).alias("__tmed"),
-        F.percentile_approx("__mad", 0.5, 10_000).alias("__tmad"),
+    own = own.withColumn("account_type", F.coalesce("account_type", F.lit("unmatched")))
+    # A type's habits are those of its typical account, so a very busy account does not set them.
+    of_type = own.groupBy("account_type", "outgoing").agg(
+        F.percentile_approx("own_median", 0.5, 1000).alias("type_median"),
+        F.percentile_approx(F.when(F.col("own_n") > 3, F.col("own_spread")), 0.5, 1000).alias("type_spread"),
     )
-    usable = (F.col("__n") >= 5) & (F.col("__mad") > 0)
-    stats = stats.join(type_stats, "account_type", "left").select(
+    weight = F.col("own_n") / (F.col("own_n") + PRIOR_TRANSACTIONS)
+
+    def blend(name: str):
+        own_value = F.col(f"own_{name}")
+        return weight * own_value + (1 - weight) * F.coalesce(F.col(f"type_{name}"), own_value)
+
+    habits = own.join(of_type, ["account_type", "outgoing"]).select(
         "account_id",
+        "outgoing",
         "account_type",
-        F.when(usable, F.col("__med")).otherwise(F.col("__tmed")).alias("center"),
-        F.greatest(
-            F.when(usable, F.col("__mad")).otherwise(F.col("__tmad")), F.lit(0.01)
-        ).alias("spread"),
-        F.col("__n").cast("bigint").alias("account_transactions"),
+        F.col("own_n").alias("account_transactions"),
+        blend("median").alias("typical_size"),
+        F.greatest(blend("spread"), F.lit(0.01)).alias("spread"),
+        F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"),
     )
-    scored = tx.join(stats, "account_id", "left")
-    score = F.abs(F.col("amount") - F.col("center")) / (F.lit(1.4826) * F.col("spread"))
-    return scored.select(
+    salted = tx.withColumn("salt", F.pmod(F.hash("transaction_id"), F.lit(SALTS)))
+    score = F.abs(F.col("size") - F.col("typical_size")) / F.col("spread")
+    return salted.join(habits, ["account_id", "outgoing", "salt"]).select(
         "transaction_id",
         "account_id",
         "transaction_date",
         "amount",
         "account_type",
         "account_transactions",
-        F.col("center").alias("typical_amount"),
+        (F.expm1("typical_size") * F.when(F.col("outgoing"), -1).otherwise(1)).alias("typical_amount"),
         score.alias("anomaly_score"),
-        (score > 3.5).alias("needs_review"),
+        (score > NEEDS_REVIEW_FROM).alias("needs_review"),
     )
 
 
@@ -198,13 +223,14 @@ def standardise(df: DataFrame, columns) -> DataFrame:
     return out
 
 
-def customer_clusters(features: DataFrame, k: int = 5, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def customer_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
     """Segment customers by k-means on standardised features, refined to a fixed point.
 
     MLlib's k-means gives the starting centres; Lloyd rounds (assign to the nearest centre,
     move each centre to its members' mean) then run until no centre moves, so every customer
-    sits in a nearest centre and every centre is its members' mean. Centres are k small
-    vectors; assignments and means are distributed.
+    sits in a nearest centre and every centre is its members' mean. A centre without members starts
+    again at the customer farthest from their centre, so there are k segments unless fewer customers
+    differ. Centres are k small vectors; assignments and means are distributed.
     """
     zcols = [f"z_{c}" for c in CLUSTER_FEATURES]
     data = standardise(features, CLUSTER_FEATURES).select("customer_id", *zcols)
@@ -213,24 +239,18 @@ def customer_clusters(features: DataFrame, k: int = 5, seed: int = 7, max_rounds
     assembled = VectorAssembler(inputCols=zcols, outputCol="__v").transform(data)
     model = KMeans(k=k, seed=seed, featuresCol="__v", maxIter=100, tol=0.0).fit(assembled)
     centres = [list(map(float, c)) for c in model.clusterCenters()]
-    for _ in range(max_rounds):
+    while True:
         assigned = _assign(data, zcols, centres)
-        means = (
-            assigned.groupBy("cluster")
-            .agg(*[F.avg(c).alias(c) for c in zcols])
-            .orderBy("cluster")
-            .collect()
-        )
-        new = [list(centres[i]) for i in range(len(centres))]
-        for row in means:
-            new[row["cluster"]] = [float(row[c]) for c in zcols]
-        # Drop centres that lost all members, then stop when nothing moves.
-        present = {row["cluster"] for row in means}
-        new = [new[i] for i in range(len(new)) if i in present]
-        if new == centres:
-            break
-        centres = new
-    return _assign(data, zcols, centres).select("customer_id", "cluster", "distance")
+        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in zcols]).orderBy("cluster").collect()
+        moved = means
+        if len(means) < k:
+            farthest = assigned.where("distance > 0").orderBy(F.desc("distance"), "customer_id")
+            moved = means + farthest.limit(k - len(means)).collect()
+        moved = [[float(row[c]) for c in zcols] for row in moved]
+        # Sums depend on the order of rows in their last digits.
+        if len(moved) == len(centres) and all(math.dist(a, b) < 1e-9 for a, b in zip(moved, centres)):
+            return assigned.select("customer_id", "cluster", "distance")
+        centres = moved
 
 
 def _assign(data: DataFrame, zcols, centres) -> DataFrame:

@@ -1,10 +1,9 @@
-"""Current-state table kept up to date by merging each extract (insert, update, keep).
+"""Current-state table kept up to date by merging extracts (insert, update, keep).
 
-Each extract is reduced to one row per key as the history ingest does, compared by content hash
-with the stored row, and only new or changed keys are merged into the keyed table; keys missing
-from the extract are kept. Rows remember the extract that last inserted or changed them
-(`updated_at`), and a key is never overwritten by an extract no later than that, so re-merging an
-applied extract changes nothing.
+The stored table holds the changes of every merge: one row per key that is new or whose content
+differs from the stored one. A read keeps each key's latest row. So a merge writes only what
+changed and touches no stored file, a merge that failed half-way is completed by running it again,
+and merging an applied extract again adds nothing. Keys missing from an extract are kept.
 """
 
 from __future__ import annotations
@@ -12,68 +11,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.dates import zone_free
-from ledgerlake.functions.hashing import content_hash
 from ledgerlake.functions.names import normalise_column_name
-from ledgerlake.operators.history import _AT, reduce_extract, stamp_extract
-from ledgerlake.sources.keyed import KeyedTable
+from ledgerlake.operators.history import (
+    INGESTED_AT,
+    VersionedHistory,
+    current_versions,
+    new_versions,
+    stamp_extract,
+)
 from ledgerlake.sources.layers import LayerStore
 from ledgerlake.specs import TableSpec
 
-_HASH = "_content_hash"
-
 
 class CurrentStateTable:
-    def __init__(self, store: LayerStore, spec: TableSpec, table: str = "current_accounts",
-                 buckets: int = 16):
-        self.spec = spec
-        self.key = normalise_column_name(spec.key)
-        self.columns = [normalise_column_name(c) for c in spec.content_columns]
-        self.keyed = KeyedTable(store, "current", table, self.key, buckets)
-
-    def merge(self, extract: DataFrame) -> None:
-        """Merge one or more extracts given as rows with the spec's extract column."""
-        reduced = reduce_extract(stamp_extract(extract, self.spec, None), self.spec)
-        renamed = reduced.toDF(*[_AT] + [normalise_column_name(c) for c in reduced.columns[1:]])
-        incoming = renamed.withColumn(_HASH, content_hash(self.columns)).select(
-            *self.columns, F.col(_AT).alias("updated_at"), _HASH
-        )
-        if self.keyed.exists():
-            stored = self.keyed.read().select(
-                self.key, F.col(_HASH).alias("__h"), F.col("updated_at").alias("__u")
-            )
-            incoming = (
-                incoming.join(stored, self.key, "left")
-                .where(
-                    F.col("__h").isNull()
-                    | ((F.col("updated_at") > F.col("__u")) & (F.col("__h") != F.col(_HASH)))
-                )
-                .drop("__h", "__u")
-            )
-        self.keyed.merge(incoming)
-
-    def read_output(self) -> DataFrame:
-        if not self.keyed.exists():
-            spark = self.keyed.store.spark
-            return spark.createDataFrame([], self._schema())
-        return self.keyed.read().select(*self.columns, "updated_at")
-
-    def _schema(self):
-        from pyspark.sql import types as T
-
-        fields = [
-            T.StructField(normalise_column_name(f.name), f.dataType)
-            for f in self.spec.schema.fields
-            if f.name != self.spec.extract_col
-        ]
-        return T.StructType(fields + [T.StructField("updated_at", T.TimestampNTZType())])
-
-
-def merge_extracts(store: LayerStore, feed: DataFrame, spec: TableSpec) -> CurrentStateTable:
-    """Merge the extracts of a feed one by one, oldest first."""
-    table = CurrentStateTable(store, spec)
-    # One row per extract: the list of extract stamps is small.
-    stamps = [r[0] for r in feed.select(spec.extract_col).distinct().orderBy(spec.extract_col).collect()]
-    for stamp in stamps:
-        table.merge(feed.where(F.col(spec.extract_col) == zone_free(stamp)))
-    return table
+    def __init__(self, store: LayerStore, spec: TableSpec, table: str = "current_accounts"):
+        self.store, self.spec, self.table = store, spec, table
+        self.changes = VersionedHistory(store, spec, layer="current", table=table)
+
+    def merge(self, extracts: DataFrame) -> int:
+        """Merge the rows of one or more extracts; returns the number of keys that changed."""
+        stamped = stamp_extract(extracts, self.spec, None)
+        versions = new_versions(stamped, self.spec, self.changes.stored())
+        return self.store.write(current_versions(versions, self.spec.key), "current", self.table)
+
+    def read(self) -> DataFrame:
+        """One row per key; `updated_at` is the extract that last inserted or changed it."""
+        columns = [F.col(c).alias(normalise_column_name(c)) for c in self.spec.content_columns]
+        return self.changes.current().select(*columns, F.col(INGESTED_AT).alias("updated_at"))

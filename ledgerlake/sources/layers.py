@@ -1,7 +1,9 @@
 """Layer tables: Parquet tables grouped into layers (bronze, silver, gold, ...).
 
 A store is a root folder; table `t` of layer `l` lives at `<root>/<l>/<t>`. Layers and tables
-are created on demand. Scanning a table that does not exist gives an empty DataFrame (with the
+are created on demand. A table's folder holds one numbered folder per replacement, and the last one
+whose write succeeded is the table. So a failed replacement leaves the table as it was, and readers
+of the previous rows are not disturbed. Replaced folders stay until someone clears them. Scanning a table that does not exist gives an empty DataFrame (with the
 requested columns when a schema is known) instead of an error.
 """
 
@@ -10,13 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.session import new_run_folder
 
-_WRITE_MODES = {"replace": "overwrite", "append": "append", "fail": "errorifexists"}
+_WRITE_MODES = ("replace", "append", "fail")
 
 
 @dataclass
@@ -32,17 +35,25 @@ class LayerStore:
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
 
-    def exists(self, layer: str, table: str) -> bool:
-        """True once a write of the table has succeeded (even an empty one).
-
-        A finished write leaves a `_SUCCESS` file, or partition folders if it replaced partitions;
-        what a failed first write left behind counts as no table.
-        """
+    def _last_number(self, layer: str, table: str, mark: str = "") -> int:
+        """The greatest number of the table's folders that hold `mark`; 0 if there is none."""
         jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        marks = ("_SUCCESS", "*=*")
-        return any(fs.globStatus(jvm.org.apache.hadoop.fs.Path(folder, mark)) for mark in marks)
+        pattern = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, table)}/[0-9]*{mark}")
+        fs = pattern.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [status.getPath() for status in fs.globStatus(pattern) or []]
+        return max((int((p.getParent() if mark else p).getName()) for p in found), default=0)
+
+    def _current(self, layer: str, table: str) -> str | None:
+        """The folder with the table's rows, or None without a finished write."""
+        number = self._last_number(layer, table, "/_SUCCESS")
+        return f"{self.path(layer, table)}/{number}" if number else None
+
+    def _next(self, layer: str, table: str) -> str:
+        return f"{self.path(layer, table)}/{self._last_number(layer, table) + 1}"
+
+    def exists(self, layer: str, table: str) -> bool:
+        """True once a write of the table has succeeded (even an empty one)."""
+        return self._current(layer, table) is not None
 
     def scan(
         self,
@@ -57,16 +68,29 @@ class LayerStore:
         A missing table yields no rows: with the requested columns typed from `schema` when
         given, else as strings.
         """
-        if self.exists(layer, table):
-            df = self.spark.read.parquet(self.path(layer, table))
-            if where:
-                df = df.where(where)
-        else:
+        df = self._stored(layer, table, schema)
+        if df is None:
             df = self.spark.createDataFrame([], self._empty_schema(columns, schema))
+        elif where:
+            df = df.where(where)
         if columns:
             df = df.select(*columns)
         return df
 
+    def _stored(self, layer: str, table: str, schema: T.StructType | None) -> DataFrame | None:
+        folder = self._current(layer, table)
+        if folder is None:
+            return None
+        if schema is not None:
+            return self.spark.read.schema(schema).parquet(folder)
+        try:
+            return self.spark.read.parquet(folder)
+        except AnalysisException as error:
+            # A partitioned table without rows has no file to read the columns from.
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
     @staticmethod
     def _empty_schema(
         columns: Sequence[str] | None, schema: T.StructType | None
@@ -95,28 +119,34 @@ class LayerStore:
         leaves an existing table untouched but still creates a missing one.
         """
         if mode not in _WRITE_MODES:
-            raise ValueError(f"mode must be one of {sorted(_WRITE_MODES)}, got {mode!r}")
+            raise ValueError(f"mode must be one of {_WRITE_MODES}, got {mode!r}")
+        current = self._current(layer, table)
+        if mode == "fail" and current:
+            raise FileExistsError(f"table {layer}.{table} exists")
         observation = Observation(f"rows_written_{layer}_{table}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = counted.write.mode(_WRITE_MODES[mode])
+        writer = counted.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, table))
+        writer.parquet(current if current and mode == "append" else self._next(layer, table))
         return int(observation.get.get("rows", 0))
 
     def replace_partitions(
         self, df: DataFrame, layer: str, table: str, partition_by: Sequence[str]
     ) -> int:
         """Overwrite only the partitions present in `df`, keeping all others."""
+        current = self._current(layer, table)
+        if current is None:
+            return self.write(df, layer, table, "append", partition_by)
         observation = Observation(f"rows_written_{layer}_{table}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         (
             counted.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
-            .parquet(self.path(layer, table))
+            .parquet(current)
         )
         return int(observation.get.get("rows", 0))
 
     def count(self, layer: str, table: str) -> int:
-        return self.scan(layer, table).count() if self.exists(layer, table) else 0
+        return self.scan(layer, table).count()

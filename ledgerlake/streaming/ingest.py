@@ -47,7 +47,8 @@ def _version(platform: Platform, source: str, spec: TableSpec, batch: DataFrame,
     return True
 
 
-def _run(stream: DataFrame, checkpoint: str, apply):
+def run_batches(stream: DataFrame, checkpoint: str, apply):
+    """Call `apply(batch, batch_id)` for every micro-batch of the files available now."""
     query = (
         stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint)
@@ -70,7 +71,7 @@ def ingest_snapshots_stream(
             platform.build_risk_features(as_of)
             platform.build_analytics_monthly()
 
-    return _run(stream, checkpoint, apply)
+    return run_batches(stream, checkpoint, apply)
 
 
 def ingest_transactions_stream(
@@ -84,4 +85,4 @@ def ingest_transactions_stream(
             if not fresh.isEmpty():
                 platform.store.write(updated, "silver", "transactions", mode="replace")
 
-    return _run(stream, checkpoint, apply)
+    return run_batches(stream, checkpoint, apply)

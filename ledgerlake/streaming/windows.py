@@ -1,126 +1,128 @@
 """Feed de-duplication and windowed spend per account over the transaction stream.
 
-De-duplication is a stateful streaming operator keyed by transaction_id: a row is emitted unless
-the same transaction was seen at most `horizon` earlier (and strictly earlier); among rows of one
-transaction with the same extract time, the greatest row is emitted. The state per key is the
-last extract time seen, and an event-time timeout drops it once the watermark on extracted_at
-passes that time plus the horizon, so the state never outgrows the horizon.
-
-Windowed spend consumes the de-duplicated stream (read back from its sink). A row counts when it
-has a booking date and arrived before the end of that day plus `allowed_lateness`; this rule
-depends only on the row, so the counted set is the same for any batch split. Each micro-batch
-writes its per-(account, day) partial sums into a partition named after the batch id (replayed
-batches overwrite their own partition), and the daily windows are the sums of the partials.
-Seven-day sliding windows and activity sessions are derived from the daily windows.
+A row is emitted unless the same transaction was seen at most `horizon` earlier (and strictly
+earlier); among rows of one transaction with the same extract time, the greatest row is emitted.
+
+The feed arrives in the order of its extract times, but a micro-batch may end within one. So the
+rows of the latest extract time are held back until a later time arrives; results count them as if
+the input had ended. Every batch writes what it emits, holds and saw into partitions of its own
+number, from the partitions before it. A batch that is run again replaces its own rows, so a restart
+emits nothing twice. Reads of earlier sightings are pruned to the horizon.
+
+A row counts towards a daily window when it has a booking date and arrived before the end of that
+day plus `allowed_lateness`; this depends only on the row. Batches store partial sums per account
+and day, and append a day's windows once no row that counts can arrive any more. Seven-day sliding
+windows and activity sessions are derived from the daily windows.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections.abc import Iterator
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
-from ledgerlake.functions.dates import parse_iso_date
+from ledgerlake.functions.dates import parse_iso_date, zone_free
 from ledgerlake.functions.money import as_money
+from ledgerlake.functions.ordering import greatest_row
 from ledgerlake.sources.layers import LayerStore
 from ledgerlake.specs import TRANSACTIONS
 
-# The state function runs in Python workers: ship this module's code with it, so executors do
-# not need the library installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DEFAULT_HORIZON = timedelta(days=60)
 DEFAULT_LATENESS = timedelta(days=5)
 DEFAULT_SESSION_GAP_DAYS = 3
 
+LAYER, BATCH = "streams", "batch_id"
+SIGHTING = ["transaction_id", "extracted_at"]
+PARTIALS = T.StructType(
+    [
+        T.StructField("account_id", T.StringType()),
+        T.StructField("window_start", T.DateType()),
+        T.StructField("tx_count", T.LongType()),
+        T.StructField("spend", T.DecimalType(38, 2)),
+        T.StructField("net", T.DecimalType(38, 2)),
+    ]
+)
+
+
+def first_sightings(rows: DataFrame, seen: DataFrame, horizon: timedelta) -> DataFrame:
+    """The greatest of `rows` per transaction and extract time, unless seen within `horizon` before.
+
+    `seen` holds earlier sightings (transaction_id, extracted_at).
+    """
+    arrived = rows.groupBy(*SIGHTING).agg(greatest_row(TRANSACTIONS.columns).alias("row"))
+    known = seen.select(*SIGHTING, F.lit(None).cast(arrived.schema["row"].dataType).alias("row"))
+    in_time = Window.partitionBy("transaction_id").orderBy("extracted_at", F.col("row").isNotNull())
+    gaps = arrived.unionByName(known).withColumn("before", F.lag("extracted_at").over(in_time))
+    apart = F.col("before").isNull() | (F.col("extracted_at") - F.col("before") > F.lit(horizon))
+    return gaps.where(F.col("row").isNotNull() & apart).select("row.*")
+
+
+class BatchTables:
+    """Tables of one stream, with a partition for every micro-batch."""
+
+    def __init__(self, store: LayerStore):
+        self.store = store
+
+    def put(self, df: DataFrame, table: str, batch_id: int) -> None:
+        self.store.replace_partitions(df.withColumn(BATCH, F.lit(batch_id)), LAYER, table, [BATCH])
+
+    def get(self, table: str, schema: T.StructType) -> DataFrame:
+        return self.store.scan(LAYER, table, schema=T.StructType([*schema.fields, T.StructField(BATCH, T.IntegerType())]))
+
+
+class DeduplicatedFeed:
+    def __init__(self, store: LayerStore, horizon: timedelta = DEFAULT_HORIZON):
+        self.tables, self.horizon = BatchTables(store), horizon
+
+    def _held(self, batch_id: int | None = None) -> DataFrame:
+        """Rows held back after a batch, by default after the last one."""
+        held = self.tables.get("held", TRANSACTIONS.schema)
+        number = F.lit(batch_id) if batch_id is not None else held.agg(F.max(BATCH)).scalar()
+        return held.where(F.col(BATCH) == number).drop(BATCH)
+
+    def decided_before(self, batch_id: int) -> datetime | None:
+        """All rows with an earlier extract time than this were decided by the end of a batch."""
+        return self._held(batch_id).agg(F.max("extracted_at")).first()[0]
+
+    def _seen(self, rows: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """Sightings that may lie within the horizon before any of `rows`."""
+        seen = self.tables.get("seen", T.StructType([TRANSACTIONS.schema[c] for c in SIGHTING]))
+        if before_batch is not None:
+            seen = seen.where(F.col(BATCH) < before_batch)
+        earliest = rows.agg(F.min("extracted_at")).first()[0]
+        return seen if earliest is None else seen.where(F.col("extracted_at") >= zone_free(earliest - self.horizon))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(*TRANSACTIONS.columns).unionByName(self._held(batch_id - 1))
+        latest = rows.agg(F.max("extracted_at")).first()[0]
+        if latest is None:
+            return
+        complete = rows.where(F.col("extracted_at") < zone_free(latest))
+        emitted = first_sightings(complete, self._seen(complete, batch_id), self.horizon)
+        self.tables.put(emitted, "emitted", batch_id)
+        self.tables.put(complete.select(*SIGHTING).distinct(), "seen", batch_id)
+        self.tables.put(rows.where(F.col("extracted_at") == zone_free(latest)), "held", batch_id)
 
-def _order_key(row) -> tuple:
-    """Sort key of a row: columns in table order, nulls lowest, NaN above all numbers."""
-    key = []
-    for v in row:
-        if v is None:
-            key.append((0,))
-        elif isinstance(v, float) and math.isnan(v):
-            key.append((2,))
-        else:
-            key.append((1, v))
-    return tuple(key)
-
-
-def _python_value(v):
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
+    def emitted(self, batch_id: int | None = None) -> DataFrame:
+        """Rows that one batch emitted, or all batches."""
+        rows = self.tables.get("emitted", TRANSACTIONS.schema)
+        return (rows if batch_id is None else rows.where(F.col(BATCH) == batch_id)).drop(BATCH)
 
+    def at_end(self) -> DataFrame:
+        """Rows to emit from those held back, if the input ends here."""
+        held = self._held()
+        return first_sightings(held, self._seen(held), self.horizon)
 
-def _dedup_group(horizon_ns: int, columns: list[str]):
-    def dedup(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(batches), ignore_index=True)
-        # Arrow turns null doubles into NaN; the null marker restores them.
-        rows = rows.astype({"amount": "object"})
-        rows.loc[rows["__amount_null"], "amount"] = None
-        last_seen = state.get[0] if state.exists else None
-        emitted = []
-        previous = last_seen
-        for stamp in sorted(rows["extracted_at"].unique()):
-            t = pd.Timestamp(stamp).value
-            if last_seen is not None and t <= last_seen:
-                continue  # this extract time was decided in an earlier batch
-            if previous is None or t - previous > horizon_ns:
-                same = rows[rows["extracted_at"] == stamp][columns]
-                records = [
-                    tuple(_python_value(v) for v in r)
-                    for r in same.itertuples(index=False, name=None)
-                ]
-                emitted.append(max(records, key=_order_key))
-            previous = t
-        if previous is not None:
-            state.update((int(previous),))
-            event_ms = int(rows["__event_ms"].max())
-            state.setTimeoutTimestamp(event_ms + horizon_ns // 1_000_000)
-        if emitted:
-            yield pd.DataFrame(emitted, columns=columns)
-
-    return dedup
-
-
-def dedup_stream(feed: DataFrame, horizon: timedelta = DEFAULT_HORIZON) -> DataFrame:
-    """The de-duplicated feed: one emitted row per transaction and horizon."""
-    columns = TRANSACTIONS.columns
-    horizon_ns = int(horizon.total_seconds() * 1e9)
-    # Event-time watermarks need a zoned timestamp; the extract stamp is zone-free.
-    event_at = F.col("extracted_at").cast("timestamp")
-    watermarked = (
-        feed.withColumn("__amount_null", F.col("amount").isNull())
-        .withColumn("__event_at", event_at)
-        .withColumn("__event_ms", F.unix_millis(event_at))
-        .withWatermark("__event_at", f"{int(horizon.total_seconds())} seconds")
-    )
-    return watermarked.groupBy("transaction_id").applyInPandasWithState(
-        _dedup_group(horizon_ns, columns),
-        outputStructType=TRANSACTIONS.schema,
-        stateStructType="last_seen long",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.EventTimeTimeout,
-    )
+    def read(self) -> DataFrame:
+        return self.emitted().unionByName(self.at_end())
 
 
 def counted_rows(dedup: DataFrame, allowed_lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Rows that count towards windows: dated, and arrived before day end plus the lateness."""
     booked = parse_iso_date(F.col("transaction_date"))
-    close = F.to_timestamp_ntz(booked) + F.make_dt_interval(F.lit(1 + allowed_lateness.days))
+    close = F.to_timestamp_ntz(booked) + F.lit(timedelta(days=1) + allowed_lateness)
     amount = F.coalesce(F.nanvl(F.col("amount"), F.lit(0.0)), F.lit(0.0))
     return dedup.where(booked.isNotNull() & (F.col("extracted_at") < close)).select(
         "account_id", booked.alias("window_start"), amount.alias("amount")
@@ -129,39 +131,53 @@ def counted_rows(dedup: DataFrame, allowed_lateness: timedelta = DEFAULT_LATENES
 
 def daily_partials(counted: DataFrame) -> DataFrame:
     money = F.coalesce(as_money(F.col("amount")), F.lit(0).cast("decimal(20,2)"))
-    return counted.groupBy("account_id", "window_start").agg(
-        F.count(F.lit(1)).alias("tx_count"),
-        F.sum(F.when(F.col("amount") < 0, -money).otherwise(F.lit(0).cast("decimal(20,2)"))).alias("spend"),
-        F.sum(money).alias("net"),
+    spent = F.when(F.col("amount") < 0, -money).otherwise(F.lit(0).cast("decimal(20,2)"))
+    sums = counted.groupBy("account_id", "window_start").agg(
+        F.count(F.lit(1)).alias("tx_count"), F.sum(spent).alias("spend"), F.sum(money).alias("net")
     )
+    return sums.select(*[F.col(f.name).cast(f.dataType) for f in PARTIALS])
 
 
-def write_partials_stream(
-    store: LayerStore, counted_stream: DataFrame, checkpoint: str, table: str = "daily_partials"
-):
-    """Run the windowing stream: each batch's partial sums go to its own batch-id partition."""
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        part = daily_partials(batch).withColumn("batch_id", F.lit(epoch_id))
-        store.replace_partitions(part, "streams", table, ["batch_id"])
-
-    query = (
-        counted_stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return query
-
-
-def daily_windows(partials: DataFrame) -> DataFrame:
-    """Daily spend windows from the stored partial sums (null account is one account)."""
-    return partials.groupBy("account_id", "window_start").agg(
-        F.sum("tx_count").cast("bigint").alias("tx_count"),
-        F.sum("spend").cast("double").alias("spend"),
-        F.sum("net").cast("double").alias("net"),
+def summed(partials: DataFrame) -> DataFrame:
+    """One row per account and day (null is one account)."""
+    sums = partials.groupBy("account_id", "window_start").agg(
+        *[F.sum(c).alias(c) for c in ("tx_count", "spend", "net")]
     )
+    return sums.select(*[F.col(f.name).cast(f.dataType) for f in PARTIALS])
+
+
+class DailyWindows:
+    """Daily spend per account over a de-duplicated feed."""
+
+    def __init__(self, feed: DeduplicatedFeed, allowed_lateness: timedelta = DEFAULT_LATENESS):
+        self.feed, self.tables, self.lateness = feed, feed.tables, allowed_lateness
+
+    def _closed(self, batch_id: int):
+        """Whether a day could no longer change after a batch."""
+        decided = self.feed.decided_before(batch_id) if batch_id >= 0 else None
+        if decided is None:
+            return F.lit(False)
+        last = (decided - self.lateness - timedelta(days=1)).date()
+        return F.col("window_start") <= F.lit(last)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.feed.apply(batch, batch_id)
+        partials = daily_partials(counted_rows(self.feed.emitted(batch_id), self.lateness))
+        self.tables.put(partials, "daily_partials", batch_id)
+        stored = self.tables.get("daily_partials", PARTIALS).where(F.col(BATCH) <= batch_id)
+        closing = stored.where(self._closed(batch_id) & ~self._closed(batch_id - 1))
+        self.tables.put(summed(closing), "daily_windows", batch_id)
+
+    def read(self) -> DataFrame:
+        """All windows, those still open as if the input had ended."""
+        closed = self.tables.get("daily_windows", PARTIALS)
+        stored = self.tables.get("daily_partials", PARTIALS)
+        last = stored.agg(F.max(BATCH)).first()[0]
+        held = daily_partials(counted_rows(self.feed.at_end(), self.lateness))
+        still_open = stored.where(~self._closed(-1 if last is None else last)).drop(BATCH)
+        return closed.drop(BATCH).unionByName(summed(still_open.unionByName(held))).select(
+            "account_id", "window_start", "tx_count", *[F.col(c).cast("double").alias(c) for c in ("spend", "net")]
+        )
 
 
 def sliding_weekly(daily: DataFrame) -> DataFrame:

@@ -1,13 +1,14 @@
 import math
 import os
+from datetime import date
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import models
-from ledgerlake.jobs.common import clean_sources
-from ledgerlake.operators.models import CLUSTER_FEATURES, standardise
+from ledgerlake.jobs.common import clean_source, clean_sources
+from ledgerlake.operators.models import CLUSTER_FEATURES, flag_risk_features, standardise, transaction_anomaly_scores
 from ledgerlake.operators.risk import risk_features
 from ledgerlake.plans.refresh import DEFAULT_AS_OF
 
@@ -43,10 +44,34 @@ def test_clusters_are_a_fixed_point(spark, data_dir):
     members = {}
     for r in joined:
         members.setdefault(r["cluster"], []).append([r[c] for c in zcols])
-    assert 1 <= len(members) <= 5 and all(members.values())
+    assert len(members) == 5
     centres = {k: [sum(col) / len(v) for col in zip(*v)] for k, v in members.items()}
     for r in joined:
         point = [r[c] for c in zcols]
         dist = {k: math.dist(point, c) for k, c in centres.items()}
         assert dist[r["cluster"]] <= min(dist.values()) + 1e-6
         assert abs(dist[r["cluster"]] - r["distance"]) <= 1e-6
+
+
+def test_anomaly_scores_flag_planted_outliers_and_few_others(spark, medium_dir):
+    transactions, accounts = (clean_source(spark, medium_dir, t) for t in ("transactions", "customer_accounts"))
+    # Made up for the test: a payment far above what any account spends.
+    planted = transactions.limit(1).withColumn("transaction_id", F.lit("planted")).withColumn("amount", F.lit(-9e8))
+    scored = transaction_anomaly_scores(transactions.unionByName(planted), accounts)
+    assert scored.count() == transactions.count() + 1
+    assert scored.where("transaction_id = 'planted'").first()["needs_review"]
+    share = scored.agg(F.avg(F.col("needs_review").cast("int"))).first()[0]
+    assert share < 0.03
+
+
+def test_flag_resolved_after_the_cutoff_counts_as_open(spark, data_dir):
+    accounts, transactions, flags, summaries = clean_sources(spark, data_dir)
+    customer = accounts.first()["customer_id"]
+    # Made up for the test: the same flag, resolved before and after the cutoff, and on no date.
+    dates = [date(2024, 5, 1), date(2024, 8, 1), None]
+    own = spark.createDataFrame(
+        [(str(n), customer, date(2024, 4, 1), "low", True, day) for n, day in enumerate(dates)],
+        "flag_id string, customer_id string, flag_date date, severity string, resolved boolean, resolved_date date",
+    )
+    found = flag_risk_features(accounts, transactions, own, summaries, date(2024, 6, 30))
+    assert found.where(F.col("customer_id") == customer).first()["open_flags"] == 2

@@ -1,6 +1,8 @@
 import os
 import tempfile
+from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs import plans
@@ -8,8 +10,9 @@ from ledgerlake.jobs.common import snapshot_history
 from ledgerlake.operators.history import history_output
 from ledgerlake.plans.refresh import DEFAULT_AS_OF, DEFAULT_RUN_AT, Platform
 from ledgerlake.sources.layers import LayerStore
-from ledgerlake.specs import ACCOUNT_SNAPSHOTS
+from ledgerlake.specs import ACCOUNT_SNAPSHOTS, TRANSACTIONS
 from ledgerlake.streaming import ingest
+from ledgerlake.streaming.windows import PARTIALS, DailyWindows, DeduplicatedFeed
 from tests.compare import normalise_rows
 
 
@@ -75,3 +78,46 @@ def test_clean_transactions_are_completed_after_a_stopped_run(spark, data_dir):
 
 def test_missing_source_skips_the_gated_refresh(spark, tmp_path):
     assert plans.change_gated_refresh(spark, str(tmp_path)).count() == 0
+
+
+def _tx(transaction, amount, day, seen):
+    return (transaction, "A", day, amount, "debit", "food", "posted", "r", datetime.fromisoformat(seen))
+
+
+def test_feed_split_within_an_extract_gives_the_greatest_rows_and_closed_windows(spark):
+    rows = [
+        [_tx("t1", -5.0, "2024-01-01", "2024-01-02"), _tx("t2", -1.0, "2024-01-01", "2024-01-02")],
+        [],
+        # The rest of the first extract, with a greater row of t1.
+        [_tx("t1", -3.0, "2024-01-01", "2024-01-02")],
+        [_tx("t1", -9.0, "2024-01-01", "2024-01-09"), _tx("t3", 4.0, "2024-01-08", "2024-01-09")],
+        # Beyond the horizon t1 is new again, but too late for its window.
+        [_tx("t1", -7.0, "2024-01-01", "2024-03-20")],
+    ]
+    table = DailyWindows(DeduplicatedFeed(LayerStore.fresh(spark, "test-windows")))
+    for number, batch in enumerate(rows):
+        for _ in range(2):  # every batch is run again, as after a restart
+            table.apply(spark.createDataFrame(batch, TRANSACTIONS.schema), number)
+        if number == 3:
+            closed = table.tables.get("daily_windows", PARTIALS).collect()
+            assert [(str(r.window_start), r.tx_count, float(r.spend)) for r in closed] == [("2024-01-01", 2, 4.0)]
+    emitted = {(r.transaction_id, r.amount) for r in table.feed.read().collect()}
+    assert emitted == {("t1", -3.0), ("t2", -1.0), ("t3", 4.0), ("t1", -7.0)}
+    windows = {(str(r.window_start), r.tx_count, r.spend, r.net) for r in table.read().collect()}
+    assert windows == {("2024-01-01", 2, 4.0, -4.0), ("2024-01-08", 1, 0.0, 4.0)}
+
+
+def test_failed_replacement_keeps_the_table(spark):
+    store = LayerStore.fresh(spark, "test-replace")
+    failing = spark.range(5).select(F.raise_error(F.lit("stopped")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        store.write(failing, "gold", "t")
+    assert not store.exists("gold", "t")
+    assert store.write(spark.range(3), "gold", "t") == 3
+    with pytest.raises(Exception, match="stopped"):
+        store.write(failing, "gold", "t", mode="replace")
+    assert store.count("gold", "t") == 3
+    assert store.write(spark.range(4), "gold", "t", mode="replace") == 4
+    assert store.count("gold", "t") == 4
+    store.write(spark.range(0).withColumn("p", F.lit(1)), "gold", "empty", partition_by=["p"])
+    assert store.scan("gold", "empty", columns=["id"], where="p = 1").count() == 0
