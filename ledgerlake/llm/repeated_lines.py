@@ -113,10 +113,10 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     prints = members.select("id").distinct().join(classes.select(F.col("first").alias("id"), "print"), "id")
     prints = scratch.keep(prints, "prints")
     places = small(prints.select("id"))
-    contents = _lines(texts).select(
-        _place(F.col("id"), F.col("line")).alias("id"), word_signs(_words(F.col("content"))).alias("content")
-    )
-    contents = scratch.keep(contents.join(places, "id", "left_semi"), "contents")
+    contents = _lines(texts).select(_place(F.col("id"), F.col("line")).alias("id"), "content")
+    # Only lines in buckets are split into words again.
+    contents = contents.join(places, "id", "left_semi").select("id", word_signs(_words(F.col("content"))).alias("content"))
+    contents = scratch.keep(contents, "contents")
 
     def confirm(pairs: DataFrame) -> DataFrame:
         # Fingerprints rule out most candidates before any text is moved, lengths some more.
