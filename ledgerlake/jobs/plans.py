@@ -23,20 +23,22 @@ from ledgerlake.plans.refresh import (
     Platform,
     steps_frame,
 )
+from ledgerlake.sources.extracts import declared_schema_read, validate_sources
 from ledgerlake.sources.layers import LayerStore
 from ledgerlake.specs import ACCOUNT_SNAPSHOTS, SOURCES
 
 
 def _sources(spark, source_dir):
-    return {name: raw(spark, source_dir, name) for name in SOURCES}
+    """The sources by name; a missing or retyped column in any fails before anything is written."""
+    return validate_sources(spark, source_dir, SOURCES)
 
 
 def _available_sources(spark, source_dir):
-    """The sources by name, None for those without data at their path."""
+    """The sources by name, checked like `_sources`, but None for those without data at their path."""
     found = {}
     for name in SOURCES:
         try:
-            found[name] = raw(spark, source_dir, name)
+            found[name] = declared_schema_read(spark, source_dir, name)
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -114,9 +116,7 @@ def risk_features_change_feed(
     both = incremental.risk_features_at_dates(
         accounts, transactions, flags, summaries, [previous_as_of, as_of]
     )
-    older = both.where(F.col("scoring_date") == previous_as_of.isoformat())
-    newer = both.where(F.col("scoring_date") == as_of.isoformat())
-    return incremental.risk_features_change_feed(older, newer)
+    return incremental.risk_features_change_feed(both, previous_as_of, as_of)
 
 
 BACKFILL_DATES = [

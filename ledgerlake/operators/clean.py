@@ -1,8 +1,8 @@
 """Clean current-state tables (the silver layer).
 
-From the current versions of a history: column names in lower snake case (`_row_hash` becomes
-`row_hash` and so on), one row per key (latest `ingested_at`, then greatest `row_hash`), and the
-cleaning rules:
+From the current versions of a history, which `history.current_versions` reduces to one row per
+key: column names in lower snake case (`_row_hash` becomes `row_hash` and so on), and the cleaning
+rules:
 
 * numeric columns: null or NaN becomes 0 (counts stay whole numbers);
 * date columns: read by the date rule (see `functions.dates`), unreadable values become null;
@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,20 +63,11 @@ def apply_cleaning_rules(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*out)
 
 
-def latest_per_key(df: DataFrame, key: str) -> DataFrame:
-    """One row per key: latest `ingested_at`, then greatest `row_hash`."""
-    order = Window.partitionBy(key).orderBy(F.desc("ingested_at"), F.desc("row_hash"))
-    return df.withColumn("__rank", F.row_number().over(order)).where("__rank = 1").drop("__rank")
-
-
 def clean_table(
     current: DataFrame, spec: TableSpec, processed_at: datetime
 ) -> DataFrame:
-    """Clean the current history rows of one source into its silver table."""
-    renamed = normalise_columns(current)
-    key = normalise_column_name(spec.key)
-    deduped = latest_per_key(renamed, key)
-    cleaned = apply_cleaning_rules(deduped, spec)
+    """Clean the current history rows of one source, one per key, into its silver table."""
+    cleaned = apply_cleaning_rules(normalise_columns(current), spec)
     source_cols = [normalise_column_name(c) for c in spec.content_columns]
     return cleaned.select(
         *source_cols,

@@ -129,11 +129,11 @@ def with_current_flag(history: DataFrame, key: str) -> DataFrame:
 
 
 def current_versions(history: DataFrame, key: str) -> DataFrame:
-    """Each key's latest version (the current rows), without a full sort of the history."""
+    """One row per key: its latest version, by time and then by the greatest hash."""
     cols = [c for c in history.columns if c != key]
     return (
         history.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.col(INGESTED_AT)).alias("__v"))
+        .agg(F.max_by(F.struct(*cols), F.struct(INGESTED_AT, HASH)).alias("__v"))
         .select(key, "__v.*")
         .select(*history.columns)
     )

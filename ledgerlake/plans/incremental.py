@@ -194,24 +194,30 @@ def risk_features_at_dates(
     )
 
 
-def risk_features_change_feed(older: DataFrame, newer: DataFrame) -> DataFrame:
-    """New, changed and removed customers between two risk-feature tables."""
-    compared = [c for c in newer.columns if c not in ("customer_id", "scoring_date")]
-    o = older.select("customer_id", *[F.col(c).alias(f"o_{c}") for c in compared], F.lit(True).alias("__o"))
-    n = newer.select("customer_id", *compared, F.lit(True).alias("__n"))
-    joined = o.join(n, "customer_id", "full_outer")
-    differs = F.lit(False)
-    for c in compared:
-        differs = differs | ~F.col(c).eqNullSafe(F.col(f"o_{c}"))
+def risk_features_change_feed(scored: DataFrame, previous: date, current: date) -> DataFrame:
+    """New, changed and removed customers between two scoring dates of a risk-feature table.
+
+    Each customer's two rows meet in one aggregate, so `scored` is computed only once.
+    """
+    features = F.struct(*[c for c in scored.columns if c not in ("customer_id", "scoring_date")])
+
+    def at(day: date):
+        return F.max(F.when(F.col("scoring_date") == day.isoformat(), features))
+
     kind = (
-        F.when(F.col("__o").isNull(), F.lit("new"))
-        .when(F.col("__n").isNull(), F.lit("removed"))
-        .when(differs, F.lit("changed"))
+        F.when(F.col("old").isNull(), F.lit("new"))
+        .when(F.col("new").isNull(), F.lit("removed"))
+        .when(~F.col("old").eqNullSafe(F.col("new")), F.lit("changed"))
+    )
+    return (
+        scored.groupBy("customer_id")
+        .agg(at(previous).alias("old"), at(current).alias("new"))
+        .select(
+            "customer_id",
+            kind.alias("change_kind"),
+            "new.days_since_last_transaction",
+            "new.transaction_count_90d",
+            "new.total_spend_90d",
+        )
+        .where(F.col("change_kind").isNotNull())
     )
-    return joined.select(
-        "customer_id",
-        kind.alias("change_kind"),
-        "days_since_last_transaction",
-        "transaction_count_90d",
-        "total_spend_90d",
-    ).where(F.col("change_kind").isNotNull())

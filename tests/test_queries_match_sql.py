@@ -4,10 +4,10 @@ raw tables."""
 import duckdb
 import pytest
 
-from ledgerlake.jobs import clean, history, io, plans, reports, serving, streams
+from ledgerlake.jobs import clean, history, io, plans, portfolio, reports, serving, streams
 from tests.compare import assert_same_rows
 
-RAW = ["customer_accounts", "transactions", "risk_flags", "monthly_summaries", "account_snapshots"]
+RAW = ["customer_accounts", "transactions", "risk_flags", "monthly_summaries", "account_snapshots", "account_month_ends"]
 
 CASES = {
     "history_load_metrics": (history.history_load_metrics, history.HISTORY_LOAD_METRICS_SQL),
@@ -55,6 +55,7 @@ CASES = {
     "risk_features_monthly_backfill": (plans.risk_features_monthly_backfill, plans.RISK_FEATURES_MONTHLY_BACKFILL_SQL),
     "risk_features_change_feed": (plans.risk_features_change_feed, plans.RISK_FEATURES_CHANGE_FEED_SQL),
     "current_state_upsert": (plans.current_state_upsert, plans.CURRENT_STATE_UPSERT_SQL),
+    "portfolio_balance_bridge": (portfolio.portfolio_balance_bridge, portfolio.PORTFOLIO_BALANCE_BRIDGE_SQL),
     "stream_daily_spend_windows": (streams.stream_daily_spend_windows, streams.STREAM_DAILY_SPEND_WINDOWS_SQL),
 }
 
