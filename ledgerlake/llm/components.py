@@ -8,13 +8,14 @@ shuffle.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import Scratch
 
+MORE_CENTRES = 8
+
 
 def _with_smallest(links: DataFrame) -> DataFrame:
     """Links (u, v) with `least`, the smallest of u and all its neighbours."""
@@ -60,42 +61,56 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataF
     return members.unionByName(members.select(F.col("component").alias("id"), "component").distinct())
 
 
-def _pairs(members: DataFrame, groups: DataFrame | None, order: Column) -> DataFrame:
-    """Pairs of each bucket's centre, the first by `order`, and its members in other groups."""
-    if groups is None:
-        members = members.withColumn("component", F.col("id"))
-    else:
-        members = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    centre = F.min(F.struct(order.alias("order"), "id", "component")).alias("centre")
+def _pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """Pairs of each bucket's centres with its members in other groups."""
+    centres = centres.select("bucket", F.col("id").alias("centre"), F.col("component").alias("other"))
     return (
-        members.join(members.groupBy("bucket").agg(centre), "bucket")
-        .where(F.col("component") != F.col("centre.component"))
-        .select(F.least("id", "centre.id").alias("a"), F.greatest("id", "centre.id").alias("b"))
+        members.join(centres, "bucket")
+        .where("component <> other")
+        .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
+        .distinct()
     )
 
 
+def _first_centres(members: DataFrame) -> DataFrame:
+    """The smallest id of each bucket, and one drawn by a hash."""
+    drawn = F.min_by("id", F.xxhash64("id", "bucket"))
+    both = members.groupBy("bucket").agg(F.array(F.min("id"), drawn).alias("ids"))
+    return both.select("bucket", F.explode("ids").alias("id")).withColumn("component", F.col("id"))
+
+
+def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members, with their groups, of the buckets whose members lie in different groups."""
+    placed = members.select("bucket", "id").join(groups, "id", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "id"))
+    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return placed.join(mixed.where("low < high").select("bucket"), "bucket", "left_semi")
+
+
 def group_by_stars(
-    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], scratch: Scratch, rounds: int | None = None
+    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], scratch: Scratch
 ) -> DataFrame | None:
     """(id, component) of the ids that `confirm` links, given stored `members` (bucket, id).
 
     Every bucket links its members to two centres only, the smallest id and one drawn by a hash, so
     the number of candidate pairs grows with the members, not with their square. Both centres may be
     unlike two members that are like each other, so buckets whose members still lie in different
-    groups get another centre in the next round. The rounds end with one that finds no new link, or
-    after `rounds`. `confirm` gets pairs (a, b) and returns the true ones.
+    groups get MORE_CENTRES times as many in each further round. The rounds end with one that finds no
+    new link. `confirm` gets pairs (a, b) and returns the true ones.
     """
-    groups, tried, links = None, [], []
-    while rounds is None or len(tried) < rounds:
-        turn = len(tried)
-        pairs = _pairs(members, groups, F.xxhash64("id", "bucket", F.lit(turn)))
-        if not turn:
-            pairs = pairs.unionByName(_pairs(members, groups, F.col("id")))
-        pairs = reduce(lambda left, done: left.join(done, ["a", "b"], "left_anti"), tried, pairs.distinct())
-        tried.append(scratch.keep(pairs, f"pairs-{turn}"))
-        found = scratch.keep(confirm(tried[-1]), f"found-{turn}")
+    groups, turn = None, 0
+    while True:
+        if groups is None:
+            pairs = _pairs(members.withColumn("component", F.col("id")), _first_centres(members))
+            tried = scratch.spark.read.schema(pairs.schema)
+        else:
+            members = scratch.keep(_unsettled(members, groups), f"unsettled-{turn}")
+            rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket"), "id"))
+            centres = members.withColumn("rank", rank).where(F.col("rank") <= MORE_CENTRES**turn)
+            before = tried.parquet(scratch.path("pairs")).select("a", "b")
+            pairs = _pairs(members, centres).join(before, ["a", "b"], "left_anti")
+        found = scratch.keep(confirm(scratch.keep(pairs, f"pairs/turn={turn}")), f"found-{turn}")
         if found.isEmpty():
-            break
-        links.append(found)
-        groups = connected_components(reduce(DataFrame.unionByName, links), scratch, f"groups-{turn}")
-    return groups
+            return groups
+        links = found if groups is None else found.unionByName(groups.toDF("a", "b"))
+        groups, turn = connected_components(links, scratch, f"groups-{turn}"), turn + 1

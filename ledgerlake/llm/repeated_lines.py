@@ -3,8 +3,8 @@
 A line is compared by its words: runs of letters and digits in lower case. Lines with equal words
 are one class. Each class gets a SimHash fingerprint; classes that share two of its four blocks
 meet in a bucket, which finds all fingerprints within two bits and many within five. The members of
-a bucket are compared with two centres each. Pairs within five bits are linked if their edit
-similarity is 0.8 or more: 1 - the fewest words to insert, delete or replace / the words of the
+a bucket are compared with some of them, its centres, in rounds that end when one finds no link.
+Pairs within five bits are linked if their edit similarity is 0.8 or more: 1 - the fewest words to insert, delete or replace / the words of the
 longer line. Of every connected group one occurrence stays: the one in the document with the
 smallest id, first line.
 
@@ -128,7 +128,7 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFra
         sides = sides.where(shorter >= longer * SIMILARITY)
         return sides.where(edit_similarity(F.col("left"), F.col("right")) >= SIMILARITY).select("a", "b")
 
-    groups = group_by_stars(members, confirm, scratch, rounds=1)
+    groups = group_by_stars(members, confirm, scratch)
     repeated = classes.select("key", "key_2", "n", "first", F.col("first").alias("kept"))
     if groups is not None:
         repeated = repeated.drop("kept").join(groups.toDF("first", "kept"), "first", "left")
