@@ -9,12 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.tables import Scratch
 
 MORE_CENTRES = 8
+# Members of a bucket that are compared with each other without narrower buckets.
+WIDE = 64
+
+Possible = Callable[[Column, Column], Column]
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
@@ -61,56 +65,100 @@ def connected_components(links: DataFrame, scratch: Scratch, name: str) -> DataF
     return members.unionByName(members.select(F.col("component").alias("id"), "component").distinct())
 
 
-def _pairs(members: DataFrame, centres: DataFrame) -> DataFrame:
+def _pairs(members: DataFrame, centres: DataFrame, possible: Possible | None) -> DataFrame:
     """Pairs of each bucket's centres with its members in other groups."""
-    centres = centres.select("bucket", F.col("id").alias("centre"), F.col("component").alias("other"))
-    return (
-        members.join(centres, "bucket")
-        .where("component <> other")
-        .select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b"))
-        .distinct()
-    )
+    centres = centres.withColumnsRenamed({"id": "centre", "component": "other", "traits": "other_traits"})
+    pairs = members.join(centres, "bucket").where("component <> other")
+    if possible is not None:
+        pairs = pairs.where(possible(F.col("traits"), F.col("other_traits")))
+    return pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
 
 
 def _first_centres(members: DataFrame) -> DataFrame:
     """The smallest id of each bucket, and one drawn by a hash."""
-    drawn = F.min_by("id", F.xxhash64("id", "bucket"))
-    both = members.groupBy("bucket").agg(F.array(F.min("id"), drawn).alias("ids"))
-    return both.select("bucket", F.explode("ids").alias("id")).withColumn("component", F.col("id"))
+    row = F.struct(*[c for c in members.columns if c != "bucket"])
+    both = members.groupBy("bucket").agg(
+        F.array(F.min_by(row, "id"), F.min_by(row, F.xxhash64("id", "bucket"))).alias("rows")
+    )
+    return both.select("bucket", F.inline("rows"))
 
 
-def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+def _unsettled(members: DataFrame, groups: DataFrame | None) -> DataFrame:
     """Members, with their groups, of the buckets whose members lie in different groups."""
-    placed = members.select("bucket", "id").join(groups, "id", "left")
-    placed = placed.withColumn("component", F.coalesce("component", "id"))
+    placed = members.drop("component")
+    if groups is None:
+        placed = placed.withColumn("component", F.col("id"))
+    else:
+        placed = placed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     return placed.join(mixed.where("low < high").select("bucket"), "bucket", "left_semi")
 
 
+def _narrowed(members: DataFrame, narrow: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
+    """Members with the buckets of more than WIDE replaced by those that `narrow` gives."""
+    wide = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > WIDE).select("bucket")
+    wide = scratch.keep(wide, "wide")
+    if wide.isEmpty():
+        return members
+    own = members.join(wide, "bucket", "left_semi").drop("bucket").distinct()
+    own = scratch.keep(own, "wide-members")
+    keys = narrow(own.select("id")).select("id", "bucket")
+    return members.join(wide, "bucket", "left_anti").unionByName(own.join(keys, "id"))
+
+
+def rarest(features: DataFrame, most: Column) -> DataFrame:
+    """(id, bucket): of each id's rows (id, feature, n) the `most` whose feature has the fewest rows.
+
+    Two ids that each lack fewer than `most` of their features in the other share one of these.
+    """
+    counted = features.join(features.groupBy("feature").agg(F.count(F.lit(1)).alias("rows")), "feature")
+    rank = F.row_number().over(Window.partitionBy("id").orderBy("rows", "feature"))
+    ranked = counted.withColumn("rank", rank).where((F.col("rank") <= most) & (F.col("rows") > 1))
+    return ranked.select("id", F.col("feature").alias("bucket")).distinct()
+
+
 def group_by_stars(
-    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], scratch: Scratch
+    members: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
+    possible: Possible | None = None,
 ) -> DataFrame | None:
     """(id, component) of the ids that `confirm` links, given stored `members` (bucket, id).
 
-    Every bucket links its members to two centres only, the smallest id and one drawn by a hash, so
-    the number of candidate pairs grows with the members, not with their square. Both centres may be
-    unlike two members that are like each other, so buckets whose members still lie in different
-    groups get MORE_CENTRES times as many in each further round. The rounds end with one that finds no
-    new link. `confirm` gets pairs (a, b) and returns the true ones.
+    At first every bucket links its members to two centres only, the smallest id and one drawn by a
+    hash, so large groups of similar items need few pairs. Buckets whose members still lie in different
+    groups get MORE_CENTRES times as many in each further round, until every member was a centre: two
+    members of a bucket end in one group or have been compared.
+
+    Buckets that stay wide hold many unlike items with something in common. Their ids move to the
+    buckets (id, bucket) that `narrow` makes for them, in which every pair to be linked must meet.
+
+    `confirm` gets pairs (a, b) and returns the true ones. `possible` rules out pairs by the column
+    `traits` of their members.
     """
-    groups, turn = None, 0
+    groups, turn, largest = None, 0, None
     while True:
-        if groups is None:
-            pairs = _pairs(members.withColumn("component", F.col("id")), _first_centres(members))
+        if turn == 0:
+            single = members.withColumn("component", F.col("id"))
+            pairs = _pairs(single, _first_centres(single), possible)
             tried = scratch.spark.read.schema(pairs.schema)
         else:
             members = scratch.keep(_unsettled(members, groups), f"unsettled-{turn}")
+            if turn == 2 and narrow is not None:
+                members = scratch.keep(_narrowed(members, narrow, scratch), "narrowed")
+            sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
+            largest = sizes.agg(F.max("n")).first()[0] or 0
+            if largest == 0:
+                return groups
             rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket"), "id"))
-            centres = members.withColumn("rank", rank).where(F.col("rank") <= MORE_CENTRES**turn)
+            centres = members.withColumn("rank", rank).where(F.col("rank") <= MORE_CENTRES**turn).drop("rank")
             before = tried.parquet(scratch.path("pairs")).select("a", "b")
-            pairs = _pairs(members, centres).join(before, ["a", "b"], "left_anti")
+            pairs = _pairs(members, centres, possible).join(before, ["a", "b"], "left_anti")
         found = scratch.keep(confirm(scratch.keep(pairs, f"pairs/turn={turn}")), f"found-{turn}")
-        if found.isEmpty():
+        if not found.isEmpty():
+            links = found if groups is None else found.unionByName(groups.toDF("a", "b"))
+            groups = connected_components(links, scratch, f"groups-{turn}")
+        if largest is not None and largest <= MORE_CENTRES**turn:
             return groups
-        links = found if groups is None else found.unionByName(groups.toDF("a", "b"))
-        groups, turn = connected_components(links, scratch, f"groups-{turn}"), turn + 1
+        turn += 1

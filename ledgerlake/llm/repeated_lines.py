@@ -1,17 +1,17 @@
 """Removal of lines that repeat across a corpus, also with small changes.
 
-A line is compared by its words: runs of letters and digits in lower case. Lines with equal words
-are one class. Each class gets a SimHash fingerprint; classes that share two of its four blocks
-meet in a bucket, which finds all fingerprints within two bits and many within five. The members of
-a bucket are compared with some of them, its centres, in rounds that end when one finds no link.
-Pairs within five bits are linked if their edit similarity is 0.8 or more: 1 - the fewest words to insert, delete or replace / the words of the
-longer line. Of every connected group one occurrence stays: the one in the document with the
-smallest id, first line.
-
-Lines with fewer than five words always stay: short phrases recur without being copies. Lines
-over 400 words are compared piece by piece, which can only overstate their distance. Lines
-of over 32,767 words are dropped only as exact repeats. A null text stays null, an empty
-one empty. Ids must be unique and not null; other columns are ignored.
+A line is compared by its words: runs of letters and digits in lower case. Lines with
+equal words are one class. Of two classes, one line each is linked if their edit similarity is 0.8 or more:
+1 - the fewest words to insert, delete or replace / the words of the longer line. Of every connected
+group one occurrence stays: the one in the document with the smallest id, first line.
+
+Every edit breaks at most two pairs of neighbouring words. So if all lines rank their word pairs in
+one order, here long ones first as they are rare, similar lines share one of their first pairs,
+one more than the edits can break. Lines meet in the buckets of these pairs. Lengths and a bit set of
+the words rule out most candidates before any text is moved; neither rules out a similar line.
+
+Lines with fewer than five words always stay. A null text stays null, an empty one empty. Ids must be unique and not null; other
+columns are ignored.
 """
 
 from __future__ import annotations
@@ -19,15 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.components import group_by_stars
-from ledgerlake.llm.simhash import MOST_WORDS, bit_counts, block_keys, fingerprint
+from ledgerlake.llm.components import group_by_stars, rarest
 from ledgerlake.llm.tables import BROADCAST_ROWS, Scratch, small
 
 LEAST_WORDS = 5
-SIMILARITY = 0.8
-BLOCKS, SHARED = 4, 2
-MOST_BITS_APART = 5
 PIECE = 400
+SIMILARITY = 0.8
+# At this similarity, one edit is allowed for so many words of the longer line.
+WORDS_PER_EDIT = 5
+# Longs in the bit set of a line's words.
+MASKS = 4
 # Places of lines: the document id and the line number in one sortable number.
 PLACE = "decimal(38,0)"
 
@@ -36,21 +37,66 @@ def _place(document: Column, line: Column) -> Column:
     return (document.cast(PLACE) * F.lit(1 << 32).cast("decimal(11,0)") + line).cast(PLACE)
 
 
-def _lines(texts: DataFrame) -> DataFrame:
-    return texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+def words_in(content: Column) -> Column:
+    return F.array_remove(F.split(F.lower(content), r"[^\p{L}\p{N}]+"), "")
 
 
-def _words(content: Column) -> Column:
-    return F.array_remove(F.split(F.lower(content), r"[^\p{L}\p{N}]+"), "")
+def _most_edits(longer: Column) -> Column:
+    return F.floor(longer / WORDS_PER_EDIT).cast("int")
+
+
+def _pairs_needed(words: Column) -> Column:
+    """One more than the word pairs of a line that the edits to any similar line can break."""
+    # With four words left over, a line one word longer allows one more edit, which breaks one pair.
+    return 2 * _most_edits(words) + F.when(words % WORDS_PER_EDIT == WORDS_PER_EDIT - 1, 2).otherwise(1)
+
+
+def _neighbours(words: Column, combine) -> Column:
+    """`combine` of each element and the next."""
+    last = F.size(words) - 1
+    return F.zip_with(F.slice(words, F.lit(1), last), F.slice(words, F.lit(2), last), combine)
+
+
+def _long_pairs(words: Column) -> Column:
+    """Keys of the longest word pairs of a line: the length in the upper half, a hash in the lower."""
+    keys = _neighbours(
+        words, lambda a, b: F.shiftleft(-(F.length(a) + F.length(b)).cast("long"), 32) + F.hash(a, b).cast("long")
+    )
+    return F.array_distinct(F.slice(F.sort_array(keys), F.lit(1), _pairs_needed(F.size(words))))
+
+
+def word_codes(words: Column) -> Column:
+    """A number under 20,000 for each word, by its hash."""
+    return F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(20_000)).cast("int"))
+
+
+def _signs(codes: Column) -> Column:
+    return F.decode(F.unhex(F.array_join(F.transform(codes, lambda code: F.hex(code + 0x4E00)), "")), "UTF-16BE")
 
 
 def word_signs(words: Column) -> Column:
-    """A string with one character per word, so that edits of characters are edits of words.
+    """A string with one ideograph per word, so that edits of characters are edits of words."""
+    return _signs(word_codes(words))
+
+
+def _mask(codes: Column, number: int) -> Column:
+    """Part `number` of the bit set of a line's word codes."""
+
+    def add(mask: Column, code: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.floor(code / MASKS).cast("int") % 64)
+        return F.when(code % MASKS == number, mask.bitwiseOR(bit)).otherwise(mask)
+
+    return F.aggregate(codes, F.lit(0).cast("long"), add)
 
-    The characters are 20,000 ideographs, chosen by a hash of the word.
-    """
-    codes = F.transform(words, lambda word: F.hex(F.pmod(F.xxhash64(word), F.lit(20_000)) + 0x4E00))
-    return F.decode(F.unhex(F.array_join(codes, "")), "UTF-16BE")
+
+def _possible(a: Column, b: Column) -> Column:
+    """Whether neither the lengths nor the words missing on one side need too many edits."""
+    most = _most_edits(F.greatest(a["n"], b["n"]))
+
+    def missing(x: Column, y: Column) -> Column:
+        return sum(F.bit_count(x[f"mask_{k}"].bitwiseAND(F.bitwise_not(y[f"mask_{k}"]))) for k in range(MASKS))
+
+    return (F.abs(a["n"] - b["n"]) <= most) & (missing(a, b) <= most) & (missing(b, a) <= most)
 
 
 def edit_similarity(a: Column, b: Column) -> Column:
@@ -74,67 +120,56 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     """(id, lines): the numbers, from 0, of the lines to drop from each document that loses any."""
     scratch = Scratch(docs.sparkSession, "repeated-lines")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    words = _lines(texts).select("id", "line", _words(F.col("content")).alias("words"))
-    keyed = words.select(
-        "id",
-        "line",
-        F.size("words").alias("n"),
-        F.xxhash64("words").alias("key"),
-        F.xxhash64(F.lit(1), "words").alias("key_2"),
-        "words",
+    contents = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    words = contents.select(_place(F.col("id"), F.col("line")).alias("place"), "content", words_in(F.col("content")).alias("words"))
+    known = F.when(F.size("words") >= LEAST_WORDS, F.col("words"))
+    long_enough = F.size("words") >= LEAST_WORDS
+    keyed = words.select("place", known.alias("known"), F.when(long_enough, F.col("words")).alias("words"))
+    keyed = keyed.select(
+        "place",
+        F.when(F.col("known").isNotNull(), F.xxhash64("known")).alias("key"),
+        F.xxhash64(F.lit(1), "known").alias("key_2"),
+        F.when(F.col("words").isNotNull(), _long_pairs(F.col("words"))).alias("pairs"),
+        F.when(F.col("words").isNotNull(), word_codes(F.col("words"))).alias("codes"),
     )
-    # Short lines yield no rows here. A filter would be pushed down and split all lines twice.
-    counted = F.when(F.col("n").between(LEAST_WORDS, MOST_WORDS), F.col("words")).when(
-        F.col("n") > MOST_WORDS, F.array(F.lit(""))
-    )
-    hashed = keyed.select("id", "line", "n", "key", "key_2", F.explode(counted).alias("word"))
-    prints = hashed.groupBy("id", "line", "n", "key", "key_2").agg(*bit_counts(F.col("word")))
+    masks = [_mask(F.col("codes"), k).alias(f"mask_{k}") for k in range(MASKS)]
+    traits = F.struct(F.size("codes").alias("n"), *masks)
     lines = scratch.keep(
-        prints.select(
-            _place(F.col("id"), F.col("line")).alias("place"),
-            "key",
-            "key_2",
-            F.when(F.col("n") <= MOST_WORDS, fingerprint(F.col("n"))).alias("print"),
-        ),
+        keyed.select("place", "key", "key_2", "pairs", _signs(F.col("codes")).alias("signs"), traits.alias("traits")),
         "lines",
     )
     classes = scratch.keep(
-        lines.groupBy("key", "key_2").agg(
-            F.min("place").alias("first"), F.count(F.lit(1)).alias("n"), F.min("print").alias("print")
-        ),
+        lines.where("key IS NOT NULL")
+        .groupBy("key", "key_2")
+        .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n")),
         "classes",
     )
 
-    buckets = classes.where("print IS NOT NULL").select(
-        F.col("first").alias("id"), F.explode(block_keys(F.col("print"), BLOCKS, SHARED)).alias("bucket")
-    )
+    own = lines.where("pairs IS NOT NULL").withColumnRenamed("place", "id")
+    own = own.join(small(classes.select(F.col("first").alias("id"))), "id", "left_semi")
+    buckets = scratch.keep(own.select("id", "pairs"), "pairs-of-lines").select("id", F.explode("pairs").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = scratch.keep(buckets.join(small(scratch.keep(shared, "shared")), "bucket", "left_semi"), "members")
-    prints = members.select("id").distinct().join(classes.select(F.col("first").alias("id"), "print"), "id")
-    prints = scratch.keep(prints, "prints")
-    places = small(prints.select("id"))
-    contents = _lines(texts).select(_place(F.col("id"), F.col("line")).alias("id"), "content")
-    # Only lines in buckets are split into words again.
-    contents = contents.join(places, "id", "left_semi").select("id", word_signs(_words(F.col("content"))).alias("content"))
-    contents = scratch.keep(contents, "contents")
+    members = buckets.join(small(scratch.keep(shared, "shared")), "bucket", "left_semi")
+    members = scratch.keep(members.join(lines.select(F.col("place").alias("id"), "traits"), "id"), "members")
+    signs = lines.select(F.col("place").alias("id"), "signs")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        # Fingerprints rule out most candidates before any text is moved, lengths some more.
-        close = pairs.join(prints.toDF("a", "left"), "a").join(prints.toDF("b", "right"), "b")
-        apart = F.bit_count(F.col("left").bitwiseXOR(F.col("right")))
-        close = close.where(apart <= MOST_BITS_APART).select("a", "b")
-        sides = close.join(contents.toDF("a", "left"), "a").join(contents.toDF("b", "right"), "b")
-        longer, shorter = (f(F.length("left"), F.length("right")) for f in (F.greatest, F.least))
-        sides = sides.where(shorter >= longer * SIMILARITY)
+        sides = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
         return sides.where(edit_similarity(F.col("left"), F.col("right")) >= SIMILARITY).select("a", "b")
 
-    groups = group_by_stars(members, confirm, scratch)
+    def narrow(ids: DataFrame) -> DataFrame:
+        split = signs.join(ids, "id", "left_semi").select("id", F.split("signs", "").alias("signs"))
+        pairs = _neighbours(F.col("signs"), lambda a, b: F.xxhash64(a, b))
+        features = split.select("id", F.size("signs").alias("n"), F.explode(pairs).alias("feature"))
+        return rarest(scratch.keep(features, "features"), _pairs_needed(F.col("n")))
+
+    groups = group_by_stars(members, confirm, scratch, narrow, _possible)
     repeated = classes.select("key", "key_2", "n", "first", F.col("first").alias("kept"))
     if groups is not None:
         repeated = repeated.drop("kept").join(groups.toDF("first", "kept"), "first", "left")
         repeated = repeated.withColumn("kept", F.coalesce("kept", "first"))
     repeated = scratch.keep(repeated.where("n > 1 OR kept <> first").select("key", "key_2", "kept"), "repeated")
-    dropped = lines.join(small(repeated), ["key", "key_2"]).where("place <> kept")
+    dropped = lines.select("place", "key", "key_2").join(small(repeated), ["key", "key_2"]).where("place <> kept")
     document = F.floor(F.col("place") / F.lit(1 << 32).cast("decimal(11,0)"))
     line = F.pmod(F.col("place"), F.lit(1 << 32).cast("decimal(11,0)")).cast("int")
     return scratch.keep(

@@ -124,6 +124,39 @@ def test_edit_similarity_counts_words(spark):
     assert value == pytest.approx(0.9)
 
 
+def word_edits(a: list[str], b: list[str]) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_lines_with_changed_words_match_brute_force(spark):
+    rng = random.Random(21)
+    lines = []
+    for k in range(60):
+        base = prose(1000 + k, rng.choice([5, 6, 9, 10, 14, 24, 49]))
+        lines.append(base)
+        for edits in (1, len(base) // 5, len(base) // 5 + 1):
+            changed = list(base)
+            for at in rng.sample(range(len(base)), edits):
+                changed[at] = rng.choice([["new"], [], [changed[at][0], "more"]])
+            lines.append([word for part in changed for word in ([part] if isinstance(part, str) else part)])
+    kept = list(range(len(lines)))
+    for a, b in combinations(range(len(lines)), 2):
+        longer = max(len(lines[a]), len(lines[b]))
+        near = min(len(lines[a]), len(lines[b])) >= 5 and abs(len(lines[a]) - len(lines[b])) * 5 <= longer
+        if lines[a] == lines[b] or near and word_edits(lines[a], lines[b]) * 5 <= longer:
+            kept = [kept[a] if c == kept[b] else c for c in kept] if kept[a] < kept[b] else [
+                kept[b] if c == kept[a] else c for c in kept
+            ]
+    docs = frame(spark, {k: " ".join(line) for k, line in enumerate(lines)})
+    found = repeated_lines.repeated_lines(docs, "doc_id", "text").collect()
+    assert {r["id"] for r in found} == {k for k, c in enumerate(kept) if c != k}
+
+
 def test_benchmark_items_are_found_and_clean_documents_left_alone(spark):
     item = prose(11, 40)
     texts = {
