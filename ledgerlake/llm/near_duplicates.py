@@ -4,7 +4,8 @@ A document's set holds its distinct five-word shingles. One hash per shingle fil
 signature: the range of the hash is cut into bins and each keeps its smallest hash; an empty bin
 copies the first filled one of its own random order (optimal densification). Bands of bins form
 bucket keys. Star-shaped candidate links join each bucket's members to a centre, in rounds, and are
-confirmed on the full sets.
+confirmed on the full sets. Documents of wide buckets that stay unlike, such as letters from one
+template, meet again by their rarest shingles, so that no pair of a bucket is left out.
 
 Documents with equal sets (copies, also with other case or spacing) are one vertex throughout.
 Documents without words have an empty set and are linked with nothing; a null text is empty.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.components import group_by_stars
+from ledgerlake.llm.components import group_by_stars, rarest
 from ledgerlake.llm.hashing import Words, mix, text_slices, words_of
 from ledgerlake.llm.tables import Scratch, small
 
@@ -106,6 +107,20 @@ def _confirm(percent: int):
     return confirm
 
 
+def _shingle_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows, texts in text_slices(batch, "text"):
+            for document, shingles in zip(rows.column("id").to_pylist(), shingle_sets(words_of(texts, lower=True))):
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(np.full(len(shingles), document, np.int64)),
+                        pa.array(shingles.view(np.int64)),
+                        pa.array(np.full(len(shingles), len(shingles), np.int64)),
+                    ],
+                    names=["id", "feature", "n"],
+                )
+
+
 def near_duplicates(docs: DataFrame, id_column: str, text_column: str, percent: int = 85) -> DataFrame:
     """(id, n_shingles, component): component is the smallest id reachable over links.
 
@@ -130,7 +145,13 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str, percent:
         sides = pairs.join(member_texts.toDF("a", "text_a"), "a").join(member_texts.toDF("b", "text_b"), "b")
         return sides.mapInArrow(_confirm(percent), "a long, b long")
 
-    groups = group_by_stars(members, confirm, scratch)
+    def narrow(ids: DataFrame) -> DataFrame:
+        # Of n shingles, at least `percent` are in any document that is linked.
+        own = member_texts.join(ids, "id", "left_semi")
+        shingles = scratch.keep(own.mapInArrow(_shingle_rows, "id long, feature long, n long"), "shingles")
+        return rarest(shingles, F.floor(F.col("n") * (100 - percent) / 100) + 1)
+
+    groups = group_by_stars(members, confirm, scratch, narrow)
     of_class = classes.withColumn("component", F.col("first"))
     if groups is not None:
         of_class = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").withColumn(

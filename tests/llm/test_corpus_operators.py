@@ -157,6 +157,15 @@ def test_lines_with_changed_words_match_brute_force(spark):
     assert {r["id"] for r in found} == {k for k, c in enumerate(kept) if c != k}
 
 
+def test_two_copies_among_many_letters_from_one_template(spark):
+    template = prose(25, 80)
+    letters = {k: template + prose(2000 + k, 16) for k in range(150)}
+    letters[120] = letters[70][:-1] + ["changed"]
+    docs = frame(spark, {k: " ".join(words) for k, words in letters.items()})
+    found = near_duplicates.near_duplicates(docs, "doc_id", "text", percent=85).collect()
+    assert {r["id"]: r["component"] for r in found if r["id"] != r["component"]} == {120: 70}
+
+
 def test_benchmark_items_are_found_and_clean_documents_left_alone(spark):
     item = prose(11, 40)
     texts = {
