@@ -23,7 +23,6 @@ from ledgerlake.llm.components import group_by_stars, rarest
 from ledgerlake.llm.tables import BROADCAST_ROWS, Scratch, small
 
 LEAST_WORDS = 5
-PIECE = 400
 SIMILARITY = 0.8
 # At this similarity, one edit is allowed for so many words of the longer line.
 WORDS_PER_EDIT = 5
@@ -100,20 +99,16 @@ def _possible(a: Column, b: Column) -> Column:
 
 
 def edit_similarity(a: Column, b: Column) -> Column:
-    """Edit similarity of two strings, with the distance summed over pieces of PIECE characters.
-
-    A piece that differs in more than a fifth counts as wholly different.
-    """
+    """Edit similarity of two strings of word signs; 0 if it is below SIMILARITY."""
     longer = F.greatest(F.length(a), F.length(b))
-    most = F.lit(round(PIECE * (1 - SIMILARITY)))
-
-    def distance(total: Column, piece: Column) -> Column:
-        sides = [F.substring(text, piece * PIECE + 1, F.lit(PIECE)) for text in (a, b)]
-        edits = F.call_function("levenshtein", *sides, most)
-        return total + F.when(edits < 0, PIECE).otherwise(edits)
-
-    pieces = F.sequence(F.lit(0), F.floor(longer / PIECE).cast("int"))
-    return 1 - F.aggregate(pieces, F.lit(0), distance) / F.greatest(longer, F.lit(1))
+    most = _most_edits(longer)
+    # Counting takes as long as the words times the edits allowed: most copies need few, and lines
+    # that lack too many of each other's words need no count.
+    few = F.call_function("levenshtein", a, b, F.floor(most / 16).cast("int"))
+    missing = F.greatest(*[F.size(F.array_except(F.split(x, ""), F.split(y, ""))) for x, y in ((a, b), (b, a))])
+    all_ = F.when(missing <= most, F.call_function("levenshtein", a, b, most)).otherwise(-1)
+    edits = F.when(few >= 0, few).otherwise(all_)
+    return F.when(edits >= 0, 1 - edits / F.greatest(longer, F.lit(1))).otherwise(0.0)
 
 
 def repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

@@ -166,6 +166,14 @@ def test_two_copies_among_many_letters_from_one_template(spark):
     assert {r["id"]: r["component"] for r in found if r["id"] != r["component"]} == {120: 70}
 
 
+def test_long_lines_with_shifted_words_are_repeats(spark):
+    for words in (2_000, 33_000):
+        line = prose(22, words)
+        texts = {1: " ".join(line), 2: " ".join(prose(23, 41) + line), 3: " ".join(prose(24, words))}
+        found = repeated_lines.repeated_lines(frame(spark, texts), "doc_id", "text").collect()
+        assert [(r["id"], r["lines"]) for r in found] == [(2, [0])]
+
+
 def test_benchmark_items_are_found_and_clean_documents_left_alone(spark):
     item = prose(11, 40)
     texts = {
