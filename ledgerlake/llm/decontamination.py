@@ -2,7 +2,8 @@
 
 A document contains an item if a window of as many words as the item has is at least 0.8 similar to
 it. Similarity is over five-word shingles weighted by how often they occur: the common weight
-divided by the weight of either side. Words are runs of letters and digits in lower case.
+divided by the weight of either side. Words are runs of letters and digits in lower case, or single
+letters in scripts without spaces.
 
 1. Windows are placed by anchors, words of an item that few items share, long ones first. At
    similarity 0.8 a window lacks at most one in nine of the item's shingles, and no more of its
@@ -25,6 +26,7 @@ from pyspark.sql.window import Window
 
 from ledgerlake.llm.simhash import bit_counts, block_keys, fingerprint
 from ledgerlake.llm.tables import Scratch, small
+from ledgerlake.llm.words import words_in
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -33,10 +35,6 @@ RADIUS = 14
 SUPPORT = 2
 
 
-def words_in(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-
-
 def _most_lost(length: Column) -> Column:
     """Shingles that an item of `length` words can lack in a window that is similar enough."""
     return F.floor((length - SHINGLE_WORDS + 1) * (1 - SIMILARITY) / (1 + SIMILARITY)).cast("int")

@@ -1,7 +1,8 @@
 """Removal of lines that repeat across a corpus, also with small changes.
 
-A line is compared by its words: runs of letters and digits in lower case. Lines with
-equal words are one class. Of two classes, one line each is linked if their edit similarity is 0.8 or more:
+A line is compared by its words: runs of letters and digits in lower case, or single letters in
+scripts without spaces. Lines with equal words are one class; lines without any word are equal if
+their signs are. Of two classes, one line each is linked if their edit similarity is 0.8 or more:
 1 - the fewest words to insert, delete or replace / the words of the longer line. Of every connected
 group one occurrence stays: the one in the document with the smallest id, first line.
 
@@ -10,7 +11,8 @@ one order, here long ones first as they are rare, similar lines share one of the
 one more than the edits can break. Lines meet in the buckets of these pairs. Lengths and a bit set of
 the words rule out most candidates before any text is moved; neither rules out a similar line.
 
-Lines with fewer than five words always stay. A null text stays null, an empty one empty. Ids must be unique and not null; other
+Lines with fewer than five words are dropped only as exact repeats, as one word is too much of them.
+Blank lines stay. A null text stays null, an empty one empty. Ids must be unique and not null; other
 columns are ignored.
 """
 
@@ -21,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import group_by_stars, rarest
 from ledgerlake.llm.tables import BROADCAST_ROWS, Scratch, small
+from ledgerlake.llm.words import words_in
 
 LEAST_WORDS = 5
 SIMILARITY = 0.8
@@ -36,10 +39,6 @@ def _place(document: Column, line: Column) -> Column:
     return (document.cast(PLACE) * F.lit(1 << 32).cast("decimal(11,0)") + line).cast(PLACE)
 
 
-def words_in(content: Column) -> Column:
-    return F.array_remove(F.split(F.lower(content), r"[^\p{L}\p{N}]+"), "")
-
-
 def _most_edits(longer: Column) -> Column:
     return F.floor(longer / WORDS_PER_EDIT).cast("int")
 
@@ -117,7 +116,9 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFra
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     contents = texts.select("id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     words = contents.select(_place(F.col("id"), F.col("line")).alias("place"), "content", words_in(F.col("content")).alias("words"))
-    known = F.when(F.size("words") >= LEAST_WORDS, F.col("words"))
+    # A line without words is known by its signs, a blank one by nothing.
+    signs = F.when(F.col("content").rlike(r"\S"), F.array(F.regexp_replace("content", r"\s+", " ")))
+    known = F.when(F.size("words") > 0, F.col("words")).otherwise(signs)
     long_enough = F.size("words") >= LEAST_WORDS
     keyed = words.select("place", known.alias("known"), F.when(long_enough, F.col("words")).alias("words"))
     keyed = keyed.select(

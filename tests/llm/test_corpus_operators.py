@@ -113,7 +113,7 @@ def test_repeated_lines(spark):
     assert found.columns == ["doc_id", "text", "id", "component", "words", "lines_dropped"]
     got = {r["doc_id"]: (r["text"], r["lines_dropped"]) for r in found.collect()}
     assert got == {
-        1: (texts[1], 0), 2: (f"short one\n{other}", 1), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("\n\n", 0)
+        1: (texts[1], 0), 2: (other, 2), 3: ("", 1), 4: (None, 0), 5: ("", 0), 6: ("\n\n", 0)
     }
 
 
@@ -157,6 +157,24 @@ def test_lines_with_changed_words_match_brute_force(spark):
     assert {r["id"] for r in found} == {k for k, c in enumerate(kept) if c != k}
 
 
+def test_long_lines_with_shifted_words_are_repeats(spark):
+    for words in (2_000, 33_000):
+        line = prose(22, words)
+        texts = {1: " ".join(line), 2: " ".join(prose(23, 41) + line), 3: " ".join(prose(24, words))}
+        found = repeated_lines.repeated_lines(frame(spark, texts), "doc_id", "text").collect()
+        assert [(r["id"], r["lines"]) for r in found] == [(2, [0])]
+
+
+def test_scripts_without_spaces_and_lines_without_words(spark):
+    clause = "今天的天气非常好我们一起去公园散步吧"
+    texts = {1: f"{clause}\n---\n ", 2: f"{clause[:-1]}呢\n---\n ", 3: "***", 4: "我们明天再去学校学习新的汉字"}
+    found = repeated_lines.repeated_lines(frame(spark, texts), "doc_id", "text").collect()
+    assert [(r["id"], sorted(r["lines"])) for r in found] == [(2, [0, 1])]
+    items = spark.createDataFrame([(1, clause)], "item_id long, text string")
+    leaks = decontamination.contained_items(frame(spark, texts), "doc_id", "text", items, "item_id", "text")
+    assert {r["id"] for r in leaks.collect()} == {1, 2}
+
+
 def test_two_copies_among_many_letters_from_one_template(spark):
     template = prose(25, 80)
     letters = {k: template + prose(2000 + k, 16) for k in range(150)}
@@ -166,14 +184,6 @@ def test_two_copies_among_many_letters_from_one_template(spark):
     assert {r["id"]: r["component"] for r in found if r["id"] != r["component"]} == {120: 70}
 
 
-def test_long_lines_with_shifted_words_are_repeats(spark):
-    for words in (2_000, 33_000):
-        line = prose(22, words)
-        texts = {1: " ".join(line), 2: " ".join(prose(23, 41) + line), 3: " ".join(prose(24, words))}
-        found = repeated_lines.repeated_lines(frame(spark, texts), "doc_id", "text").collect()
-        assert [(r["id"], r["lines"]) for r in found] == [(2, [0])]
-
-
 def test_benchmark_items_are_found_and_clean_documents_left_alone(spark):
     item = prose(11, 40)
     texts = {
