@@ -13,6 +13,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlake.llm import (
     chat,
     decontamination,
@@ -267,6 +268,23 @@ def test_language_on_held_out_texts(spark):
     assert (language.codewords(20) @ language.codewords(20).T < 30).sum() == 380
 
 
+def test_language_stage_keeps_clean_documents(spark):
+    sounds = {"aa": ["ba", "lo", "mi"], "bb": ["str", "ech", "ung"]}
+    rng = random.Random(4)
+    rows = [
+        (k, " ".join("".join(rng.choices(sounds[tag], k=3)) for _ in range(40)), tag)
+        for k, tag in enumerate(list(sounds) * 100)
+    ]
+    # One text with the wrong label, one without a label, and two without letters.
+    odd = [(900, rows[0][1], "bb"), (901, rows[1][1], None), (902, "12 !", "aa"), (903, None, "aa")]
+    docs = spark.createDataFrame([*rows, *odd], "doc_id long, text string, lang string")
+    clean = set(range(200)) | {901}
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == clean
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert {r["doc_id"] for r in kept.collect()} == clean | {900}
+
+
 def test_quality_on_held_out_texts(spark):
     texts = {k: " ".join(w + ("%%" if k % 3 == 0 else "") for w in prose(100 + k, 40)) for k in range(300)}
     docs = frame(spark, texts | {900: None, 901: ""})
