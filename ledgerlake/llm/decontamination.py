@@ -9,9 +9,7 @@ letters in scripts without spaces.
    similarity 0.8 a window lacks at most one in nine of the item's shingles, and no more of its
    words. So of two more anchors than that, two at least are in the window, each within as many
    words of its place.
-2. SimHash fingerprints of windows and items of the same length meet in a multi-index: blocks of
-   their bits, of which any two fingerprints within RADIUS bits share at least one.
-3. The exact similarity decides.
+2. The exact similarity of every window so placed decides.
 
 Items with fewer than five words are not searched for; they would match ordinary phrases. Null and
 empty texts and items match nothing. A document shorter than an item is one window. Repeated items
@@ -24,13 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ledgerlake.llm.simhash import bit_counts, block_keys, fingerprint
 from ledgerlake.llm.tables import Scratch, small
 from ledgerlake.llm.words import words_in
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-RADIUS = 14
 # Anchors that every window must have.
 SUPPORT = 2
 
@@ -49,14 +45,6 @@ def _anchors(items: DataFrame) -> DataFrame:
     return ranked.where(F.col("rank") <= F.col("slack") + SUPPORT).drop("rank", "items")
 
 
-def _prints(windows: DataFrame, keys: list[str]) -> DataFrame:
-    """Fingerprints of word lists, with one row per block key."""
-    counted = windows.select(*keys, F.size("words").alias("n"), F.explode("words").alias("word"))
-    counted = counted.groupBy(*keys, "n").agg(*bit_counts(F.col("word")))
-    prints = counted.select(*keys, fingerprint(F.col("n")).alias("print"))
-    return prints.withColumn("block", F.explode(block_keys(F.col("print"), RADIUS + 1, 1)))
-
-
 def _shingles(windows: DataFrame, keys: list[str]) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - SHINGLE_WORDS + 1, F.lit(1)))
     shingles = F.transform(starts, lambda start: F.array_join(F.slice("words", start, SHINGLE_WORDS), " "))
@@ -81,13 +69,13 @@ def contained_items(
     starts = found.select("id", "item", "length", last.alias("last"), F.explode(shifts).alias("start"))
     starts = starts.groupBy("id", "item", "length", "last", "start").agg(F.count(F.lit(1)).alias("anchors"))
     starts = starts.where(F.col("anchors") >= SUPPORT).select(
-        "id", "length", F.greatest(F.least("start", "last"), F.lit(0)).alias("start")
+        "id", "length", F.greatest(F.least("start", "last"), F.lit(0)).alias("start"), "item"
     ).distinct()
-    starts = scratch.keep(starts, "starts")
-    ids = small(scratch.keep(starts.select("id").distinct(), "ids"))
+    pairs = scratch.keep(starts, "pairs")
+    ids = small(scratch.keep(pairs.select("id").distinct(), "ids"))
     place = ["id", "length", "start"]
     # One row per document until its windows are cut out, so that texts are not multiplied.
-    own = starts.groupBy("id").agg(F.collect_list(F.struct("length", "start")).alias("starts"))
+    own = pairs.groupBy("id").agg(F.collect_set(F.struct("length", "start")).alias("starts"))
     cut = F.transform(
         "starts",
         lambda s: F.struct(s["length"], s["start"], F.slice("words", s["start"] + 1, s["length"]).alias("words")),
@@ -95,12 +83,6 @@ def contained_items(
     windows = texts.join(ids, "id", "left_semi").join(own, "id").select("id", F.inline(cut))
     windows = scratch.keep(windows.toDF(*place, "words"), "windows")
 
-    item_prints = _prints(items.withColumn("length", F.size("words")), ["item", "length"])
-    item_prints = small(scratch.keep(item_prints.withColumnRenamed("print", "item_print"), "item-prints"))
-    apart = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print")))
-    pairs = _prints(windows, place).join(item_prints, ["length", "block"]).where(apart <= RADIUS)
-    pairs = scratch.keep(pairs.select(*place, "item").distinct(), "pairs")
-
     pair = [*place, "item"]
     left = _shingles(pairs.join(windows, place), pair)
     right = _shingles(items, ["item"]).withColumnRenamed("weight", "item_weight")

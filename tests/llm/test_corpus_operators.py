@@ -202,6 +202,15 @@ def test_benchmark_items_are_found_and_clean_documents_left_alone(spark):
     assert next((r["start"], r["similarity"]) for r in found if r["id"] == 1) == (50, 1.0)
 
 
+def test_benchmark_items_with_another_end_are_found(spark):
+    item = prose(26, 40)
+    # Without its last four words, 32 of 36 shingles are left on either side: a similarity of 0.8.
+    texts = {k: " ".join(prose(3000 + k, 5) + item[:-4] + prose(4000 + k, 9)) for k in range(400)}
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.contained_items(frame(spark, texts), "doc_id", "text", items, "item_id", "text")
+    assert {r["id"] for r in found.collect()} == set(texts)
+
+
 def test_shards_follow_weights_and_growth_takes_rows_only_into_the_new_shard(spark):
     keys = spark.range(20_000).withColumnRenamed("id", "doc_id")
     tree = {"a": {"r": {0: 1.0, 1: 3.0}}, "b": {"r": {2: 4.0}, "s": {3: 0.0}}}
