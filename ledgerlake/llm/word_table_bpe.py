@@ -82,6 +82,22 @@ def _encode(vocabulary: str):
     return encode
 
 
+def _round_trip(vocabulary: str):
+    def round_trip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizer = WordTableTokenizer(vocabulary)
+        for batch in batches:
+            for rows, texts in text_slices(batch, "text", TABLE_BYTES):
+                ids, offsets = tokenizer.encode(texts)
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids.astype(np.int32)))
+                decoded = tokenizer.decode(ids, offsets).cast(pa.large_binary())
+                digests = pa.array([hashlib.sha256(text.as_buffer()).hexdigest() for text in decoded], pa.string())
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("id"), lists, digests], names=["id", "ids", "decoded_sha256"]
+                )
+
+    return round_trip
+
+
 def _decode(vocabulary: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = WordTableTokenizer(vocabulary)
@@ -102,6 +118,12 @@ def encode_texts(docs: DataFrame, id_column: str, text_column: str, vocabulary:
     return texts.mapInArrow(_encode(vocabulary), "id long, ids array<int>")
 
 
+def encode_and_decode(docs: DataFrame, id_column: str, text_column: str, vocabulary: str) -> DataFrame:
+    """(id, ids, decoded_sha256): the token ids of each text and the SHA-256 of the text they decode to."""
+    texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
+    return texts.mapInArrow(_round_trip(vocabulary), "id long, ids array<int>, decoded_sha256 string")
+
+
 def decode_texts(encoded: DataFrame, vocabulary: str) -> DataFrame:
     """(id, text) of rows (id, ids), special tokens included."""
     return encoded.select("id", "ids").mapInArrow(_decode(vocabulary), "id long, text string")

@@ -262,6 +262,15 @@ def test_bpe_equals_the_tokenizer_on_whole_texts(spark, corpus):
         assert decoded[row["id"]] == tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_token_stage_decodes_its_ids(spark, corpus):
+    docs = frame(spark, corpus)
+    vocabulary = word_table_bpe.read_vocabulary()
+    encoded = word_table_bpe.encode_texts(docs, "doc_id", "text", vocabulary)
+    decoded = {r["id"]: r["text"] for r in word_table_bpe.decode_texts(encoded, vocabulary).collect()}
+    got = {r["doc_id"]: r["decoded_sha256"] for r in corpus_pipeline.encode(spark, docs, "").collect()}
+    assert got == {doc: hashlib.sha256(text.encode()).hexdigest() for doc, text in decoded.items()}
+
+
 def test_language_on_held_out_texts(spark):
     sounds = {"aa": ["ba", "lo", "mi"], "bb": ["str", "ech", "ung"], "cc": ["eau", "oix", "que"]}
     rng = random.Random(3)
