@@ -26,9 +26,9 @@ from ledgerlake.llm.hashing import LOWER, text_slices
 
 UNDETERMINED = "und"
 BUCKETS = 4096
-# Labelled texts taken per language for fitting, on average.
+# Labelled texts taken per language for fitting, on average; fewer if all languages exceed FIT_ROWS.
 FIT_ROWS_PER_LANGUAGE = 500
-MAX_LANGUAGES = 256
+FIT_ROWS = 128_000
 # A text is ambiguous below this probability of the winning codeword.
 SURE = 0.6
 # Letters are kept in lower case; ASCII digits, signs and white space all become a space.
@@ -110,19 +110,18 @@ def _featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(docs: DataFrame, id_column: str, text_column: str, label_column: str) -> LanguageModel:
     """Fit on about FIT_ROWS_PER_LANGUAGE labelled rows per language, chosen by a hash of the id.
 
-    The most frequent MAX_LANGUAGES labels are learned.
+    Every label that occurs is learned.
     """
     labelled = docs.select(
         F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(label_column).alias("label")
     ).where("text IS NOT NULL AND label IS NOT NULL")
-    counts = labelled.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LANGUAGES).collect()
+    counts = labelled.groupBy("label").count().collect()
     languages = sorted(row["label"] for row in counts)
     code = codewords(len(languages))
     if len(languages) < 2:
         return LanguageModel(languages, code, np.zeros((BUCKETS, 1)), np.zeros(1))
-    chance = F.create_map(
-        *[F.lit(v) for row in counts for v in (row["label"], min(1.0, FIT_ROWS_PER_LANGUAGE / row["count"]))]
-    )
+    most = min(FIT_ROWS_PER_LANGUAGE, FIT_ROWS / len(languages))
+    chance = F.create_map(*[F.lit(v) for row in counts for v in (row["label"], min(1.0, most / row["count"]))])
     draw = F.pmod(F.xxhash64("id", F.lit("language")), F.lit(1_000_000)) / 1_000_000
     sample = labelled.where(draw < chance[F.col("label")]).select("label", "text")
     table = sample.mapInArrow(_featurise, "label string, features binary").toArrow()

@@ -286,6 +286,15 @@ def test_language_on_held_out_texts(spark):
     assert (language.codewords(20) @ language.codewords(20).T < 30).sum() == 380
 
 
+def test_every_language_is_learned(spark):
+    texts = [(3 * k + copy, " ".join(prose(5000 + k, 6)), f"l{k}") for k in range(300) for copy in range(3)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    model = language.fit(docs, "doc_id", "text", "lang")
+    assert model.languages == sorted({tag for _, _, tag in texts})
+    got = {r["id"]: r["language"] for r in language.identify(docs, "doc_id", "text", model).collect()}
+    assert sum(got[k] == tag for k, _, tag in texts) > 0.95 * len(texts)
+
+
 def test_language_stage_keeps_clean_documents(spark):
     sounds = {"aa": ["ba", "lo", "mi"], "bb": ["str", "ech", "ung"]}
     rng = random.Random(4)
