@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from ledgerlake.llm import (
     decontamination,
     exact_duplicates,
+    fill_in_middle,
     language,
     near_duplicates,
+    packing,
     quality,
+    ranked_search,
     repeated_lines,
     repeated_passages,
     sharding,
@@ -125,3 +128,39 @@ def benchmark_items_in_documents(spark: SparkSession, source_dir: str) -> DataFr
     docs, items = read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark")
     found = decontamination.contained_items(docs, "doc_id", "text", items, "item_id", "text")
     return found.toDF("doc_id", "item_id", "first_word", "similarity")
+
+
+def documents_with_a_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document rearranged for learning to fill in its middle, as digests, and read back again."""
+    changed = fill_in_middle.fill_in_middle(read(spark, source_dir, "documents"), "doc_id", "text")
+    return changed.select(
+        F.col("id").alias("doc_id"),
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(F.col("text"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def documents_like_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten best documents for each benchmark item, by the terms that they share."""
+    docs, items = read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark")
+    found = ranked_search.best_documents(docs, "doc_id", "text", items, "item_id", "text", k=10)
+    return found.toDF("item_id", "rank", "doc_id", "score")
+
+
+def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of up to 4,096 tokens."""
+    docs = read(spark, source_dir, "documents")
+    pieces = packing.pack_documents(docs, "doc_id", "text", word_table_bpe.read_vocabulary(), end_id=2)
+    return pieces.select(
+        F.col("id").alias("doc_id"),
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        F.col("example_tokens").alias("doc_tokens"),
+        "sequence_id",
+        "offset",
+    )
