@@ -31,7 +31,7 @@ from ledgerlake.llm.shared_word_table import SharedWordTable
 # Examples from which each sequence can choose, and how many more are taken in at a time.
 CHOICE = 1024
 # Text that shares a table of distinct words.
-TABLE_BYTES = 16 << 20
+TABLE_BYTES = 8 << 20
 PIECES = (
     "id long, start long, length long, loss_tokens long, example_tokens long, sequence_id long, "
     "offset long, ids binary"

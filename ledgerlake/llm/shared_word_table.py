@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 # turn some into a letter and a mark that joins the sign.
 SIGN_AFTER_LETTER = r"([0-9A-Za-zÀ-ÖØ-öø-ÿ])([!-&(-/:-@\[-`{}~])"
 END_OF_WORD = "</w>"
-WORDS_A_CALL, CALLS = 256, 128
+WORDS_A_CALL, CALLS = 256, 32
 
 
 class SharedWordTable:
