@@ -7,6 +7,8 @@ letters alone share calls of the tokenizer.
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,6 +25,8 @@ class SharedWordTable:
     """Encodes texts with a tokenizer given as the content of its file."""
 
     def __init__(self, vocabulary: str):
+        # Spark runs a task on every core already; more threads would only hold more memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(vocabulary)
