@@ -7,9 +7,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.jobs.common import sql_date as _sql_date
-from ledgerlake.plans.refresh import DEFAULT_AS_OF, DEFAULT_RUN_AT, Platform
+from ledgerlake.jobs.serving import GOLD_ANALYTICS_MONTHLY_SQL
+from ledgerlake.plans.refresh import DEFAULT_AS_OF, DEFAULT_RUN_AT, MONTHLY_TABLE, Platform
+from ledgerlake.sources.extracts import validate_sources
 from ledgerlake.sources.layers import LayerStore
-from ledgerlake.specs import ACCOUNT_SNAPSHOTS, TRANSACTIONS
+from ledgerlake.specs import ACCOUNT_SNAPSHOTS, SOURCES, TRANSACTIONS
 from ledgerlake.operators.history import history_output
 from ledgerlake.streaming import ingest, windows
 
@@ -40,6 +42,18 @@ def stream_transaction_ingest(spark: SparkSession, source_dir: str) -> DataFrame
     return platform.silver("transactions")
 
 
+def arrival_driven_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole refresh driven by arriving rows of all four sources; returns the monthly table."""
+    # A missing or retyped column in any source fails before anything is written.
+    sources = validate_sources(spark, source_dir, SOURCES)
+    platform = Platform(LayerStore.fresh(spark, "arrival-stream"))
+    streams = {name: ingest.extract_stream(spark, stream_path(source_dir, name), SOURCES[name]) for name in sources}
+    ingest.refresh_on_arrival(
+        platform, streams, platform.store.root + "/_checkpoints/sources", DEFAULT_RUN_AT, DEFAULT_AS_OF
+    )
+    return platform.gold(MONTHLY_TABLE)
+
+
 def _run(spark: SparkSession, source_dir: str, table: windows.DeduplicatedFeed | windows.DailyWindows) -> DataFrame:
     """Stream the transaction feed into `table`; returns its rows."""
     feed = ingest.extract_stream(spark, stream_path(source_dir, "transactions"), TRANSACTIONS)
@@ -74,6 +88,8 @@ def stream_activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) of the streams' final results over the raw feed.
 
+ARRIVAL_DRIVEN_REFRESH_SQL = GOLD_ANALYTICS_MONTHLY_SQL
+
 _DEDUP_CTE = """
 WITH reduced AS (
   SELECT * EXCLUDE (rn) FROM (

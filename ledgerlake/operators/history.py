@@ -21,7 +21,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +36,9 @@ INGESTED_AT = "_ingested_at"
 SOURCE_QUERY = "_source_query"
 IS_CURRENT = "_is_current"
 METADATA = (HASH, INGESTED_AT, SOURCE_QUERY, IS_CURRENT)
+# Histories that a stream writes also tell which micro-batch wrote a version, and whether that batch
+# wrote all versions of the key anew.
+BATCH, REPLACES = "_batch_id", "_replaces_key"
 
 # Column holding the extract stamp while a batch is processed.
 _AT = "__extract_at"
@@ -147,22 +149,11 @@ def build_history(
     return with_current_flag(versions, spec.key)
 
 
-def extract_metrics(stamped: DataFrame, versions: DataFrame) -> DataFrame:
-    """Per extract: rows read (copies included) and versions added."""
-    read = stamped.groupBy(F.col(_AT).alias("extracted_at")).agg(
-        F.count(F.lit(1)).alias("source_rows")
-    )
-    added = versions.groupBy(F.col(INGESTED_AT).alias("extracted_at")).agg(
-        F.count(F.lit(1)).alias("inserted_rows")
-    )
-    return (
-        read.join(added, "extracted_at", "left")
-        .select(
-            "extracted_at",
-            F.col("source_rows").cast("bigint"),
-            F.coalesce("inserted_rows", F.lit(0)).cast("bigint").alias("inserted_rows"),
-        )
-    )
+def without_replaced(history: DataFrame, key: str) -> DataFrame:
+    """Leave out the versions of keys that a later micro-batch wrote anew."""
+    anew = F.max(F.when(F.col(REPLACES), F.col(BATCH))).over(Window.partitionBy(key))
+    valid = history.withColumn("__anew", anew).where(F.col("__anew").isNull() | (F.col(BATCH) >= F.col("__anew")))
+    return valid.drop("__anew", BATCH, REPLACES)
 
 
 class VersionedHistory:
@@ -177,11 +168,27 @@ class VersionedHistory:
     def exists(self) -> bool:
         return self.store.exists(self.layer, self.table)
 
-    def stored(self) -> DataFrame | None:
-        """Stored versions without the current flag, or None when there is no history yet."""
+    def stored(self, before_batch: int | None = None) -> DataFrame | None:
+        """Stored versions without the current flag, or None when there is no history yet.
+
+        `before_batch` leaves out what that micro-batch of a stream and later ones wrote.
+        """
         if not self.exists():
             return None
-        return self.store.scan(self.layer, self.table)
+        history = self.store.scan(self.layer, self.table)
+        if BATCH not in history.columns:
+            return history if history.columns else None
+        if before_batch is not None:
+            history = history.where(F.col(BATCH) < before_batch)
+        return without_replaced(history, self.spec.key)
+
+    def put_batch(self, versions: DataFrame, batch_id: int, replaces: bool) -> int:
+        """Store what a micro-batch adds, in place of what an earlier run of it wrote.
+
+        With `replaces`, `versions` are all versions of their keys and earlier ones no longer count.
+        """
+        marked = versions.withColumns({BATCH: F.lit(batch_id), REPLACES: F.lit(replaces)})
+        return self.store.replace_partitions(marked, self.layer, self.table, [BATCH])
 
     def read(self) -> DataFrame:
         """All versions with `_is_current`."""
@@ -238,23 +245,25 @@ class VersionedHistory:
         """
         self._check_columns(extracts)
         stamped = stamp_extract(extracts, self.spec, run_at)
+        read = _rows_per_extract(stamped, _AT)
+        before = self._versions_per_extract()
         versions = new_versions(stamped, self.spec, self.stored())
-        # The versions feed both the append and the per-extract counts; keep them so the
-        # second use does not recompute the diff (recomputation would give the same rows).
-        versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            # One row per extract in the batch: small whatever the data volume.
-            metrics_rows = extract_metrics(stamped, versions).collect()
-            inserted = self.store.write(versions, self.layer, self.table, mode="append")
-        finally:
-            versions.unpersist()
-        spark = self.store.spark
-        metrics = spark.createDataFrame(
-            metrics_rows,
-            "extracted_at timestamp_ntz, source_rows bigint, inserted_rows bigint",
+        inserted = self.store.write(versions, self.layer, self.table, mode="append")
+        after = self._versions_per_extract() if inserted else before
+        rows = [(at, n, after.get(at, 0) - before.get(at, 0)) for at, n in read.items()]
+        metrics = self.store.spark.createDataFrame(
+            rows, "extracted_at timestamp_ntz, source_rows bigint, inserted_rows bigint"
         )
-        source_rows = sum(r["source_rows"] for r in metrics_rows)
-        return IngestResult(metrics=metrics, inserted_rows=inserted, source_rows=source_rows)
+        return IngestResult(metrics=metrics, inserted_rows=inserted, source_rows=sum(read.values()))
+
+    def _versions_per_extract(self) -> dict[datetime, int]:
+        """Stored versions by the extract that added them: one column is read, one row per extract kept."""
+        stored = self.stored()
+        return {} if stored is None else _rows_per_extract(stored, INGESTED_AT)
+
+
+def _rows_per_extract(rows: DataFrame, column: str) -> dict[datetime, int]:
+    return {at: n for at, n in rows.groupBy(column).count().collect()}
 
 
 def history_output(history: DataFrame, spec: TableSpec) -> DataFrame:

@@ -56,6 +56,7 @@ CASES = {
     "risk_features_change_feed": (plans.risk_features_change_feed, plans.RISK_FEATURES_CHANGE_FEED_SQL),
     "current_state_upsert": (plans.current_state_upsert, plans.CURRENT_STATE_UPSERT_SQL),
     "portfolio_balance_bridge": (portfolio.portfolio_balance_bridge, portfolio.PORTFOLIO_BALANCE_BRIDGE_SQL),
+    "arrival_driven_refresh": (streams.arrival_driven_refresh, streams.ARRIVAL_DRIVEN_REFRESH_SQL),
     "stream_daily_spend_windows": (streams.stream_daily_spend_windows, streams.STREAM_DAILY_SPEND_WINDOWS_SQL),
 }
 
