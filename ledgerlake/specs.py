@@ -102,6 +102,17 @@ ACCOUNT_SNAPSHOTS = TableSpec(
     source_query="customer_accounts",
 )
 
+ACCOUNT_MONTH_ENDS = TableSpec(
+    name="account_month_ends",
+    ddl=(
+        "account_id string, customer_id string, status string, credit_limit double, "
+        "balance double, extracted_at timestamp_ntz"
+    ),
+    key="account_id",
+    numeric=("credit_limit", "balance"),
+    extract_col="extracted_at",
+)
+
 # The four registered sources of the full refresh, in the order the refresh ingests them.
 SOURCES: dict[str, TableSpec] = {
     "customer_accounts": CUSTOMER_ACCOUNTS,

@@ -4,7 +4,7 @@ raw tables."""
 import duckdb
 import pytest
 
-from ledgerlake.jobs import clean, history, io, plans, portfolio, reports, serving, streams
+from ledgerlake.jobs import clean, history, io, plans, point_in_time, portfolio, reports, serving, streams
 from tests.compare import assert_same_rows
 
 RAW = ["customer_accounts", "transactions", "risk_flags", "monthly_summaries", "account_snapshots", "account_month_ends"]
@@ -56,6 +56,8 @@ CASES = {
     "risk_features_change_feed": (plans.risk_features_change_feed, plans.RISK_FEATURES_CHANGE_FEED_SQL),
     "current_state_upsert": (plans.current_state_upsert, plans.CURRENT_STATE_UPSERT_SQL),
     "portfolio_balance_bridge": (portfolio.portfolio_balance_bridge, portfolio.PORTFOLIO_BALANCE_BRIDGE_SQL),
+    "customer_features_point_in_time": (point_in_time.customer_features_point_in_time, point_in_time.CUSTOMER_FEATURES_POINT_IN_TIME_SQL),
+    "risk_feature_drift": (point_in_time.risk_feature_drift, point_in_time.RISK_FEATURE_DRIFT_SQL),
     "arrival_driven_refresh": (streams.arrival_driven_refresh, streams.ARRIVAL_DRIVEN_REFRESH_SQL),
     "stream_daily_spend_windows": (streams.stream_daily_spend_windows, streams.STREAM_DAILY_SPEND_WINDOWS_SQL),
 }
