@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.jobs.common import ACCOUNT_VERSIONS_SQL as _VERSIONS
-from ledgerlake.jobs.common import clean_sources, raw
+from ledgerlake.jobs.common import CLEAN_TABLES_SQL, clean_sources, raw
 from ledgerlake.jobs.serving import GOLD_ANALYTICS_MONTHLY_SQL, risk_features_sql
 from ledgerlake.operators import fingerprint as FP
+from ledgerlake.operators.erasure import closed_customers
 from ledgerlake.operators.upsert import CurrentStateTable
 from ledgerlake.plans import incremental
+from ledgerlake.plans.erasure import erase_customers
 from ledgerlake.plans.gate import ChangeGate
 from ledgerlake.plans.refresh import (
     DEFAULT_AS_OF,
@@ -133,7 +135,8 @@ def risk_features_monthly_backfill(spark: SparkSession, source_dir: str) -> Data
     )
     store = LayerStore.fresh(spark, "backfill")
     store.replace_partitions(scored, "gold", "risk_features_history", ["scoring_date"])
-    stored = store.scan("gold", "risk_features_history")
+    # With the schema given, the partition column stays the text that it was.
+    stored = store.scan("gold", "risk_features_history", schema=scored.schema)
     return stored.select(*scored.columns)
 
 
@@ -144,6 +147,14 @@ def current_state_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return table.read()
 
 
+def customer_erasure(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erase all former customers from the layers of a full refresh; rows erased per table."""
+    platform = Platform(LayerStore.fresh(spark, "erasure"))
+    platform.full_refresh(_sources(spark, source_dir), DEFAULT_RUN_AT, DEFAULT_AS_OF)
+    former = closed_customers(platform.silver("customer_accounts"))
+    return erase_customers(platform, former, DEFAULT_AS_OF)
+
+
 # Reference SQL (DuckDB) for the plan jobs.
 _TX_VERSION_COUNT = """
 (SELECT count(*) FROM (
@@ -207,3 +218,30 @@ SELECT ACCOUNT_ID AS account_id, CUSTOMER_ID AS customer_id, CUSTOMER_NAME AS cu
   BRANCH_CODE AS branch_code, _ingested_at AS updated_at
 FROM history WHERE _is_current
 """
+
+CUSTOMER_ERASURE_SQL = CLEAN_TABLES_SQL + """
+, former AS (
+  SELECT customer_id FROM clean_accounts WHERE customer_id <> 'unknown' GROUP BY 1 HAVING bool_and(status = 'closed')
+), theirs AS (
+  SELECT account_id FROM clean_accounts WHERE customer_id IN (FROM former)
+), sightings AS (
+  SELECT transaction_id, extracted_at, max(struct_pack(account_id, transaction_date, amount,
+    transaction_type, merchant_category, status, reference_code)) AS c
+  FROM transactions GROUP BY 1, 2
+), versions AS (
+  SELECT transaction_id, c.account_id AS account_id, lag(c) OVER w IS DISTINCT FROM c AS is_new
+  FROM sightings WINDOW w AS (PARTITION BY transaction_id ORDER BY extracted_at)
+), keys AS (
+  SELECT 'customer_accounts' AS table_name, 1 AS versions, account_id IN (FROM theirs) AS gone FROM clean_accounts
+  UNION ALL SELECT 'risk_flags', 1, customer_id IN (FROM former) FROM clean_flags
+  UNION ALL SELECT 'monthly_summaries', 1, account_id IN (FROM theirs) FROM clean_summaries
+  UNION ALL SELECT 'transactions', count(*) FILTER (WHERE is_new), bool_or(coalesce(account_id IN (FROM theirs), false))
+  FROM versions GROUP BY transaction_id
+)
+SELECT layer, table_name, CAST(sum(n) AS BIGINT) AS rows_before,
+  CAST(sum(CASE WHEN gone THEN n ELSE 0 END) AS BIGINT) AS rows_erased,
+  CAST(sum(CASE WHEN gone THEN 0 ELSE n END) AS BIGINT) AS rows_left
+FROM (SELECT 'bronze' AS layer, table_name, versions AS n, gone FROM keys
+  UNION ALL SELECT 'silver', table_name, 1, gone FROM keys)
+GROUP BY 1, 2
+"""

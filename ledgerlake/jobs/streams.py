@@ -4,16 +4,23 @@ the stream produced."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.jobs.common import sql_date as _sql_date
+from ledgerlake.jobs.common import sql_money, sql_number
 from ledgerlake.jobs.serving import GOLD_ANALYTICS_MONTHLY_SQL
 from ledgerlake.plans.refresh import DEFAULT_AS_OF, DEFAULT_RUN_AT, MONTHLY_TABLE, Platform
 from ledgerlake.sources.extracts import validate_sources
 from ledgerlake.sources.layers import LayerStore
 from ledgerlake.specs import ACCOUNT_SNAPSHOTS, SOURCES, TRANSACTIONS
 from ledgerlake.operators.history import history_output
-from ledgerlake.streaming import ingest, windows
+from ledgerlake.streaming import balances, ingest, windows
+
+
+# From here on the transactions say how balances move.
+BALANCES_START = datetime(2023, 7, 1)
 
 
 def stream_path(source_dir: str, name: str) -> str:
@@ -54,7 +61,7 @@ def arrival_driven_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     return platform.gold(MONTHLY_TABLE)
 
 
-def _run(spark: SparkSession, source_dir: str, table: windows.DeduplicatedFeed | windows.DailyWindows) -> DataFrame:
+def _run(spark: SparkSession, source_dir: str, table) -> DataFrame:
     """Stream the transaction feed into `table`; returns its rows."""
     feed = ingest.extract_stream(spark, stream_path(source_dir, "transactions"), TRANSACTIONS)
     ingest.run_batches(feed, table.tables.store.root + "/_checkpoints/feed", table.apply)
@@ -86,6 +93,13 @@ def stream_activity_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
     return windows.activity_sessions(_daily(spark, source_dir))
 
 
+def stream_balance_alerts(spark: SparkSession, source_dir: str, start: datetime = BALANCES_START) -> DataFrame:
+    """Transactions that take an account over its credit limit, from the de-duplicated stream."""
+    feed = windows.DeduplicatedFeed(LayerStore.fresh(spark, "balance-stream"))
+    extracts = spark.read.parquet(f"{source_dir.rstrip('/')}/account_month_ends.parquet")
+    return _run(spark, source_dir, balances.BalanceAlerts(feed, extracts, start))
+
+
 # Reference SQL (DuckDB) of the streams' final results over the raw feed.
 
 ARRIVAL_DRIVEN_REFRESH_SQL = GOLD_ANALYTICS_MONTHLY_SQL
@@ -147,3 +161,28 @@ SELECT account_id, min(window_start) AS session_start, max(window_start) AS sess
   sum(spend) AS spend
 FROM numbered GROUP BY account_id, session
 """
+
+STREAM_BALANCE_ALERTS_SQL = _DEDUP_CTE + f"""
+, states AS (
+  SELECT account_id, extracted_at AS taken_at, {sql_money(sql_number('credit_limit'))} AS credit_limit,
+    {sql_money(sql_number('balance'))} AS balance
+  FROM (SELECT *, row_number() OVER (PARTITION BY account_id, extracted_at ORDER BY customer_id DESC NULLS LAST,
+      status DESC NULLS LAST, credit_limit DESC NULLS LAST, balance DESC NULLS LAST) AS rn FROM account_month_ends)
+  WHERE rn = 1
+), opening AS (
+  SELECT account_id, arg_max(balance, taken_at) AS opening FROM states WHERE taken_at < TIMESTAMP '2023-07-01' GROUP BY 1
+), running AS (
+  SELECT transaction_id, account_id, extracted_at, coalesce(opening, 0) - sum({sql_money(sql_number('amount'))})
+      OVER (PARTITION BY account_id ORDER BY extracted_at, transaction_id) AS balance
+  FROM dedup LEFT JOIN opening USING (account_id)
+), limited AS (
+  SELECT r.*, s.credit_limit, coalesce(r.balance > s.credit_limit, false) AS is_over
+  FROM running r ASOF LEFT JOIN states s ON r.account_id = s.account_id AND r.extracted_at > s.taken_at
+), marked AS (
+  SELECT *, lag(is_over, 1, false) OVER (PARTITION BY account_id ORDER BY extracted_at, transaction_id) AS was_over
+  FROM limited
+)
+SELECT transaction_id, account_id, extracted_at, CAST(balance AS DOUBLE) AS balance,
+  CAST(credit_limit AS DOUBLE) AS credit_limit
+FROM marked WHERE is_over AND NOT was_over
+"""

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.names import normalise_column_name
 from ledgerlake.operators import checks
 from ledgerlake.operators.clean import clean_table
+from ledgerlake.operators.erasure import without_erased
 from ledgerlake.operators.history import IngestResult, VersionedHistory
 from ledgerlake.operators.monthly import analytics_monthly
 from ledgerlake.operators.risk import risk_features
@@ -74,8 +75,8 @@ class Platform:
         self, source: str, extracts: DataFrame, run_at: datetime | None = None,
         spec: TableSpec | None = None,
     ) -> IngestResult:
-        """Version one source's extract(s) into its history."""
-        return self.history(source, spec).ingest(extracts, run_at)
+        """Version one source's extract(s) into its history, without rows of erased customers."""
+        return self.history(source, spec).ingest(without_erased(self.store, source, extracts), run_at)
 
     # -- silver ---------------------------------------------------------------------------
     def clean(self, source: str, processed_at: datetime, spec: TableSpec | None = None) -> Step:

@@ -3,14 +3,16 @@
 A store is a root folder; table `t` of layer `l` lives at `<root>/<l>/<t>`. Layers and tables
 are created on demand. A table's folder holds one numbered folder per replacement, and the last one
 whose write succeeded is the table. So a failed replacement leaves the table as it was, and readers
-of the previous rows are not disturbed. Replaced folders stay until someone clears them. Scanning a table that does not exist gives an empty DataFrame (with the
-requested columns when a schema is known) instead of an error.
+of the previous rows are not disturbed. Replaced folders stay until someone clears them, or `remove_replaced` does. Scanning a table that does
+not exist gives an empty DataFrame (with the requested columns when a schema is known) instead of an
+error. A finished write is told by Spark's success marker, so
+`mapreduce.fileoutputcommitter.marksuccessfuljobs` must stay on.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +28,8 @@ _WRITE_MODES = ("replace", "append", "fail")
 class LayerStore:
     spark: SparkSession
     root: str
+    # Folders that this object wrote; only these does it ever remove.
+    _written: set[str] = field(default_factory=set, repr=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession, purpose: str = "layers") -> "LayerStore":
@@ -128,7 +132,10 @@ class LayerStore:
         writer = counted.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(current if current and mode == "append" else self._next(layer, table))
+        folder = current if current and mode == "append" else self._next(layer, table)
+        if folder != current:
+            self._written.add(folder)
+        writer.parquet(folder)
         return int(observation.get.get("rows", 0))
 
     def replace_partitions(
@@ -148,5 +155,23 @@ class LayerStore:
         )
         return int(observation.get.get("rows", 0))
 
+    def remove_replaced(self, layer: str, table: str) -> list[str]:
+        """Remove the table's replaced folders, as far as this object wrote them.
+
+        Returns those that other runs wrote. They stay, and whoever keeps the storage has to clear them.
+        """
+        jvm = self.spark.sparkContext._jvm
+        left = []
+        for number in range(1, self._last_number(layer, table, "/_SUCCESS")):
+            folder = f"{self.path(layer, table)}/{number}"
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            if folder in self._written:
+                files.delete(path, True)
+                self._written.discard(folder)
+            elif files.exists(path):
+                left.append(folder)
+        return left
+
     def count(self, layer: str, table: str) -> int:
         return self.scan(layer, table).count()

@@ -5,9 +5,10 @@ earlier); among rows of one transaction with the same extract time, the greatest
 
 The feed arrives in the order of its extract times, but a micro-batch may end within one. So the
 rows of the latest extract time are held back until a later time arrives; results count them as if
-the input had ended. Every batch writes what it emits, holds and saw into partitions of its own
-number, from the partitions before it. A batch that is run again replaces its own rows, so a restart
-emits nothing twice. Reads of earlier sightings are pruned to the horizon.
+the input had ended. Every batch writes what it emits into a partition of its own number. What the next
+batch needs to know, the rows held back and the sightings within the horizon, lies in one of two slots
+that batches use in turn. A batch that is run again finds the state before it in the other slot and
+replaces its own rows, so a restart emits nothing twice and the state does not grow with the stream.
 
 A row counts towards a daily window when it has a booking date and arrived before the end of that
 day plus `allowed_lateness`; this depends only on the row. Batches store partial sums per account
@@ -33,7 +34,7 @@ DEFAULT_HORIZON = timedelta(days=60)
 DEFAULT_LATENESS = timedelta(days=5)
 DEFAULT_SESSION_GAP_DAYS = 3
 
-LAYER, BATCH = "streams", "batch_id"
+LAYER, BATCH, SLOT = "streams", "batch_id", "slot"
 SIGHTING = ["transaction_id", "extracted_at"]
 PARTIALS = T.StructType(
     [
@@ -72,38 +73,49 @@ class BatchTables:
         return self.store.scan(LAYER, table, schema=T.StructType([*schema.fields, T.StructField(BATCH, T.IntegerType())]))
 
 
+    def put_state(self, df: DataFrame, table: str, batch_id: int) -> None:
+        """Store what holds after a batch, in place of what held two batches before."""
+        numbered = df.withColumns({BATCH: F.lit(batch_id), SLOT: F.lit(batch_id % 2)})
+        self.store.replace_partitions(numbered, LAYER, table, [SLOT])
+
+    def state(self, table: str, schema: T.StructType, batch_id: int | None = None) -> DataFrame:
+        """What held after a batch, by default after the last one; no rows if there was none."""
+        numbers = [T.StructField(BATCH, T.IntegerType()), T.StructField(SLOT, T.IntegerType())]
+        stored = self.store.scan(LAYER, table, schema=T.StructType([*schema.fields, *numbers]))
+        if batch_id is None:
+            kept = stored.where(F.col(BATCH) == stored.agg(F.max(BATCH)).scalar())
+        else:
+            kept = stored.where((F.col(SLOT) == batch_id % 2) & (F.col(BATCH) == batch_id))
+        return kept.drop(BATCH, SLOT)
+
+
+SIGHTINGS = T.StructType().add("transaction_id", T.StringType()).add("extracted_at", T.TimestampNTZType())
+
+
 class DeduplicatedFeed:
     def __init__(self, store: LayerStore, horizon: timedelta = DEFAULT_HORIZON):
         self.tables, self.horizon = BatchTables(store), horizon
 
     def _held(self, batch_id: int | None = None) -> DataFrame:
         """Rows held back after a batch, by default after the last one."""
-        held = self.tables.get("held", TRANSACTIONS.schema)
-        number = F.lit(batch_id) if batch_id is not None else held.agg(F.max(BATCH)).scalar()
-        return held.where(F.col(BATCH) == number).drop(BATCH)
+        return self.tables.state("held", TRANSACTIONS.schema, batch_id)
 
     def decided_before(self, batch_id: int) -> datetime | None:
         """All rows with an earlier extract time than this were decided by the end of a batch."""
         return self._held(batch_id).agg(F.max("extracted_at")).first()[0]
 
-    def _seen(self, rows: DataFrame, before_batch: int | None = None) -> DataFrame:
-        """Sightings that may lie within the horizon before any of `rows`."""
-        seen = self.tables.get("seen", T.StructType([TRANSACTIONS.schema[c] for c in SIGHTING]))
-        if before_batch is not None:
-            seen = seen.where(F.col(BATCH) < before_batch)
-        earliest = rows.agg(F.min("extracted_at")).first()[0]
-        return seen if earliest is None else seen.where(F.col("extracted_at") >= zone_free(earliest - self.horizon))
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*TRANSACTIONS.columns).unionByName(self._held(batch_id - 1))
         latest = rows.agg(F.max("extracted_at")).first()[0]
         if latest is None:
             return
         complete = rows.where(F.col("extracted_at") < zone_free(latest))
-        emitted = first_sightings(complete, self._seen(complete, batch_id), self.horizon)
-        self.tables.put(emitted, "emitted", batch_id)
-        self.tables.put(complete.select(*SIGHTING).distinct(), "seen", batch_id)
-        self.tables.put(rows.where(F.col("extracted_at") == zone_free(latest)), "held", batch_id)
+        seen = self.tables.state("seen", SIGHTINGS, batch_id - 1)
+        self.tables.put(first_sightings(complete, seen, self.horizon), "emitted", batch_id)
+        within = F.col("extracted_at") >= zone_free(latest - self.horizon)
+        sightings = complete.select(*SIGHTING).unionAll(seen).where(within).distinct()
+        self.tables.put_state(sightings, "seen", batch_id)
+        self.tables.put_state(rows.where(F.col("extracted_at") == zone_free(latest)), "held", batch_id)
 
     def emitted(self, batch_id: int | None = None) -> DataFrame:
         """Rows that one batch emitted, or all batches."""
@@ -112,8 +124,7 @@ class DeduplicatedFeed:
 
     def at_end(self) -> DataFrame:
         """Rows to emit from those held back, if the input ends here."""
-        held = self._held()
-        return first_sightings(held, self._seen(held), self.horizon)
+        return first_sightings(self._held(), self.tables.state("seen", SIGHTINGS), self.horizon)
 
     def read(self) -> DataFrame:
         return self.emitted().unionByName(self.at_end())

@@ -58,6 +58,8 @@ CASES = {
     "portfolio_balance_bridge": (portfolio.portfolio_balance_bridge, portfolio.PORTFOLIO_BALANCE_BRIDGE_SQL),
     "customer_features_point_in_time": (point_in_time.customer_features_point_in_time, point_in_time.CUSTOMER_FEATURES_POINT_IN_TIME_SQL),
     "risk_feature_drift": (point_in_time.risk_feature_drift, point_in_time.RISK_FEATURE_DRIFT_SQL),
+    "stream_balance_alerts": (streams.stream_balance_alerts, streams.STREAM_BALANCE_ALERTS_SQL),
+    "customer_erasure": (plans.customer_erasure, plans.CUSTOMER_ERASURE_SQL),
     "arrival_driven_refresh": (streams.arrival_driven_refresh, streams.ARRIVAL_DRIVEN_REFRESH_SQL),
     "stream_daily_spend_windows": (streams.stream_daily_spend_windows, streams.STREAM_DAILY_SPEND_WINDOWS_SQL),
 }
