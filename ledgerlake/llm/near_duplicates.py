@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.components import group_by_stars, rarest
@@ -26,7 +26,8 @@ from ledgerlake.llm.hashing import Words, mix, text_slices, words_of
 from ledgerlake.llm.tables import Scratch, small
 
 SHINGLE_WORDS = 5
-BANDS, ROWS = 24, 5
+# Sets at similarity 0.85 meet in some band almost surely, 0.8 in all but 1 of 1,500, 0.5 in 1 of 7.
+BANDS, ROWS = 40, 8
 BINS = BANDS * ROWS
 # Row j: the order in which bin j looks for a filled bin, starting with itself.
 _RANDOM = np.random.default_rng(7)
@@ -134,7 +135,7 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str, percent:
         sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("first")), "classes"
     )
     buckets = sketches.join(classes.select(F.col("first").alias("id")), "id", "left_semi").select(
-        "id", F.explode("buckets").alias("bucket")
+        "id", F.col("n_shingles").alias("traits"), F.explode("buckets").alias("bucket")
     )
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
     members = scratch.keep(buckets.join(shared, "bucket", "left_semi"), "members")
@@ -151,7 +152,10 @@ def near_duplicates(docs: DataFrame, id_column: str, text_column: str, percent:
         shingles = scratch.keep(own.mapInArrow(_shingle_rows, "id long, feature long, n long"), "shingles")
         return rarest(shingles, F.floor(F.col("n") * (100 - percent) / 100) + 1)
 
-    groups = group_by_stars(members, confirm, scratch, narrow)
+    def possible(a: Column, b: Column) -> Column:
+        return 100 * F.least(a, b) >= percent * F.greatest(a, b)
+
+    groups = group_by_stars(members, confirm, scratch, narrow, possible)
     of_class = classes.withColumn("component", F.col("first"))
     if groups is not None:
         of_class = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").withColumn(
