@@ -128,7 +128,7 @@ def group_by_stars(
 
     At first every bucket links its members to two centres only, the smallest id and one drawn by a
     hash, so large groups of similar items need few pairs. Buckets whose members still lie in different
-    groups get MORE_CENTRES times as many in each further round, until every member was a centre: two
+    groups get WIDE, then MORE_CENTRES times as many in each round, until every member was a centre: two
     members of a bucket end in one group or have been compared.
 
     Buckets that stay wide hold many unlike items with something in common. Their ids move to the
@@ -139,26 +139,27 @@ def group_by_stars(
     """
     groups, turn, largest = None, 0, None
     while True:
+        most = WIDE * MORE_CENTRES ** (turn - 1)
         if turn == 0:
             single = members.withColumn("component", F.col("id"))
             pairs = _pairs(single, _first_centres(single), possible)
             tried = scratch.spark.read.schema(pairs.schema)
         else:
             members = scratch.keep(_unsettled(members, groups), f"unsettled-{turn}")
-            if turn == 2 and narrow is not None:
+            if turn == 1 and narrow is not None:
                 members = scratch.keep(_narrowed(members, narrow, scratch), "narrowed")
             sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
             largest = sizes.agg(F.max("n")).first()[0] or 0
             if largest == 0:
                 return groups
             rank = F.row_number().over(Window.partitionBy("bucket").orderBy(F.xxhash64("id", "bucket"), "id"))
-            centres = members.withColumn("rank", rank).where(F.col("rank") <= MORE_CENTRES**turn).drop("rank")
+            centres = members.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
             before = tried.parquet(scratch.path("pairs")).select("a", "b")
             pairs = _pairs(members, centres, possible).join(before, ["a", "b"], "left_anti")
         found = scratch.keep(confirm(scratch.keep(pairs, f"pairs/turn={turn}")), f"found-{turn}")
         if not found.isEmpty():
             links = found if groups is None else found.unionByName(groups.toDF("a", "b"))
             groups = connected_components(links, scratch, f"groups-{turn}")
-        if largest is not None and largest <= MORE_CENTRES**turn:
+        if largest is not None and largest <= most:
             return groups
         turn += 1
