@@ -238,6 +238,29 @@ class VersionedHistory:
                 f"missing or retyped {missing}, extra or retyped {extra}"
             )
 
+    def widen(self) -> bool:
+        """Add the spec's columns that the stored history lacks, null in all versions so far.
+
+        Hashes are taken anew over all columns, so that equal content has an equal hash whenever it was
+        stored. The table is replaced in one write without a shuffle; a repeated call changes nothing.
+        Stored columns that the spec lacks or types otherwise are an error. Tells whether it wrote.
+        """
+        stored = self.store.scan(self.layer, self.table)
+        if not stored.columns:
+            return False
+        content = self.spec.content_columns
+        types = {f.name: f.dataType for f in self.spec.schema.fields}
+        others = [c for c in stored.columns if c in (*METADATA, BATCH, REPLACES)]
+        unlike = [f.name for f in stored.schema.fields if f.name not in others and types.get(f.name) != f.dataType]
+        if unlike:
+            raise SchemaMismatch(f"the stored history of {self.table} has columns that the new one lacks or retypes: {unlike}")
+        added = {c: F.lit(None).cast(types[c]) for c in content if c not in stored.columns}
+        if not added:
+            return False
+        wide = stored.withColumns(added).withColumn(HASH, content_hash(content)).select(*content, *others)
+        self.store.write(wide, self.layer, self.table, "replace", [BATCH] if BATCH in others else None)
+        return True
+
     def ingest(self, extracts: DataFrame, run_at: datetime | None = None) -> IngestResult:
         """Append the new versions of all extracts in `extracts` and report counts per extract.
 

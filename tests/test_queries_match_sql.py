@@ -4,7 +4,7 @@ raw tables."""
 import duckdb
 import pytest
 
-from ledgerlake.jobs import clean, history, io, plans, point_in_time, portfolio, reports, serving, streams
+from ledgerlake.jobs import clean, deployments, history, io, plans, point_in_time, portfolio, reports, serving, streams
 from tests.compare import assert_same_rows
 
 RAW = ["customer_accounts", "transactions", "risk_flags", "monthly_summaries", "account_snapshots", "account_month_ends"]
@@ -59,6 +59,8 @@ CASES = {
     "customer_features_point_in_time": (point_in_time.customer_features_point_in_time, point_in_time.CUSTOMER_FEATURES_POINT_IN_TIME_SQL),
     "risk_feature_drift": (point_in_time.risk_feature_drift, point_in_time.RISK_FEATURE_DRIFT_SQL),
     "stream_balance_alerts": (streams.stream_balance_alerts, streams.STREAM_BALANCE_ALERTS_SQL),
+    "serving_tables_audit": (deployments.serving_tables_audit, deployments.SERVING_TABLES_AUDIT_SQL),
+    "multi_client_refresh": (deployments.multi_client_refresh, deployments.MULTI_CLIENT_REFRESH_SQL),
     "customer_erasure": (plans.customer_erasure, plans.CUSTOMER_ERASURE_SQL),
     "arrival_driven_refresh": (streams.arrival_driven_refresh, streams.ARRIVAL_DRIVEN_REFRESH_SQL),
     "stream_daily_spend_windows": (streams.stream_daily_spend_windows, streams.STREAM_DAILY_SPEND_WINDOWS_SQL),
