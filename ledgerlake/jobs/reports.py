@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.jobs.common import CLEAN_TABLES_SQL as _CLEAN
-from ledgerlake.jobs.common import clean_source, clean_sources, raw, sql_date, sql_month
-from ledgerlake.operators import approx, quality, reports
+from ledgerlake.jobs.common import _TX_ORDER, clean_source, clean_sources, raw, sql_date, sql_money, sql_month
+from ledgerlake.operators import approx, quality, reports, revisions
 from ledgerlake.plans.refresh import DEFAULT_AS_OF
 from ledgerlake.sources.layers import LayerStore
 from ledgerlake.specs import ACCOUNT_SNAPSHOTS, RAW_TABLES, SOURCES
@@ -153,6 +153,11 @@ def approx_heavy_hitter_accounts(spark: SparkSession, source_dir: str) -> DataFr
     return approx.heavy_hitter_accounts(raw(spark, source_dir, "transactions"))
 
 
+def published_volume_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each booking month's volume was revised after it was first published."""
+    return revisions.published_volume_revisions(raw(spark, source_dir, "transactions"))
+
+
 # Reference SQL (DuckDB) for the report jobs, over the raw tables registered as views.
 
 def _money(expr: str) -> str:
@@ -336,3 +341,32 @@ SELECT account_id, CAST(count(*) AS BIGINT) AS est_rows
 FROM transactions WHERE account_id IS NOT NULL GROUP BY account_id
 HAVING count(*) >= 0.001 * (SELECT count(*) FROM transactions WHERE account_id IS NOT NULL)
 """
+
+# Every publication is worked out on its own, from all rows known by then.
+PUBLISHED_VOLUME_REVISIONS_SQL = f"""
+WITH publications AS (
+  SELECT p, lag(p) OVER (ORDER BY p) AS earlier
+  FROM (SELECT DISTINCT strftime(extracted_at, '%Y-%m') AS p FROM transactions)
+),
+ranked AS (
+  SELECT p, t.*, row_number() OVER (PARTITION BY p, transaction_id ORDER BY extracted_at DESC, {_TX_ORDER}) AS rn
+  FROM publications JOIN transactions t ON strftime(extracted_at, '%Y-%m') <= p
+),
+known AS (
+  SELECT p, transaction_id, {sql_month(sql_date('transaction_date'))} AS month_year,
+    coalesce({sql_money('abs(amount)')}, 0) AS amount
+  FROM ranked WHERE rn = 1
+),
+published AS (
+  SELECT k.p, k.month_year, count(*) AS n, sum(k.amount) AS volume,
+    coalesce(sum(k.amount) FILTER (WHERE o.transaction_id IS NULL), 0) AS new_volume
+  FROM known k JOIN publications USING (p)
+  LEFT JOIN known o ON o.p = earlier AND o.transaction_id = k.transaction_id
+  GROUP BY 1, 2
+),
+before AS (SELECT publications.p, month_year, volume FROM published b JOIN publications ON b.p = earlier)
+SELECT p, month_year, coalesce(n, 0), CAST(coalesce(c.volume, 0) AS DOUBLE), CAST(coalesce(b.volume, 0) AS DOUBLE),
+  CAST(coalesce(new_volume, 0) AS DOUBLE),
+  CAST(coalesce(c.volume, 0) - coalesce(b.volume, 0) - coalesce(new_volume, 0) AS DOUBLE)
+FROM published c FULL JOIN before b USING (p, month_year)
+"""

@@ -7,6 +7,8 @@ from datetime import date, datetime
 
 
 def _norm(v, places: int):
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

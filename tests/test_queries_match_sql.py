@@ -4,7 +4,7 @@ raw tables."""
 import duckdb
 import pytest
 
-from ledgerlake.jobs import clean, deployments, history, io, plans, point_in_time, portfolio, reports, serving, streams
+from ledgerlake.jobs import clean, customers, deployments, history, io, plans, point_in_time, portfolio, reports, serving, streams
 from tests.compare import assert_same_rows
 
 RAW = ["customer_accounts", "transactions", "risk_flags", "monthly_summaries", "account_snapshots", "account_month_ends"]
@@ -45,6 +45,9 @@ CASES = {
     "account_type_monthly_rollup": (reports.account_type_monthly_rollup, reports.ACCOUNT_TYPE_MONTHLY_ROLLUP_SQL),
     "customer_monthly_spend": (reports.customer_monthly_spend, reports.CUSTOMER_MONTHLY_SPEND_SQL),
     "approx_heavy_hitter_accounts": (reports.approx_heavy_hitter_accounts, reports.APPROX_HEAVY_HITTER_ACCOUNTS_SQL),
+    "published_volume_revisions": (reports.published_volume_revisions, reports.PUBLISHED_VOLUME_REVISIONS_SQL),
+    "customer_profiles": (customers.customer_profiles, customers.CUSTOMER_PROFILES_SQL),
+    "linked_customer_exposure": (customers.linked_customer_exposure, customers.LINKED_CUSTOMER_EXPOSURE_SQL),
     "source_extract_by_name": (io.source_extract_by_name, io.SOURCE_EXTRACT_BY_NAME_SQL),
     "parameterised_transaction_read": (io.parameterised_transaction_read, io.PARAMETERISED_TRANSACTION_READ_SQL),
     "layer_table_scan": (io.layer_table_scan, io.LAYER_TABLE_SCAN_SQL),
