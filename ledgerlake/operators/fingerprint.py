@@ -2,27 +2,43 @@
 
 A fingerprint is a table's row count plus an MD5 checksum of its `n` rows with the greatest key
 (keys compared as text; rows equal in key ordered by their other columns). Edits below the top
-`n` keys change only the row count if they add or remove rows. Taking the top `n` is a
-per-partition top-n followed by a merge of `n` rows per partition, so the checksum never gathers
-more than `n` rows in one place.
+`n` keys change only the row count if they add or remove rows.
+
+A first pass reads the keys alone and finds one that at least `n` keys reach. Only rows from that key
+on are read whole, so the last task gets little more than `n` rows, however many files a table has.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.hashing import _JSON_OPTIONS
 
+# Cells for each row of the checksum. With more cells, fewer rows below the top are read whole.
+CELLS_PER_ROW = 10
 FINGERPRINT_COLUMNS = "table_name string, row_count bigint, recent_checksum string"
 DEFAULT_DEPTH = 100
 
 
+def _reached_key(keys: DataFrame, n: int) -> Column:
+    """Scalar: a key that at least `n` rows reach or pass; null if too few cells have keys.
+
+    Keys are dealt into cells by their hash. The n-th greatest of the cells' greatest keys will do.
+    """
+    cell = F.pmod(F.xxhash64("key"), F.lit(n * CELLS_PER_ROW))
+    greatest = keys.where("key IS NOT NULL").groupBy(cell.alias("cell")).agg(F.max("key").alias("key"))
+    top = greatest.select("key").orderBy(F.desc("key")).limit(n)
+    return top.agg(F.when(F.count(F.lit(1)) == n, F.min("key"))).scalar()
+
+
 def table_fingerprint(df: DataFrame, table_name: str, n: int = DEFAULT_DEPTH) -> DataFrame:
     """One row: table_name, row_count, recent_checksum."""
     key = df.columns[0]
-    ordered = [F.col(key).cast("string").alias("__k"), *[F.col(c) for c in df.columns]]
-    top = df.select(F.struct(*ordered).alias("__r")).orderBy(F.desc("__r")).limit(n)
+    text = F.col(key).cast("string")
+    ordered = [text.alias("__k"), *[F.col(c) for c in df.columns]]
+    least = _reached_key(df.select(text.alias("key")), n)
+    top = df.where(least.isNull() | (text >= least)).select(F.struct(*ordered).alias("__r")).orderBy(F.desc("__r")).limit(n)
     checksum = top.agg(
         F.md5(F.to_json(F.sort_array(F.collect_list("__r"), asc=False), _JSON_OPTIONS))
     ).scalar()

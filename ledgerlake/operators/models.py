@@ -130,7 +130,8 @@ def flag_risk_classifier(
 PRIOR_TRANSACTIONS = 20
 # A busy account's transactions are spread over so many tasks when they meet its statistics.
 SALTS = 16
-NEEDS_REVIEW_FROM = 3.5
+# Share of the transactions, the least usual ones, that reviewers get to see.
+REVIEWED_SHARE = 0.005
 
 
 def _location_and_spread(sizes: DataFrame, keys: list[str], prefix: str) -> DataFrame:
@@ -151,7 +152,8 @@ def transaction_anomaly_scores(transactions: DataFrame, accounts: DataFrame) ->
 
     The score is the distance of log(1 + |amount|) from the account's median in robust standard
     deviations. Median and spread are blended with those of the account's type, which count as much as
-    PRIOR_TRANSACTIONS transactions; an account with few transactions thus follows its type.
+    PRIOR_TRANSACTIONS transactions; an account with few transactions thus follows its type. The
+    REVIEWED_SHARE with the highest scores need review.
     """
     amount = F.coalesce(F.nanvl(F.col("amount"), F.lit(0.0)), F.lit(0.0))
     tx = transactions.select("transaction_id", "account_id", "transaction_date", amount.alias("amount"))
@@ -183,7 +185,7 @@ def transaction_anomaly_scores(transactions: DataFrame, accounts: DataFrame) ->
     )
     salted = tx.withColumn("salt", F.pmod(F.hash("transaction_id"), F.lit(SALTS)))
     score = F.abs(F.col("size") - F.col("typical_size")) / F.col("spread")
-    return salted.join(habits, ["account_id", "outgoing", "salt"]).select(
+    scored = salted.join(habits, ["account_id", "outgoing", "salt"]).select(
         "transaction_id",
         "account_id",
         "transaction_date",
@@ -192,8 +194,10 @@ def transaction_anomaly_scores(transactions: DataFrame, accounts: DataFrame) ->
         "account_transactions",
         (F.expm1("typical_size") * F.when(F.col("outgoing"), -1).otherwise(1)).alias("typical_amount"),
         score.alias("anomaly_score"),
-        (score > NEEDS_REVIEW_FROM).alias("needs_review"),
     )
+    scored = scored.checkpoint(eager=True)
+    least = scored.agg(F.percentile_approx("anomaly_score", 1 - REVIEWED_SHARE, 10_000)).scalar()
+    return scored.withColumn("needs_review", F.col("anomaly_score") >= least)
 
 
 CLUSTER_FEATURES = (

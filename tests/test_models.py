@@ -61,7 +61,7 @@ def test_anomaly_scores_flag_planted_outliers_and_few_others(spark, medium_dir):
     assert scored.count() == transactions.count() + 1
     assert scored.where("transaction_id = 'planted'").first()["needs_review"]
     share = scored.agg(F.avg(F.col("needs_review").cast("int"))).first()[0]
-    assert share < 0.03
+    assert 0.004 < share < 0.006
 
 
 def test_flag_resolved_after_the_cutoff_counts_as_open(spark, data_dir):
