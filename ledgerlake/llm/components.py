@@ -83,15 +83,21 @@ def _first_centres(members: DataFrame) -> DataFrame:
     return both.select("bucket", F.inline("rows"))
 
 
-def _unsettled(members: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Members, with their groups, of the buckets whose members lie in different groups."""
+def _unsettled(members: DataFrame, groups: DataFrame | None, compared: int) -> DataFrame:
+    """Members, with their groups, of the buckets whose members lie in different groups.
+
+    Buckets of up to `compared` members are settled, as all their pairs were compared.
+    """
     placed = members.drop("component")
     if groups is None:
         placed = placed.withColumn("component", F.col("id"))
     else:
         placed = placed.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    return placed.join(mixed.where("low < high").select("bucket"), "bucket", "left_semi")
+    mixed = placed.groupBy("bucket").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("n")
+    )
+    mixed = mixed.where((F.col("low") < F.col("high")) & (F.col("n") > compared))
+    return placed.join(mixed.select("bucket"), "bucket", "left_semi")
 
 
 def _narrowed(members: DataFrame, narrow: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
@@ -137,7 +143,8 @@ def group_by_stars(
     `confirm` gets pairs (a, b) and returns the true ones. `possible` rules out pairs by the column
     `traits` of their members.
     """
-    groups, turn, largest = None, 0, None
+    # The smallest id of a bucket is always a centre, so pairs are compared in the first round.
+    groups, turn, largest, compared = None, 0, None, 2
     while True:
         most = WIDE * MORE_CENTRES ** (turn - 1)
         if turn == 0:
@@ -145,7 +152,7 @@ def group_by_stars(
             pairs = _pairs(single, _first_centres(single), possible)
             tried = scratch.spark.read.schema(pairs.schema)
         else:
-            members = scratch.keep(_unsettled(members, groups), f"unsettled-{turn}")
+            members = scratch.keep(_unsettled(members, groups, compared), f"unsettled-{turn}")
             if turn == 1 and narrow is not None:
                 members = scratch.keep(_narrowed(members, narrow, scratch), "narrowed")
             sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"))
@@ -156,6 +163,7 @@ def group_by_stars(
             centres = members.withColumn("rank", rank).where(F.col("rank") <= most).drop("rank")
             before = tried.parquet(scratch.path("pairs")).select("a", "b")
             pairs = _pairs(members, centres, possible).join(before, ["a", "b"], "left_anti")
+            compared = most
         found = scratch.keep(confirm(scratch.keep(pairs, f"pairs/turn={turn}")), f"found-{turn}")
         if not found.isEmpty():
             links = found if groups is None else found.unionByName(groups.toDF("a", "b"))

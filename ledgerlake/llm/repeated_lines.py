@@ -29,8 +29,6 @@ LEAST_WORDS = 5
 SIMILARITY = 0.8
 # At this similarity, one edit is allowed for so many words of the longer line.
 WORDS_PER_EDIT = 5
-# Longs in the bit set of a line's words.
-MASKS = 4
 # Places of lines: the document id and the line number in one sortable number.
 PLACE = "decimal(38,0)"
 
@@ -77,12 +75,11 @@ def word_signs(words: Column) -> Column:
     return _signs(word_codes(words))
 
 
-def _mask(codes: Column, number: int) -> Column:
-    """Part `number` of the bit set of a line's word codes."""
+def _mask(codes: Column) -> Column:
+    """A long with the bits set that a line's word codes name; codes 64 apart share one."""
 
     def add(mask: Column, code: Column) -> Column:
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.floor(code / MASKS).cast("int") % 64)
-        return F.when(code % MASKS == number, mask.bitwiseOR(bit)).otherwise(mask)
+        return mask.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), code))
 
     return F.aggregate(codes, F.lit(0).cast("long"), add)
 
@@ -92,7 +89,7 @@ def _possible(a: Column, b: Column) -> Column:
     most = _most_edits(F.greatest(a["n"], b["n"]))
 
     def missing(x: Column, y: Column) -> Column:
-        return sum(F.bit_count(x[f"mask_{k}"].bitwiseAND(F.bitwise_not(y[f"mask_{k}"]))) for k in range(MASKS))
+        return F.bit_count(x["mask"].bitwiseAND(F.bitwise_not(y["mask"])))
 
     return (F.abs(a["n"] - b["n"]) <= most) & (missing(a, b) <= most) & (missing(b, a) <= most)
 
@@ -128,8 +125,7 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFra
         F.when(F.col("words").isNotNull(), _long_pairs(F.col("words"))).alias("pairs"),
         F.when(F.col("words").isNotNull(), word_codes(F.col("words"))).alias("codes"),
     )
-    masks = [_mask(F.col("codes"), k).alias(f"mask_{k}") for k in range(MASKS)]
-    traits = F.struct(F.size("codes").alias("n"), *masks)
+    traits = F.struct(F.size("codes").alias("n"), _mask(F.col("codes")).alias("mask"))
     lines = scratch.keep(
         keyed.select("place", "key", "key_2", "pairs", _signs(F.col("codes")).alias("signs"), traits.alias("traits")),
         "lines",
@@ -143,10 +139,9 @@ def repeated_lines(docs: DataFrame, id_column: str, text_column: str) -> DataFra
 
     own = lines.where("pairs IS NOT NULL").withColumnRenamed("place", "id")
     own = own.join(small(classes.select(F.col("first").alias("id"))), "id", "left_semi")
-    buckets = scratch.keep(own.select("id", "pairs"), "pairs-of-lines").select("id", F.explode("pairs").alias("bucket"))
+    buckets = own.select("id", "traits", F.explode("pairs").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    members = buckets.join(small(scratch.keep(shared, "shared")), "bucket", "left_semi")
-    members = scratch.keep(members.join(lines.select(F.col("place").alias("id"), "traits"), "id"), "members")
+    members = scratch.keep(buckets.join(scratch.keep(shared, "shared"), "bucket", "left_semi"), "members")
     signs = lines.select(F.col("place").alias("id"), "signs")
 
     def confirm(pairs: DataFrame) -> DataFrame:

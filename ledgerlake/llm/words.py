@@ -6,10 +6,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Scripts that put no space between words.
+# All of them lie above this sign; most texts have none above it, which is quick to find.
+ABOVE = r"[\x{0E00}-\x{10FFFF}]"
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 
 
 def words_in(text: Column) -> Column:
     """Runs of letters and digits in lower case; in scripts without spaces every letter is a word."""
-    spaced = F.when(text.rlike(UNSPACED), F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
+    may_have = (F.octet_length(text) > F.length(text)) & text.rlike(ABOVE)
+    spaced = F.when(may_have, F.regexp_replace(text, f"({UNSPACED})", " $1 ")).otherwise(text)
     return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
