@@ -56,10 +56,13 @@ def _at_each_date(rows: DataFrame) -> DataFrame:
 
 
 def _spread(ranges: DataFrame, key: str, sums: dict[str, Column]) -> DataFrame:
-    """Add up per key and range of dates, then per key and date; `sums` maps columns to aggregates."""
+    """Add up per key and range of dates, then per key and date; `sums` maps columns to aggregates.
+
+    Sums move to their key's partition as ranges, so one that holds for many dates moves once.
+    """
     held = ranges.where(F.col(FIRST) < F.col(UNTIL))
     in_ranges = held.groupBy(key, FIRST, UNTIL).agg(*[c.alias(name) for name, c in sums.items()])
-    return _at_each_date(in_ranges).groupBy(key, AT).agg(*[c.alias(name) for name, c in sums.items()])
+    return _at_each_date(in_ranges.repartition(key)).groupBy(key, AT).agg(*[c.alias(name) for name, c in sums.items()])
 
 
 def _account_facts(transactions: DataFrame, summaries: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -140,8 +143,14 @@ def risk_features_as_known(
     flag counts from its date on, and as resolved from the date it was resolved; a summary counts from
     its month on. `dates` are in ascending order.
     """
-    states = _at_each_date(known_versions(accounts, ACCOUNT_MONTH_ENDS, dates))
-    known = states.join(_account_facts(transactions, summaries, dates), ["account_id", AT], "left")
+    facts = _account_facts(transactions, summaries, dates)
+    names = [c for c in facts.columns if c not in ("account_id", AT)]
+    # An account's facts meet its states as one row, before either is spread over the dates.
+    by_date = facts.groupBy("account_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(AT, F.struct(*names)))).alias("facts")
+    )
+    states = known_versions(accounts, ACCOUNT_MONTH_ENDS, dates).join(by_date, "account_id", "left")
+    known = _at_each_date(states).withColumn("fact", F.col("facts")[F.col(AT)]).select("*", "fact.*")
     customers = known.groupBy("customer_id", AT).agg(
         F.sum(as_money("balance")).cast("double").alias("total_balance"),
         F.sum(as_money("credit_limit")).cast("double").alias("credit_limit"),

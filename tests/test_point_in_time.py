@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
@@ -41,6 +42,14 @@ def test_what_is_learned_later_changes_nothing_before(spark):
     }
 
 
+def test_facts_move_between_tasks_before_they_are_spread_over_dates(spark, capsys):
+    specs = (ACCOUNT_MONTH_ENDS, TRANSACTIONS, RISK_FLAGS, MONTHLY_SUMMARIES)
+    risk_features_as_known(*[spark.createDataFrame([], spec.schema) for spec in specs], [JAN, FEB, MAR]).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(account_id" in plan
+    assert not re.search(r"hashpartitioning\(account_id#\d+, date_at", plan)
+
+
 def test_drift_is_zero_for_equal_sets_and_follows_shares(spark):
     rows = spark.range(1000).select((F.col("id") % 200).cast("double").alias("x"), F.lit(1.5).alias("same"))
     edges = {r.feature: r.edges for r in decile_edges(value_counts(rows, rows, ["x", "same"])).collect()}
