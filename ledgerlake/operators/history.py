@@ -132,13 +132,10 @@ def with_current_flag(history: DataFrame, key: str) -> DataFrame:
 
 def current_versions(history: DataFrame, key: str) -> DataFrame:
     """One row per key: its latest version, by time and then by the greatest hash."""
-    cols = [c for c in history.columns if c != key]
-    return (
-        history.groupBy(key)
-        .agg(F.max_by(F.struct(*cols), F.struct(INGESTED_AT, HASH)).alias("__v"))
-        .select(key, "__v.*")
-        .select(*history.columns)
-    )
+    # Time and hash lead the compared row, so partial results hold them once.
+    leading = [INGESTED_AT, HASH]
+    cols = leading + [c for c in history.columns if c not in (key, *leading)]
+    return history.groupBy(key).agg(greatest_row(cols).alias("__v")).select(key, "__v.*").select(*history.columns)
 
 
 def build_history(

@@ -22,6 +22,8 @@ from pyspark.sql import types as T
 from ledgerlake.session import new_run_folder
 
 _WRITE_MODES = ("replace", "append", "fail")
+# Row hashes, half of a stored row, shrink to half their size with this codec and not at all with snappy.
+CODEC = "zstd"
 
 
 @dataclass
@@ -129,7 +131,7 @@ class LayerStore:
             raise FileExistsError(f"table {layer}.{table} exists")
         observation = Observation(f"rows_written_{layer}_{table}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = counted.write.mode("append")
+        writer = counted.write.mode("append").option("compression", CODEC)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         folder = current if current and mode == "append" else self._next(layer, table)
@@ -150,6 +152,7 @@ class LayerStore:
         (
             counted.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
+            .option("compression", CODEC)
             .partitionBy(*partition_by)
             .parquet(current)
         )

@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlake.operators.history import VersionedHistory, build_history
+from ledgerlake.operators.history import VersionedHistory, build_history, current_versions
 from ledgerlake.sources.extracts import SchemaMismatch
 from ledgerlake.sources.layers import LayerStore
 from ledgerlake.specs import ACCOUNT_SNAPSHOTS, CUSTOMER_ACCOUNTS
@@ -85,3 +85,22 @@ def test_batch_split_does_not_change_the_history(spark):
     history.ingest(feed)  # replaying everything adds nothing
     split = sorted((r["ACCOUNT_ID"], r["_ingested_at"]) for r in history.read().collect())
     assert whole == split
+
+
+def test_stored_versions_are_compressed(spark):
+    history = VersionedHistory(LayerStore.fresh(spark, "test"), CUSTOMER_ACCOUNTS)
+    history.ingest(_accounts(spark, [("K1", "C1", 5.0, 1.0)]), datetime(2025, 1, 1))
+    files = history.stored().inputFiles()
+    assert files and all(".zstd." in name for name in files)
+
+
+def test_partial_results_hold_the_hash_once(spark, capsys):
+    first, second = datetime(2025, 1, 1), datetime(2025, 1, 2)
+    rows = [("K1", 1.0, "b", first), ("K1", 2.0, "a", second), ("K2", 3.0, "a", first), ("K2", 4.0, "b", first)]
+    history = spark.createDataFrame(rows, "k string, x double, _row_hash string, _ingested_at timestamp_ntz")
+    latest = current_versions(history, "k")
+    assert {tuple(r) for r in latest.collect()} == {rows[1], rows[3]}
+    latest.explain("formatted")
+    plan = capsys.readouterr().out
+    partial = next(line for line in plan.splitlines() if "partial_max" in line)
+    assert partial.count("_row_hash#") == 1
