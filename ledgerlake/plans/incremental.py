@@ -63,11 +63,7 @@ def apply_transaction_extract(
     su = summaries.join(acc.select("account_id"), "account_id", "left_semi")
     updated = risk_features(acc, tx, fl, su, as_of)
     old_risk = platform.gold(RISK_TABLE)
-    risk = (
-        old_risk.join(customers, "customer_id", "left_anti")
-        .unionByName(updated)
-        .checkpoint(eager=True)
-    )
+    risk = old_risk.join(customers, "customer_id", "left_anti").unionByName(updated)
     risk_rows = platform.store.write(risk, "gold", RISK_TABLE, mode="replace")
 
     # Monthly table: transaction columns of the affected months.

@@ -24,6 +24,7 @@ from ledgerlake.operators.erasure import without_erased
 from ledgerlake.operators.history import IngestResult, VersionedHistory
 from ledgerlake.operators.monthly import analytics_monthly
 from ledgerlake.operators.risk import risk_features
+from ledgerlake.session import stored
 from ledgerlake.sources.layers import LayerStore
 from ledgerlake.specs import CLEAN_SPECS, SOURCES, TableSpec
 
@@ -85,8 +86,8 @@ class Platform:
         With no history rows the previous clean table is kept.
         """
         history = self.history(source, spec)
-        stored = history.stored()
-        if stored is None or stored.isEmpty():
+        versions = history.stored()
+        if versions is None or versions.isEmpty():
             return Step("silver", source, 0, 0)
         current = history.current()
         cleaned = clean_table(current, CLEAN_SPECS[source], processed_at)
@@ -108,10 +109,11 @@ class Platform:
         spec, clean = CLEAN_SPECS[source], self.silver(source)
         cleaned = clean_table(self.history(source).current(), spec, processed_at)
         version = [normalise_column_name(spec.key), "row_hash", "ingested_at"]
-        fresh = cleaned.join(clean.select(version), version, "left_anti").checkpoint(eager=True)
-        outdated = clean.join(fresh.select(version[0]), version[0], "left_semi").checkpoint(eager=True)
+        fresh = cleaned.join(clean.select(version), version, "left_anti")
+        fresh = stored(fresh, "fresh-rows")
+        outdated = stored(clean.join(fresh.select(version[0]), version[0], "left_semi"), "outdated-rows")
         kept = clean.join(fresh.select(version[0]), version[0], "left_anti")
-        return outdated, fresh, kept.unionByName(fresh).checkpoint(eager=True)
+        return outdated, fresh, stored(kept.unionByName(fresh), "updated-rows")
 
     # -- gold -----------------------------------------------------------------------------
     def clean_inputs(self):

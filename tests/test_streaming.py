@@ -71,6 +71,8 @@ def test_clean_transactions_are_completed_after_a_stopped_run(spark, data_dir):
     platform.ingest("transactions", feed)
     _, fresh, updated = platform.stale_clean_rows("transactions", DEFAULT_RUN_AT)
     assert fresh.count() > 0
+    # The rows to write are kept as compressed columns.
+    assert updated.inputFiles() and all(".zstd." in name for name in updated.inputFiles())
     platform.clean("transactions", DEFAULT_RUN_AT)
     assert updated.exceptAll(platform.silver("transactions")).isEmpty()
     assert updated.count() == platform.silver("transactions").count()
