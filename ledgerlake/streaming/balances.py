@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from ledgerlake.functions.dates import zone_free
 from ledgerlake.functions.money import as_money
 from ledgerlake.functions.ordering import greatest_row
+from ledgerlake.session import stored
 from ledgerlake.specs import ACCOUNT_MONTH_ENDS
 from ledgerlake.streaming.windows import BATCH, DeduplicatedFeed
 
@@ -106,7 +107,8 @@ class BalanceAlerts:
 
     def __init__(self, feed: DeduplicatedFeed, extracts: DataFrame, start: datetime):
         self.feed, self.tables, self.start = feed, feed.tables, start
-        self.states = account_states(extracts)
+        # Every batch reads the states several times.
+        self.states = stored(account_states(extracts), "account-states")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.feed.apply(batch, batch_id)

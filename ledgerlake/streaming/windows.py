@@ -52,12 +52,15 @@ def first_sightings(rows: DataFrame, seen: DataFrame, horizon: timedelta) -> Dat
 
     `seen` holds earlier sightings (transaction_id, extracted_at).
     """
-    arrived = rows.groupBy(*SIGHTING).agg(greatest_row(TRANSACTIONS.columns).alias("row"))
-    known = seen.select(*SIGHTING, F.lit(None).cast(arrived.schema["row"].dataType).alias("row"))
-    in_time = Window.partitionBy("transaction_id").orderBy("extracted_at", F.col("row").isNotNull())
-    gaps = arrived.unionByName(known).withColumn("before", F.lag("extracted_at").over(in_time))
+    others = [c for c in TRANSACTIONS.columns if c not in SIGHTING]
+    known = seen.select(*SIGHTING, F.lit(True).alias("known"))
+    both = rows.withColumn("known", F.lit(False)).unionByName(known, allowMissingColumns=True)
+    # Rows move once: reducing them and looking back both reuse the partitions by transaction.
+    arrived = both.repartition("transaction_id").groupBy(*SIGHTING, "known").agg(greatest_row(others).alias("row"))
+    in_time = Window.partitionBy("transaction_id").orderBy("extracted_at", F.desc("known"))
+    gaps = arrived.withColumn("before", F.lag("extracted_at").over(in_time))
     apart = F.col("before").isNull() | (F.col("extracted_at") - F.col("before") > F.lit(horizon))
-    return gaps.where(F.col("row").isNotNull() & apart).select("row.*")
+    return gaps.where(~F.col("known") & apart).select(*SIGHTING, "row.*").select(*TRANSACTIONS.columns)
 
 
 class BatchTables:

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.sql import functions as F
+
 from ledgerlake.sources.layers import LayerStore
 from ledgerlake.specs import ACCOUNT_MONTH_ENDS, TRANSACTIONS
 from ledgerlake.streaming.balances import BalanceAlerts
-from ledgerlake.streaming.windows import DeduplicatedFeed
+from ledgerlake.streaming.windows import DEFAULT_HORIZON, DeduplicatedFeed, first_sightings
 
 
 def test_alerts_are_the_same_for_any_split_and_after_restarts(spark):
@@ -46,3 +48,17 @@ def test_alerts_are_the_same_for_any_split_and_after_restarts(spark):
                 alerts.apply(batch, number)
         found = [(r.transaction_id, r.balance, r.credit_limit) for r in alerts.read().collect()]
         assert len(found) == len(expected) and set(found) == expected
+
+
+def test_rows_of_the_feed_move_once_to_be_deduplicated(spark, capsys):
+    # Made up for the test: one transaction sent twice at once, again soon after and again much later.
+    sent = [(datetime(2024, 1, 1), 5.0), (datetime(2024, 1, 1), 7.0), (datetime(2024, 1, 9), 8.0), (datetime(2024, 6, 1), 9.0)]
+    rows = [("t1", at, amount) for at, amount in sent]
+    feed = spark.createDataFrame(rows, "transaction_id string, extracted_at timestamp_ntz, amount double")
+    others = {f.name: F.lit(None).cast(f.dataType) for f in TRANSACTIONS.schema if f.name not in feed.columns}
+    feed = feed.withColumns(others)
+    seen = feed.where("false").select("transaction_id", "extracted_at")
+    found = first_sightings(feed, seen, DEFAULT_HORIZON)
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted(r.amount for r in found.collect()) == [7.0, 9.0]
