@@ -1,6 +1,6 @@
 import os
 import tempfile
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from ledgerlake.plans.refresh import DEFAULT_AS_OF, DEFAULT_RUN_AT, Platform
 from ledgerlake.sources.layers import LayerStore
 from ledgerlake.specs import ACCOUNT_SNAPSHOTS, TRANSACTIONS
 from ledgerlake.streaming import ingest
-from ledgerlake.streaming.windows import PARTIALS, DailyWindows, DeduplicatedFeed
+from ledgerlake.streaming.windows import PARTIALS, DailyWindows, DeduplicatedFeed, sliding_weekly
 from tests.compare import normalise_rows
 
 
@@ -123,3 +123,15 @@ def test_failed_replacement_keeps_the_table(spark):
     assert store.count("gold", "t") == 4
     store.write(spark.range(0).withColumn("p", F.lit(1)), "gold", "empty", partition_by=["p"])
     assert store.scan("gold", "empty", columns=["id"], where="p = 1").count() == 0
+
+
+def test_days_move_to_their_account_before_they_are_repeated(spark, capsys):
+    # Made up for the test.
+    rows = [("a", date(2024, 1, 1), 2, 3.0), ("a", date(2024, 1, 7), 1, 4.0)]
+    days = spark.createDataFrame(rows, "account_id string, window_start date, tx_count long, spend double")
+    weekly = sliding_weekly(days)
+    weekly.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
+    found = {r.window_start: (r.tx_count, r.spend) for r in weekly.collect()}
+    assert len(found) == 13 and found[date(2024, 1, 1)] == (3, 7.0)
