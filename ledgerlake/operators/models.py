@@ -237,6 +237,8 @@ def customer_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> DataFra
     differ. Centres are k small vectors; assignments and means are distributed.
     """
     zcols = [f"z_{c}" for c in CLUSTER_FEATURES]
+    # Standardising reads the features twice, and working them out takes far longer than all rounds.
+    features = features.select("customer_id", *CLUSTER_FEATURES).checkpoint(eager=True)
     data = standardise(features, CLUSTER_FEATURES).select("customer_id", *zcols)
     # Cut the lineage once: every Lloyd round rereads the standardised features.
     data = data.checkpoint(eager=True)

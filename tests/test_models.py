@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.jobs import models
 from ledgerlake.jobs.common import clean_source, clean_sources
-from ledgerlake.operators.models import CLUSTER_FEATURES, flag_risk_features, standardise, transaction_anomaly_scores
+from ledgerlake.operators.models import (
+    CLUSTER_FEATURES,
+    customer_clusters,
+    flag_risk_features,
+    standardise,
+    transaction_anomaly_scores,
+)
 from ledgerlake.operators.risk import risk_features
 from ledgerlake.plans.refresh import DEFAULT_AS_OF
 
@@ -53,6 +59,20 @@ def test_clusters_are_a_fixed_point(spark, data_dir):
         assert abs(dist[r["cluster"]] - r["distance"]) <= 1e-6
 
 
+def test_clustering_works_features_out_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    features = [(F.col("id") * n % 7).alias(c) for n, c in enumerate(CLUSTER_FEATURES)]
+    numbers = spark.range(60).select(F.col("id").cast("string").alias("customer_id"), *features)
+    assert customer_clusters(numbers.mapInArrow(counted, numbers.schema)).count() == 60
+    assert read.value == 60
+
+
 def test_anomaly_scores_flag_planted_outliers_and_few_others(spark, medium_dir):
     transactions, accounts = (clean_source(spark, medium_dir, t) for t in ("transactions", "customer_accounts"))
     # Made up for the test: a payment far above what any account spends.
