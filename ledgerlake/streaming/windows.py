@@ -198,11 +198,12 @@ def sliding_weekly(daily: DataFrame) -> DataFrame:
     """Seven-day windows sliding by one day: each day's sums land in the seven windows that
     cover it. Days move to their account's partition before they are repeated, not after."""
     starts = F.sequence(F.date_sub("window_start", 6), F.col("window_start"))
+    exact = F.col("spend").cast(PARTIALS["spend"].dataType)
     return (
         daily.repartition("account_id")
         .select("account_id", F.explode(starts).alias("start"), "tx_count", "spend")
         .groupBy("account_id", "start")
-        .agg(F.sum("tx_count").cast("bigint").alias("tx_count"), F.sum("spend").alias("spend"))
+        .agg(F.sum("tx_count").cast("bigint").alias("tx_count"), F.sum(exact).alias("spend"))
         .select(
             "account_id",
             F.col("start").alias("window_start"),

@@ -135,3 +135,12 @@ def test_days_move_to_their_account_before_they_are_repeated(spark, capsys):
     assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")
     found = {r.window_start: (r.tx_count, r.spend) for r in weekly.collect()}
     assert len(found) == 13 and found[date(2024, 1, 1)] == (3, 7.0)
+
+
+def test_weekly_spend_is_exact_in_any_order(spark):
+    # Made up for the test: in doubles, the order of these sums decides on the last digit.
+    spend = [0.1, 0.2, 0.3, 1e9, 0.7, 0.6]
+    rows = [("a", date(2024, 1, 1 + n), 1, money) for n, money in enumerate(spend)]
+    days = spark.createDataFrame(rows, "account_id string, window_start date, tx_count long, spend double")
+    found = {r.window_start: r.spend for r in sliding_weekly(days).collect()}
+    assert found[date(2023, 12, 28)] == 0.6 and found[date(2024, 1, 1)] == 1000000001.9
