@@ -10,6 +10,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -341,3 +342,21 @@ def test_empty_tables(spark):
     assert language.identify(frame(spark, {1: "abc"}), "doc_id", "text", model).first()["language"] == "und"
     assert quality.document_vectors(docs, "doc_id", "text", quality.word_vectors(docs, "text")).count() == 0
     assert word_table_bpe.encode_texts(docs, "doc_id", "text", word_table_bpe.read_vocabulary()).count() == 0
+
+
+def test_words_reach_the_tokenizer_in_bounded_calls():
+    table = word_table_bpe.WordTableTokenizer(word_table_bpe.read_vocabulary())
+    tokenizer, calls = table.tokenizer, []
+
+    class Counted:
+        def encode_batch_fast(self, words, **options):
+            calls.append(len(words))
+            return tokenizer.encode_batch_fast(words, **options)
+
+    table.tokenizer = Counted()
+    text = " ".join(f"w{n}" for n in range(10_000))
+    ids, offsets = table.encode(pa.array([text, None, "w1 w9999"]).fill_null(""))
+    # Every distinct word once; an empty text is an empty word.
+    assert sum(calls) == 10_001 and max(calls) <= 4096
+    assert ids.tolist() == [i for t in (text, "w1 w9999") for i in tokenizer.encode(t, add_special_tokens=False).ids]
+    assert offsets[1] == offsets[2]
