@@ -159,6 +159,27 @@ def test_lines_with_changed_words_match_brute_force(spark):
     assert {r["id"] for r in found} == {k for k, c in enumerate(kept) if c != k}
 
 
+def test_lines_that_share_many_words_meet_once(spark, monkeypatch):
+    stored, keep = {}, Scratch.keep
+
+    def remember(scratch, df, name):
+        stored[name] = keep(scratch, df, name)
+        return stored[name]
+
+    monkeypatch.setattr(Scratch, "keep", remember)
+    line = prose(31, 60)
+    texts = {1: " ".join(line), 2: " ".join([*line[:30], "new", *line[31:]]), 3: " ".join(prose(32, 60))}
+    found = repeated_lines.repeated_lines(frame(spark, texts), "doc_id", "text").collect()
+    assert [(r["id"], r["lines"]) for r in found] == [(2, [0])]
+    assert stored["members"].count() == 2
+
+
+def test_lines_with_other_signs_than_ascii_have_equal_words(spark):
+    texts = {1: "\u00c9mile: 'ten, of 12'\n\u2014", 2: "-\n\n\u00e9mile \u2013 \u201cten\u201d of\u00a012\n\u2014"}
+    found = repeated_lines.repeated_lines(frame(spark, texts), "doc_id", "text").collect()
+    assert [(r["id"], sorted(r["lines"])) for r in found] == [(2, [2, 3])]
+
+
 def test_long_lines_with_shifted_words_are_repeats(spark):
     for words in (2_000, 33_000):
         line = prose(22, words)
