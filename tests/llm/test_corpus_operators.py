@@ -27,7 +27,7 @@ from ledgerlake.llm import (
     sharding,
     word_table_bpe,
 )
-from ledgerlake.llm.components import connected_components
+from ledgerlake.llm.components import connected_components, rarest
 from ledgerlake.llm.tables import Scratch
 
 # Extra columns carry names that operators use themselves.
@@ -159,6 +159,14 @@ def test_lines_with_changed_words_match_brute_force(spark):
     assert {r["id"] for r in found} == {k for k, c in enumerate(kept) if c != k}
 
 
+def test_rarest_features_count_those_of_one_row(spark):
+    rows = [(1, 10), (1, 20), (1, 30), (2, 10), (2, 20), (3, 10), (3, 40), (3, 50)]
+    features = spark.createDataFrame(rows, "id long, feature long").withColumn("n", F.when(F.col("id") == 2, 2).otherwise(3))
+    found = rarest(features, F.lit(2), F.col("n")).collect()
+    # Of document 1 the features 30 and 20, of 3 those that nothing else has.
+    assert {(r["id"], r["bucket"]) for r in found} == {(1, 20), (2, 20), (2, 10)}
+
+
 def test_lines_that_share_many_words_meet_once(spark, monkeypatch):
     stored, keep = {}, Scratch.keep
 
