@@ -40,6 +40,10 @@ METADATA = (HASH, INGESTED_AT, SOURCE_QUERY, IS_CURRENT)
 # wrote all versions of the key anew.
 BATCH, REPLACES = "_batch_id", "_replaces_key"
 
+# Rows from which a new history is stored in buckets by key. Below that, moving the rows when they are read costs
+# less than a file for every bucket.
+MANY_ROWS = 1_000_000
+
 # Column holding the extract stamp while a batch is processed.
 _AT = "__extract_at"
 
@@ -268,7 +272,9 @@ class VersionedHistory:
         read = _rows_per_extract(stamped, _AT)
         before = self._versions_per_extract()
         versions = new_versions(stamped, self.spec, self.stored())
-        inserted = self.store.write(versions, self.layer, self.table, mode="append")
+        many = sum(read.values()) >= MANY_ROWS or self.store.in_buckets(self.layer, self.table)
+        key = self.spec.key if many else None
+        inserted = self.store.write(versions, self.layer, self.table, mode="append", bucket_by=key)
         after = self._versions_per_extract() if inserted else before
         rows = [(at, n, after.get(at, 0) - before.get(at, 0)) for at, n in read.items()]
         metrics = self.store.spark.createDataFrame(

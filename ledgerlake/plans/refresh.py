@@ -92,7 +92,9 @@ class Platform:
         current = history.current()
         cleaned = clean_table(current, CLEAN_SPECS[source], processed_at)
         # Current rows counted on the way into the write: one pass over the history.
-        written = self.store.write(cleaned, "silver", source, mode="replace")
+        # The clean table takes over the buckets of its history, whose rows are then not moved at all.
+        key = normalise_column_name(history.spec.key) if self.store.in_buckets("bronze", source) else None
+        written = self.store.write(cleaned, "silver", source, mode="replace", bucket_by=key)
         return Step("silver", source, written, written)
 
     def silver(self, source: str) -> DataFrame:

@@ -7,10 +7,15 @@ of the previous rows are not disturbed. Replaced folders stay until someone clea
 not exist gives an empty DataFrame (with the requested columns when a schema is known) instead of an
 error. A finished write is told by Spark's success marker, so
 `mapreduce.fileoutputcommitter.marksuccessfuljobs` must stay on.
+
+A large table can be stored in buckets by its key. Grouping it by that key, or joining it on it, then moves
+none of its rows. The session's catalog knows the buckets, as an external table over the folder; any other
+session reads the same files without them.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -24,6 +29,8 @@ from ledgerlake.session import new_run_folder
 _WRITE_MODES = ("replace", "append", "fail")
 # Row hashes, half of a stored row, shrink to half their size with this codec and not at all with snappy.
 CODEC = "zstd"
+# Its encodings keep text apart from its length and store what sorted keys have in common once: a tenth less.
+ENCODINGS = "v2"
 
 
 @dataclass
@@ -61,6 +68,22 @@ class LayerStore:
         """True once a write of the table has succeeded (even an empty one)."""
         return self._current(layer, table) is not None
 
+    @staticmethod
+    def _catalog_name(folder: str) -> str:
+        return f"spark_catalog.default.ledgerlake_{hashlib.md5(folder.encode()).hexdigest()}"
+
+    def _has_buckets(self, folder: str | None) -> bool:
+        return folder is not None and self.spark.catalog.tableExists(self._catalog_name(folder))
+
+    def in_buckets(self, layer: str, table: str) -> bool:
+        """Whether this session knows the table to be stored in buckets."""
+        return self._has_buckets(self._current(layer, table))
+
+    def _forget_buckets(self, folder: str) -> None:
+        """Have the folder read without buckets from now on; its files stay."""
+        if self._has_buckets(folder):
+            self.spark.sql(f"DROP TABLE {self._catalog_name(folder)}")
+
     def scan(
         self,
         layer: str,
@@ -89,6 +112,9 @@ class LayerStore:
             return None
         if schema is not None:
             return self.spark.read.schema(schema).parquet(folder)
+        if self._has_buckets(folder):
+            self.spark.catalog.refreshTable(self._catalog_name(folder))
+            return self.spark.table(self._catalog_name(folder))
         try:
             return self.spark.read.parquet(folder)
         except AnalysisException as error:
@@ -117,9 +143,14 @@ class LayerStore:
         table: str,
         mode: str = "append",
         partition_by: Sequence[str] | None = None,
+        bucket_by: str | None = None,
     ) -> int:
         """Write rows by 'replace', 'append' or 'fail'; returns the number of rows written.
 
+        `bucket_by` names the key by which a new table is stored in buckets, as many as a shuffle has
+        partitions. Rows that were just grouped by that key give one file per bucket. What is appended
+        follows the table: with the same `bucket_by` its buckets are kept, without it they are given up.
+
         The row count is observed during the write itself, so the data is scanned once.
         `replace` recreates the table even from an empty input; `append` of an empty input
         leaves an existing table untouched but still creates a missing one.
@@ -131,13 +162,22 @@ class LayerStore:
             raise FileExistsError(f"table {layer}.{table} exists")
         observation = Observation(f"rows_written_{layer}_{table}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        writer = counted.write.mode("append").option("compression", CODEC)
+        writer = counted.write.mode("append").options(**{"compression": CODEC, "parquet.writer.version": ENCODINGS})
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         folder = current if current and mode == "append" else self._next(layer, table)
         if folder != current:
             self._written.add(folder)
-        writer.parquet(folder)
+        if bucket_by and folder != current:
+            buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer = writer.format("parquet").bucketBy(buckets, bucket_by).sortBy(bucket_by)
+            writer.option("path", folder).saveAsTable(self._catalog_name(folder))
+        elif bucket_by and self._has_buckets(folder):
+            name = self._catalog_name(folder)
+            counted.select(*self.spark.table(name).columns).write.insertInto(name)
+        else:
+            self._forget_buckets(folder)
+            writer.parquet(folder)
         return int(observation.get.get("rows", 0))
 
     def replace_partitions(
@@ -147,6 +187,7 @@ class LayerStore:
         current = self._current(layer, table)
         if current is None:
             return self.write(df, layer, table, "append", partition_by)
+        self._forget_buckets(current)
         observation = Observation(f"rows_written_{layer}_{table}")
         counted = df.observe(observation, F.count(F.lit(1)).alias("rows"))
         (
@@ -170,6 +211,7 @@ class LayerStore:
             path = jvm.org.apache.hadoop.fs.Path(folder)
             files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
             if folder in self._written:
+                self._forget_buckets(folder)
                 files.delete(path, True)
                 self._written.discard(folder)
             elif files.exists(path):
