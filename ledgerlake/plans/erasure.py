@@ -40,17 +40,24 @@ def _list_ids(platform: Platform, customers: DataFrame) -> None:
 
 
 def _erase(platform: Platform, layer: str, source: str) -> tuple[str, str, int, int, int]:
-    """Rewrite a table without erased keys; it is left alone if it holds none."""
+    """Rewrite a table without erased keys; it is left alone if it holds none.
+
+    Only keys are moved to be matched with the hashed list. The few found are then brought to the rows, which
+    stay in their buckets.
+    """
     store, gone = platform.store, erased_ids(platform.store, source)
     if not store.exists(layer, source):
         return layer, source, 0, 0, 0
     rows = store.scan(layer, source)
     if BATCH in rows.columns:
         raise ValueError(f"{layer}.{source} is written by a stream, whose log of arrivals keeps all rows")
-    is_gone = hashed(SOURCES[source].key) == gone["id_hash"]
-    before, erased = rows.count(), rows.join(gone, is_gone, "left_semi").count()
+    key = SOURCES[source].key
+    found = rows.select(key).join(gone, hashed(key) == gone["id_hash"], "left_semi").distinct().persist()
+    before, erased = rows.count(), rows.join(found, key, "left_semi").count()
     if erased:
-        store.write(rows.join(gone, is_gone, "left_anti"), layer, source, mode="replace")
+        buckets = key if store.in_buckets(layer, source) else None
+        store.write(rows.join(found, key, "left_anti"), layer, source, mode="replace", bucket_by=buckets)
+    found.unpersist()
     return layer, source, before, erased, before - erased
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import pytest
 
 from ledgerlake.operators import history
+from ledgerlake.plans.erasure import erase_customers
 from ledgerlake.plans.refresh import Platform
 from ledgerlake.sources.layers import LayerStore
-from ledgerlake.specs import CUSTOMER_ACCOUNTS
+from ledgerlake.specs import CUSTOMER_ACCOUNTS, TRANSACTIONS
 
 FIRST, SECOND = datetime(2025, 1, 1), datetime(2025, 1, 2)
 
@@ -53,3 +55,37 @@ def test_rows_appended_without_buckets_are_read_with_the_others(spark, platform)
     platform.store.write(more, "bronze", "customer_accounts")
     assert not platform.store.in_buckets("bronze", "customer_accounts")
     assert platform.store.count("bronze", "customer_accounts") == 2
+
+
+def test_erasure_leaves_remaining_rows_in_their_buckets(spark, platform, monkeypatch):
+    platform.ingest("customer_accounts", _accounts(spark, {"A1": 1.0, "A2": 2.0}), FIRST)
+    feed = [
+        ("T1", "A1", FIRST), ("T1", "A2", SECOND),  # moved from an erased customer's account
+        ("T2", "A2", FIRST), ("T3", "A1", FIRST), ("T4", None, FIRST),
+    ]
+    rows = [(t, a, "2024-12-01", -1.0, "payment", "fuel", "posted", "R", at) for t, a, at in feed]
+    platform.ingest("transactions", spark.createDataFrame(rows, TRANSACTIONS.schema))
+    for source in ("customer_accounts", "transactions"):
+        platform.clean(source, SECOND)
+
+    plans, write = {}, LayerStore.write
+
+    def noted(store, df, layer, table, *args, **kwargs):
+        plans[layer, table] = _plan(df)
+        return write(store, df, layer, table, *args, **kwargs)
+
+    monkeypatch.setattr(LayerStore, "write", noted)
+    counts = erase_customers(platform, spark.createDataFrame([("C1",)], "customer_id string"), date(2024, 12, 31))
+    erased = {(r.layer, r.table_name): (r.rows_before, r.rows_erased, r.rows_left) for r in counts.collect()}
+    assert erased["bronze", "transactions"] == (5, 3, 2)
+    assert erased["silver", "transactions"] == (4, 2, 2)
+    assert erased["silver", "customer_accounts"] == (2, 1, 1)
+    for layer in ("bronze", "silver"):
+        remaining = platform.store.scan(layer, "transactions")
+        assert {r.transaction_id for r in remaining.collect()} == {"T2", "T4"}
+        assert platform.store.in_buckets(layer, "transactions")
+        # The first branch of the join holds the whole rows, the second the keys found.
+        join = plans[layer, "transactions"].partition("InMemoryTableScan")[0]
+        whole_rows = re.findall(r"^ *:.*$", join, re.M)
+        assert any("Bucketed: true" in line for line in whole_rows)
+        assert not any("Exchange" in line for line in whole_rows)
